@@ -1,0 +1,51 @@
+"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from loanlake.plans import activity as A
+from loanlake.plans import directory as D
+from loanlake.plans import enrichment as E
+from tests.reference import assert_same
+
+CASES = [
+    (A.amounts_by_quarter_program_report, A.AMOUNTS_BY_QUARTER_PROGRAM_SQL),
+    (A.average_loan_size_report, A.AVERAGE_LOAN_SIZE_SQL),
+    (A.award_year_program_totals_report, A.AWARD_YEAR_PROGRAM_TOTALS_SQL),
+    (A.activity_by_school_type_report, A.ACTIVITY_BY_SCHOOL_TYPE_SQL),
+    (A.school_quarter_totals_report, A.SCHOOL_QUARTER_TOTALS_SQL),
+    (A.top_schools_per_quarter_report, A.TOP_SCHOOLS_PER_QUARTER_SQL),
+    (A.school_quarter_change_report, A.SCHOOL_QUARTER_CHANGE_SQL),
+    (A.school_growth_by_award_year_report, A.SCHOOL_GROWTH_BY_AWARD_YEAR_SQL),
+    (A.program_share_by_school_report, A.PROGRAM_SHARE_BY_SCHOOL_SQL),
+    (A.disbursement_ratio_by_school_report, A.DISBURSEMENT_RATIO_BY_SCHOOL_SQL),
+    (A.reporting_coverage_report, A.REPORTING_COVERAGE_SQL),
+    (A.new_schools_per_quarter_report, A.NEW_SCHOOLS_PER_QUARTER_SQL),
+    (A.school_reporting_gaps_report, A.SCHOOL_REPORTING_GAPS_SQL),
+    (A.period_validation_report, A.PERIOD_VALIDATION_SQL),
+    (A.activity_profile_report, A.ACTIVITY_PROFILE_SQL),
+    (A.ope_id_format_audit_report, A.OPE_ID_FORMAT_AUDIT_SQL),
+    (A.school_name_conflicts_report, A.SCHOOL_NAME_CONFLICTS_SQL),
+    (A.latest_load_time_report, A.LATEST_LOAD_TIME_SQL),
+    (E.unmatched_activity_codes_report, E.UNMATCHED_ACTIVITY_CODES_SQL),
+    (E.padded_code_matches_report, E.PADDED_CODE_MATCHES_SQL),
+    (E.match_rate_by_quarter_report, E.MATCH_RATE_BY_QUARTER_SQL),
+    (E.directory_fanout_report, E.DIRECTORY_FANOUT_SQL),
+    (E.fanout_amount_check_report, E.FANOUT_AMOUNT_CHECK_SQL),
+    (E.state_mismatch_report, E.STATE_MISMATCH_SQL),
+    (E.enrich_activity_job, E.ENRICH_ACTIVITY_SQL),
+    (E.enrich_activity_latest_job, E.ENRICH_ACTIVITY_LATEST_DIRECTORY_SQL),
+    (D.directory_latest_per_school_report, D.DIRECTORY_LATEST_PER_SCHOOL_SQL),
+    (D.directory_field_profile_report, D.DIRECTORY_FIELD_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_reference_on_medium_tables(spark, sf_medium, fn, sql):
+    assert_same(fn(spark, sf_medium), sf_medium, sql)
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_reference_on_odd_tables(spark, odd_dir, fn, sql):
+    assert_same(fn(spark, odd_dir), odd_dir, sql)
