@@ -810,3 +810,19 @@ def approx_amount_quantiles_report(spark: SparkSession, folder: str) -> DataFram
 
 def approx_heavy_school_codes_report(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_school_codes(_activity(spark, folder))
+
+
+PREVIEW_ACTIVITY_SQL = (
+    "SELECT * FROM loan_activity ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in [
+        "ope_id", "school_name", "state", "zip_code", "school_type", *measure_columns(),
+        "quarter_start", "quarter_end", "load_stamp",
+    ])
+    + " LIMIT 10"
+)
+
+SNAPSHOT_ACTIVITY_SQL = "SELECT * FROM loan_activity"
+
+PUBLISH_ACTIVITY_VERIFIED_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read FROM loan_activity"
+)

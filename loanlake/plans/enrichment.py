@@ -384,3 +384,7 @@ def fanout_amount_check_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
     return state_mismatch(*_both(spark, folder))
+
+
+def state_program_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
+    return state_program_rollup(*_both(spark, folder))

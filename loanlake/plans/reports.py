@@ -333,3 +333,32 @@ def load_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     file_outcomes(files, cells).write.parquet(f"{work}/file_outcomes")
     print(f"per-file outcomes of the run: {work}/file_outcomes")
     return load_summary(files, cells, DEFAULT_RUN_TIME)
+
+
+# --- reference SQL over the table folder -------------------------------------------------
+
+_ACCEPTED_SQL = "regexp_full_match(path, '^landing/ffel/[^/]+/[^/]+\\.(xls|xlsx)$')"
+
+LIST_REPORT_WORKBOOKS_SQL = f"""
+SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS name,
+       regexp_extract(path, '\\.([^.]*)$', 1) AS extension, length, modified
+FROM report_files WHERE {_ACCEPTED_SQL}
+"""
+
+REPORT_REJECTS_SQL = f"""
+WITH a AS (SELECT path FROM report_files WHERE {_ACCEPTED_SQL}),
+s AS (SELECT path, bool_or(sheet = 'Quarterly Activity') AS has_sheet,
+             bool_or(sheet = 'Quarterly Activity' AND row_no = 6 AND list_contains(cells, 'OPE ID')) AS has_id
+      FROM report_cells GROUP BY path)
+SELECT a.path, CASE WHEN s.path IS NULL THEN 'unreadable' WHEN NOT s.has_sheet THEN 'missing_sheet'
+                    WHEN NOT s.has_id THEN 'missing_ope_id' END AS cause
+FROM a LEFT JOIN s USING (path)
+WHERE s.path IS NULL OR NOT s.has_sheet OR NOT s.has_id
+"""
+
+CLEANED_OUTPUT_NAMES_SQL = f"""
+WITH a AS (SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+                  'cleaned_' || regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\\.xls$', '.xlsx') AS output_name
+           FROM report_files WHERE {_ACCEPTED_SQL})
+SELECT path, output_name, count(*) OVER (PARTITION BY folder, output_name) > 1 AS collides FROM a
+"""

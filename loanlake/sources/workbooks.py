@@ -213,8 +213,9 @@ def _cell_for(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at("cells", pos))
 
 
-def is_note_row(cells: Column = F.col("cells")) -> Column:
+def is_note_row(cells: Column | None = None) -> Column:
     """A row with nothing beyond its first cell: a blank row or a footer note."""
+    cells = F.col("cells") if cells is None else cells
     rest = F.filter(F.slice(cells, 2, 1 << 20), lambda x: x.isNotNull() & (F.trim(x) != ""))
     return F.size(rest) == 0
 
