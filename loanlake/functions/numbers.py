@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 # A plain decimal literal: sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Largest magnitude that a bigint count can hold after conversion from a double.
-_MAX_COUNT = 9.0e18
+# A whole count: optional sign, digits, and optionally a point followed only by zeros.
+COUNT_PATTERN = r"^[+-]?[0-9]{1,18}(\.0*)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,10 +35,8 @@ def parse_amount(c: Column | str) -> Column:
 
 def parse_count(c: Column | str) -> Column:
     """Text cell -> bigint; ``12`` and ``12.0`` give 12, fractions and non-numbers give NULL."""
-    value = parse_amount(c)
-    return F.when(
-        (value == F.floor(value)) & (F.abs(value) < F.lit(_MAX_COUNT)), value.cast("bigint")
-    )
+    text = F.trim(_col(c))
+    return F.when(text.rlike(COUNT_PATTERN), F.split_part(text, F.lit("."), F.lit(1)).try_cast("bigint"))
 
 
 def cents(c: Column | str) -> Column:

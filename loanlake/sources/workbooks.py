@@ -39,6 +39,7 @@ from loanlake.layouts import (
     measure_columns,
 )
 from loanlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
+from loanlake.operators.storage import materialize
 
 # Rejection causes, in the order they are tested.
 CAUSE_UNREADABLE = "unreadable"
@@ -85,14 +86,18 @@ def workbook_facts(files: DataFrame, cells: DataFrame) -> DataFrame:
     ``missing_ope_id`` (row 6 of that sheet has no cell exactly ``OPE ID``).
     """
     is_report = F.col("sheet") == REPORT_SHEET
-    row = F.col("row_no")
-    flags = cells.groupBy("path").agg(
-        F.max(is_report.cast("int")).alias("has_sheet"),
-        F.first(F.when(is_report & (row == HEADER_ROW), F.col("cells")), ignorenulls=True).alias("header"),
+    # Sheets per workbook need only the two narrow name columns.
+    sheets = cells.select("path", "sheet").groupBy("path").agg(F.max(is_report.cast("int")).alias("has_sheet"))
+    # Header and preamble rows: a pushed-down filter on the row number, so most of the
+    # cell data is never decoded.
+    top = report_rows(cells).where(F.col("row_no") <= HEADER_ROW)
+    heads = top.groupBy("path").agg(
+        F.first(F.when(F.col("row_no") == HEADER_ROW, F.col("cells")), ignorenulls=True).alias("header"),
         F.collect_list(
-            F.when(is_report & row.between(PERIOD_ROWS[0], PERIOD_ROWS[1]), F.struct("row_no", "cells"))
+            F.when(F.col("row_no").between(PERIOD_ROWS[0], PERIOD_ROWS[1]), F.struct("row_no", "cells"))
         ).alias("preamble"),
     )
+    flags = sheets.join(heads, "path", "left")
     accepted = accepted_workbooks(files).select("path")
     joined = accepted.join(flags, "path", "left")
     has_id = F.coalesce(F.array_contains("header", ID_HEADER), F.lit(False))
@@ -183,9 +188,15 @@ def preamble_periods(files: DataFrame, cells: DataFrame) -> DataFrame:
     return facts.where(F.col("has_sheet") == 1).select("path", *PERIOD_COLUMNS)
 
 
-def data_rows(facts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Data rows (row 7 on) of valid workbooks with their header facts and period."""
-    valid = valid_facts(facts).select("path", "column_names", *PERIOD_COLUMNS)
+def data_rows(facts: DataFrame, cells: DataFrame, columns: list[str]) -> DataFrame:
+    """Data rows (row 7 on) of valid workbooks with their period and column positions.
+
+    ``_pos[i]`` is the 1-based cell position of ``columns[i]`` in the row's workbook
+    (0 when absent).  Positions are worked out once per workbook, on the small
+    per-file table, so a data row only indexes its cells.
+    """
+    positions = F.array(*[F.array_position("column_names", F.lit(c)).cast("int") for c in columns])
+    valid = valid_facts(facts).select("path", positions.alias("_pos"), *PERIOD_COLUMNS)
     body = report_rows(cells).where(F.col("row_no") >= FIRST_DATA_ROW).select("path", "row_no", "cells")
     return body.join(_per_path(valid), "path")
 
@@ -208,23 +219,20 @@ def output_columns(headers: DataFrame) -> list[str]:
     return [ID_COLUMN, "SchoolName", *passthrough, *measure_columns()]
 
 
-def _cell_for(name: str) -> Column:
-    pos = F.array_position("column_names", F.lit(name)).cast("int")
-    return F.when(pos > 0, F.try_element_at("cells", pos))
-
-
 def is_note_row(cells: Column | None = None) -> Column:
     """A row with nothing beyond its first cell: a blank row or a footer note."""
     cells = F.col("cells") if cells is None else cells
-    rest = F.filter(F.slice(cells, 2, 1 << 20), lambda x: x.isNotNull() & (F.trim(x) != ""))
-    return F.size(rest) == 0
+    rest = F.slice(cells, F.lit(2), F.greatest(F.size(cells) - 1, F.lit(0)))
+    return F.length(F.trim(F.array_join(rest, ""))) == 0
 
 
 def text_table(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Data rows as text columns named by target name, plus path and period."""
-    return rows.where(~is_note_row()).select(
-        "path", *[_cell_for(c).alias(c) for c in columns], *PERIOD_COLUMNS
-    )
+    """Data rows (from :func:`data_rows` with the same ``columns``) as text columns, plus path and period."""
+    cells = [
+        F.when(F.col("_pos")[i] > 0, F.try_element_at("cells", F.col("_pos")[i])).alias(c)
+        for i, c in enumerate(columns)
+    ]
+    return rows.where(~is_note_row()).select("path", *cells, *PERIOD_COLUMNS)
 
 
 def type_measures(text: DataFrame) -> DataFrame:
@@ -240,9 +248,9 @@ def type_measures(text: DataFrame) -> DataFrame:
 
 def clean_text(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Data rows of valid workbooks as text columns, before deduplication and typing."""
-    facts = workbook_facts(files, cells)
+    facts = materialize(workbook_facts(files, cells))
     columns = output_columns(valid_facts(facts))
-    return text_table(data_rows(facts, cells), columns)
+    return text_table(data_rows(facts, cells, columns), columns)
 
 
 def clean_reports(files: DataFrame, cells: DataFrame) -> DataFrame:
