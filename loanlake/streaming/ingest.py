@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,6 +167,20 @@ class BatchSizes(StreamingQueryListener):
         pass
 
 
+def _wait_for_listener(query: StreamingQuery, listener: BatchSizes, timeout_s: float = 60.0) -> None:
+    """Progress events reach listeners asynchronously; wait until the last non-empty batch arrived."""
+    done = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    if not done:
+        return
+    last = max(done)
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if any(b == last for b, _ in listener.batches):
+            return
+        time.sleep(0.1)
+    raise TimeoutError("streaming progress events did not arrive")
+
+
 def ingest_with_batch_report(
     spark: SparkSession, source: TopicSource, sink: str, checkpoint: str, query_name: str
 ) -> DataFrame:
@@ -179,7 +194,7 @@ def ingest_with_batch_report(
             _writer(rows, checkpoint, None).queryName(query_name).format("parquet").option("path", sink).start()
         )
         query.awaitTermination()
-        spark.streams.awaitAnyTermination(1)
+        _wait_for_listener(query, listener)
     finally:
         spark.streams.removeListener(listener)
     batches = sorted(listener.batches)
