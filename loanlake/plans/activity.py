@@ -673,11 +673,19 @@ SKETCH_LG_NOMINAL_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(c: str):
+    """Estimated distinct non-NULL texts of a column, from a mergeable theta sketch.
+
+    The sketch skips empty strings, so every value gets a one-character prefix first:
+    distinct texts stay distinct and '' is counted like any other code.
+    """
+    keyed = F.concat(F.lit("#"), F.col(c))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(keyed, SKETCH_LG_NOMINAL_ENTRIES)).cast("bigint")
+
+
 def approx_schools_per_quarter(activity: DataFrame) -> DataFrame:
     """Approximate distinct schools per quarter_start, from mergeable theta sketches."""
-    return activity.groupBy("quarter_start").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("ope_id", SKETCH_LG_NOMINAL_ENTRIES)).cast("bigint").alias("schools")
-    )
+    return activity.groupBy("quarter_start").agg(approx_distinct("ope_id").alias("schools"))
 
 
 def approx_amount_quantiles(activity: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlake.layouts import DIRECTORY_FIELDS
 from loanlake.operators.enrich import latest_per_school
-from loanlake.plans.activity import SKETCH_LG_NOMINAL_ENTRIES
+from loanlake.plans.activity import approx_distinct
 from loanlake.plans.enrichment import LATEST_DIRECTORY_SQL
 from loanlake.sources.tables import read_table
 
@@ -68,9 +68,7 @@ DIRECTORY_FIELD_PROFILE_SQL = " UNION ALL ".join(
 
 def approx_codes_per_state(directory: DataFrame) -> DataFrame:
     """Approximate distinct school codes per StateCode, from mergeable theta sketches."""
-    return directory.groupBy("StateCode").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("SchoolCode", SKETCH_LG_NOMINAL_ENTRIES)).cast("bigint").alias("codes")
-    )
+    return directory.groupBy("StateCode").agg(approx_distinct("SchoolCode").alias("codes"))
 
 
 DIRECTORY_LATEST_PER_SCHOOL_SQL = LATEST_DIRECTORY_SQL
