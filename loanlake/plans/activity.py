@@ -252,30 +252,20 @@ FROM loan_activity
 GROUP BY ope_id, quarter_start, quarter_end
 """
 
-# Buckets of the first top-k pass: a quarter's schools are ranked in this many tasks.
-_TOP_K_BUCKETS = 64
-
-
 def top_schools_per_quarter(activity: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` schools with the largest originated amount per quarter_start.
 
-    Ties go to the smaller ope_id.  Ranking runs in two passes so no quarter is ever
-    sorted whole in one task: each (quarter, hash bucket of ope_id) keeps its own top
-    ``k``, then one small window ranks the at most ``k * buckets`` survivors per quarter.
+    Ties go to the smaller ope_id.  The rank filter lets Spark plan a partial
+    ``WindowGroupLimit`` before the shuffle: every map task keeps at most ``k`` schools
+    per quarter, so no quarter is ever sorted whole in one task.
     """
     totals = (
         activity.where(F.col("ope_id").isNotNull() & F.col("quarter_start").isNotNull())
         .groupBy("quarter_start", "ope_id")
         .agg(F.sum(row_cents(*originated_columns())).alias("o"))
     )
-    order = [F.col("o").desc(), F.col("ope_id").asc()]
-    bucket = F.pmod(F.xxhash64("ope_id"), F.lit(_TOP_K_BUCKETS))
-    first = (
-        totals.withColumn("_b", bucket)
-        .withColumn("_r", F.row_number().over(Window.partitionBy("quarter_start", "_b").orderBy(*order)))
-        .where(F.col("_r") <= k)
-    )
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("quarter_start").orderBy(*order)))
+    w = Window.partitionBy("quarter_start").orderBy(F.col("o").desc(), F.col("ope_id").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         "quarter_start", F.col("rank").cast("int").alias("rank"), "ope_id", dollars("o").alias("amount_originated")
     )
