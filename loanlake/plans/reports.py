@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import parse_amount, parse_count
 from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_suffix
-from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, measure_columns
+from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
 from loanlake.operators.storage import publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.workbooks import (
@@ -362,3 +362,47 @@ WITH a AS (SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
            FROM report_files WHERE {_ACCEPTED_SQL})
 SELECT path, output_name, count(*) OVER (PARTITION BY folder, output_name) > 1 AS collides FROM a
 """
+
+_VALID_SQL = f"""
+SELECT path FROM report_files WHERE {_ACCEPTED_SQL}
+INTERSECT
+SELECT path FROM report_cells WHERE sheet = 'Quarterly Activity' AND row_no = 6 AND list_contains(cells, 'OPE ID')
+"""
+
+_PERIOD_PATTERN_SQL = "'\\(([0-9]{2}/[0-9]{2}/[0-9]{4})-([0-9]{2}/[0-9]{2}/[0-9]{4})\\)'"
+
+EXTRACT_REPORT_PERIODS_SQL = f"""
+WITH a AS (SELECT path FROM report_files WHERE {_ACCEPTED_SQL}),
+q AS (SELECT DISTINCT path FROM report_cells WHERE sheet = 'Quarterly Activity'),
+c AS (SELECT path, row_no, unnest(cells) AS cell, unnest(generate_series(1, len(cells))) AS pos
+      FROM (SELECT DISTINCT path, row_no, cells FROM report_cells
+            WHERE sheet = 'Quarterly Activity' AND row_no BETWEEN 2 AND 6)),
+t AS (SELECT path, string_agg(cell, ' ' ORDER BY row_no, pos) AS txt FROM c WHERE cell IS NOT NULL GROUP BY path)
+SELECT a.path, NULLIF(regexp_extract(t.txt, {_PERIOD_PATTERN_SQL}, 1), '') AS Quarter_Start,
+       NULLIF(regexp_extract(t.txt, {_PERIOD_PATTERN_SQL}, 2), '') AS Quarter_End
+FROM a JOIN q USING (path) LEFT JOIN t USING (path)
+"""
+
+_MAPPING_CASE_SQL = " ".join(
+    "WHEN '" + k.replace("'", "''") + "' THEN '" + v + "'" for k, v in header_mapping().items()
+)
+
+REPORT_HEADERS_SQL = f"""
+WITH v AS ({_VALID_SQL}),
+h AS (SELECT DISTINCT r.path, r.cells FROM report_cells r JOIN v USING (path)
+      WHERE r.sheet = 'Quarterly Activity' AND r.row_no = 6),
+u AS (SELECT path, unnest(cells) AS header, unnest(generate_series(0, len(cells) - 1)) AS position FROM h),
+n AS (SELECT *, row_number() OVER (PARTITION BY path, header ORDER BY position) AS k FROM u),
+m AS (SELECT path, position, header,
+             CASE WHEN header IS NULL THEN NULL WHEN k = 1 THEN header ELSE header || '.' || CAST(k - 1 AS VARCHAR) END AS unique_name
+      FROM n)
+SELECT path, CAST(position AS INTEGER) AS position, header, unique_name,
+       CASE unique_name {_MAPPING_CASE_SQL} ELSE unique_name END AS column_name
+FROM m
+"""
+
+UNION_REPORTS_BY_POSITION_SQL = (
+    f"WITH v AS ({_VALID_SQL}) SELECT DISTINCT "
+    + ", ".join(f"r.cells[{i + 1}] AS c{i}" for i in range(POSITION_COLUMNS))
+    + " FROM report_cells r JOIN v USING (path) WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7"
+)

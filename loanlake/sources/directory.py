@@ -31,3 +31,13 @@ def directory_rows(cells: DataFrame, columns=DIRECTORY_HEADER) -> DataFrame:
             for c in columns
         ]
     )
+
+
+CONVERT_DIRECTORY_SQL = (
+    "WITH h AS (SELECT DISTINCT path, cells AS header FROM directory_cells WHERE row_no = 1) SELECT "
+    + ", ".join(
+        f"CASE WHEN list_position(h.header, '{c}') > 0 THEN d.cells[list_position(h.header, '{c}')] END AS {c}"
+        for c in DIRECTORY_HEADER
+    )
+    + " FROM directory_cells d JOIN h USING (path) WHERE d.row_no > 1"
+)

@@ -7,6 +7,10 @@ import pytest
 from loanlake.plans import activity as A
 from loanlake.plans import directory as D
 from loanlake.plans import enrichment as E
+from loanlake.plans import metrics as M
+from loanlake.plans import reports as R
+from loanlake.sources import directory as DS
+from loanlake.streaming import jobs as S
 from tests.reference import assert_same
 
 CASES = [
@@ -49,3 +53,29 @@ def test_report_matches_reference_on_medium_tables(spark, sf_medium, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_on_odd_tables(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+WORKBOOK_CASES = [
+    (R.list_report_workbooks_report, R.LIST_REPORT_WORKBOOKS_SQL),
+    (R.report_rejects_report, R.REPORT_REJECTS_SQL),
+    (R.cleaned_output_names_report, R.CLEANED_OUTPUT_NAMES_SQL),
+    (R.extract_report_periods_report, R.EXTRACT_REPORT_PERIODS_SQL),
+    (R.report_headers_report, R.REPORT_HEADERS_SQL),
+    (R.union_reports_by_position_report, R.UNION_REPORTS_BY_POSITION_SQL),
+    (S.convert_directory_job, DS.CONVERT_DIRECTORY_SQL),
+    (A.preview_activity_report, A.PREVIEW_ACTIVITY_SQL),
+    (E.state_program_rollup_report, E.STATE_PROGRAM_ROLLUP_SQL),
+    (M.amounts_by_state_job, E.AMOUNTS_BY_STATE_SQL),
+    (M.amounts_by_quarter_program_job, A.AMOUNTS_BY_QUARTER_PROGRAM_SQL),
+    (M.snapshot_activity_job, A.SNAPSHOT_ACTIVITY_SQL),
+    (M.publish_activity_verified_job, A.PUBLISH_ACTIVITY_VERIFIED_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", WORKBOOK_CASES, ids=[c[0].__name__ for c in WORKBOOK_CASES])
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_table_jobs_match_reference(spark, which, fn, sql):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    assert_same(fn(spark, folder), folder, sql)
