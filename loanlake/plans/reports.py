@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.numbers import parse_amount, parse_count
 from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_suffix
 from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
-from loanlake.operators.storage import publish_verified, work_folder
+from loanlake.operators.storage import materialize, publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.workbooks import (
     ID_COLUMN,
@@ -25,7 +25,10 @@ from loanlake.sources.workbooks import (
     accepted_workbooks,
     clean_reports,
     clean_text,
+    data_rows,
     header_cells,
+    output_columns,
+    text_table,
     preamble_periods,
     rejected_workbooks,
     report_rows,
@@ -232,8 +235,13 @@ def cleaned_output_names(files: DataFrame) -> DataFrame:
 
 
 def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """One row describing a consolidation run, from listing to published rows."""
-    facts = workbook_facts(files, cells)
+    """One row describing a consolidation run, from listing to published rows.
+
+    The per-file facts are computed once; rows read come from the narrow row-number
+    columns; rows cleaned and rows published are two distinct counts of one aggregation
+    over a single pass of the data rows.
+    """
+    facts = materialize(workbook_facts(files, cells))
     loaded = valid_facts(facts).select("path")
     listed = files.agg(F.count(F.lit(1)).alias("files_listed"))
     accepted = facts.agg(
@@ -242,13 +250,21 @@ def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) ->
     )
     read = (
         report_rows(cells)
+        .select("path", "sheet", "row_no")
         .where(F.col("row_no") >= FIRST_DATA_ROW)
         .join(loaded, "path", "left_semi")
         .agg(F.count(F.lit(1)).alias("rows_read"))
     )
-    cleaned = clean_reports(files, cells).agg(F.count(F.lit(1)).alias("rows_cleaned"))
-    published = consolidate_activity(files, cells, run_time).agg(F.count(F.lit(1)).alias("rows_published"))
-    one = listed.crossJoin(accepted).crossJoin(read).crossJoin(cleaned).crossJoin(published)
+    columns = output_columns(valid_facts(facts))
+    text = text_table(data_rows(facts, cells, columns), columns)
+    keyed = text.withColumn("_cleaned_key", F.struct(*[F.col(c) for c in text.columns]))
+    published = published_form(type_measures(keyed), keep=("_cleaned_key",))
+    values = [c for c in published.columns if c != "_cleaned_key"]
+    counts = published.agg(
+        F.count_distinct("_cleaned_key").alias("rows_cleaned"),
+        F.count_distinct(F.struct(*values)).alias("rows_published"),
+    )
+    one = listed.crossJoin(accepted).crossJoin(read).crossJoin(counts)
     return one.select(
         "files_listed",
         "files_accepted",

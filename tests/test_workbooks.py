@@ -228,3 +228,31 @@ def test_output_name_collisions(spark):
     assert got["landing/ffel/b/a.xlsx"] == ("cleaned_a.xlsx", True)
     assert got["landing/ffel/b/q.xls.d.xls"] == ("cleaned_q.xls.d.xlsx", False)
     assert got["landing/ffel/c/a.xls"] == ("cleaned_a.xlsx", False)
+
+
+def test_load_summary_counts(workbook_case):
+    folder, files, cells, file_rows, cell_rows = workbook_case
+    grid = _grid(cell_rows)
+    status = _status(file_rows, grid)
+    columns, text_rows = _brute_clean(file_rows, cell_rows)
+    amounts = {m for m in measure_columns() if "amount" in m}
+    published = set()
+    for r in text_rows:
+        t = _typed(columns, r)
+        values = dict(zip(columns, t[1:1 + len(columns)]))
+        key = values["OPE ID"]
+        values["OPE ID"] = None if key is None else key[:-2] if len(key) > 2 else ""
+        row = [values.get(src) for src in PUBLISHED]
+        row += [_cents(values[m]) if m in amounts else values[m] for m in measure_columns()]
+        published.add(tuple(row) + t[1 + len(columns):])
+    rows_read = sum(1 for p, c in status.items() if c is None for n in grid[p]["Quarterly Activity"] if n >= 7)
+    got = R.load_summary(files, cells, R.DEFAULT_RUN_TIME).first().asDict()
+    assert got == {
+        "files_listed": len(file_rows),
+        "files_accepted": len(status),
+        "files_rejected": sum(1 for c in status.values() if c is not None),
+        "files_loaded": sum(1 for c in status.values() if c is None),
+        "rows_read": rows_read,
+        "rows_cleaned": len(set(text_rows)),
+        "rows_published": len(published),
+    }
