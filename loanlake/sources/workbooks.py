@@ -188,19 +188,39 @@ def preamble_periods(files: DataFrame, cells: DataFrame) -> DataFrame:
     return facts.where(F.col("has_sheet") == 1).select("path", *PERIOD_COLUMNS)
 
 
-def data_rows(facts: DataFrame, cells: DataFrame, columns: list[str]) -> DataFrame:
+def data_rows(facts: DataFrame, cells: DataFrame, columns: list[str], names: str = "column_names") -> DataFrame:
     """Data rows (row 7 on) of valid workbooks with their period and column positions.
 
     ``_pos[i]`` is the 1-based cell position of ``columns[i]`` in the row's workbook
-    (0 when absent).  Positions are worked out once per workbook, on the small
-    per-file table, so a data row only indexes its cells.
+    (0 when absent), looked up in the ``names`` array of the facts (target names by
+    default, or ``unique_names`` for the sheet's own header).  Positions are worked out
+    once per workbook, on the small per-file table, so a data row only indexes its cells.
     """
-    positions = F.array(*[F.array_position("column_names", F.lit(c)).cast("int") for c in columns])
+    positions = F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in columns])
     valid = valid_facts(facts).select("path", positions.alias("_pos"), *PERIOD_COLUMNS)
     body = report_rows(cells).where(F.col("row_no") >= FIRST_DATA_ROW).select("path", "row_no", "cells")
     return body.join(_per_path(valid), "path")
 
 
+def header_names(headers: DataFrame, names: str = "unique_names") -> list[str]:
+    """Distinct names of a header array over all workbooks, in order of first position."""
+    rows = (
+        headers.select(F.posexplode(names).alias("pos", "name"))
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.min("pos").alias("pos"))
+        .collect()
+    )
+    return [r["name"] for r in sorted(rows, key=lambda r: (r["pos"], r["name"]))]
+
+
+def sheet_text(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Data rows of valid workbooks under the sheet's own (disambiguated) header names, as text."""
+    facts = materialize(workbook_facts(files, cells))
+    columns = header_names(valid_facts(facts), "unique_names")
+    return text_table(data_rows(facts, cells, columns, "unique_names"), columns)
+
+
 def output_columns(headers: DataFrame) -> list[str]:
     """Target columns of the cleaned report, fixed from the distinct header names.
 
