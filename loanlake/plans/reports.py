@@ -19,6 +19,7 @@ from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_s
 from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
 from loanlake.operators.storage import materialize, publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
+from loanlake.sources.xlsx_sink import write_workbooks
 from loanlake.sources.workbooks import (
     ID_COLUMN,
     PERIOD_COLUMNS,
@@ -125,6 +126,20 @@ def run_consolidation(
     return publish_verified(spark, consolidate_activity(files, cells, run_time), target, backup_dir, run_time)
 
 
+def write_cleaned_workbooks(files: DataFrame, cells: DataFrame, dest_root: str) -> DataFrame:
+    """Write every valid report's cleaned rows as ``cleaned_<name>.xlsx`` beside its batch folder.
+
+    Amounts are rounded to cents on export.  Workbooks whose output names collide in
+    one folder (``a.xls`` beside ``a.xlsx``) are not written.  Returns the manifest.
+    """
+    amounts = _amount_columns()
+    clean = clean_reports(files, cells)
+    clean = clean.select(*[F.round(c, 2).alias(c) if c in amounts else F.col(c) for c in clean.columns])
+    names = cleaned_output_names(files).where(~F.col("collides")).select("path", "output_name")
+    named = clean.join(names, "path").withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    return write_workbooks(named.drop("path"), "folder", "output_name", dest_root)
+
+
 # --- audits ------------------------------------------------------------------------------
 
 
@@ -311,6 +326,13 @@ def consolidate_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{work}/dfparquet")
 
 
+def sink_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned workbooks into a fresh work folder; returns the manifest of files written."""
+    files, cells = _inputs(spark, folder)
+    work = work_folder(spark, "cleaned_workbooks")
+    return write_cleaned_workbooks(files, cells, work)
+
+
 def amount_parse_failures_report(spark: SparkSession, folder: str) -> DataFrame:
     return amount_parse_failures(*_inputs(spark, folder))
 

@@ -96,3 +96,32 @@ def test_decode_and_clean_hand_written_workbooks(spark, scratch):
         "00420100", "North College", None, "07/01/2005", "09/30/2005")
     assert r["ffel_subsidized_recipients"] == 3 and r["ffel_subsidized_amount_of_loans_originated"] is None
     assert r["ffel_plus_amount_of_disbursements"] == float(len(HEADER) - 1)
+
+
+def test_cleaned_workbooks_round_trip(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from loanlake.functions.numbers import parse_amount
+    from loanlake.layouts import measure_columns
+    from loanlake.plans import reports as R
+    from loanlake.sources.directory import directory_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    files = spark.read.parquet(os.path.join(folder, "report_files.parquet"))
+    cells = spark.read.parquet(os.path.join(folder, "report_cells.parquet"))
+    manifest = R.write_cleaned_workbooks(files, cells, f"{scratch}/out").collect()
+    clean = W.clean_reports(files, cells)
+    assert sum(r["rows"] for r in manifest) == clean.count()
+    assert all(r["output_name"].startswith("cleaned_") and r["output_name"].endswith(".xlsx") for r in manifest)
+
+    decoded = decoded_cells(read_workbook_cells(spark, f"{scratch}/out"))
+    header = [c for c in clean.columns if c != "path"]
+    back = directory_rows(decoded, columns=header)
+    amounts = [m for m in measure_columns() if "amount" in m]
+    counts = [m for m in measure_columns() if m not in amounts]
+    typed = back.select(
+        *[parse_amount(c).alias(c) if c in amounts else F.col(c).cast("bigint").alias(c) if c in counts else F.col(c)
+          for c in header]
+    )
+    want = clean.drop("path").select(*[F.round(c, 2).alias(c) if c in amounts else F.col(c) for c in header])
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
