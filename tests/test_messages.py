@@ -167,3 +167,39 @@ def test_payload_edge_cases(spark):
     assert rows[7]["SchoolCode"] == "��abc"
     reasons = {r["offset"]: r["reason"] for r in bad_envelopes(envelopes).collect()}
     assert reasons == {2: "not_json", 3: "not_json", 4: "empty", 5: "null", 6: "not_object"}
+
+
+@pytest.mark.parametrize("chunk_seconds", [60, 86_400, 10**9])
+def test_history_is_the_same_for_any_chunk_width(topic, chunk_seconds):
+    df, _ = topic
+    base = normalise(tuple(r) for r in M.directory_history(df, chunk_seconds=3600).collect())
+    assert normalise(tuple(r) for r in M.directory_history(df, chunk_seconds=chunk_seconds).collect()) == base
+
+
+def test_history_splits_a_busy_school_over_chunks(spark):
+    # Made-up messages for the test: one school changes address every minute, with repeats.
+    rows = []
+    for i in range(300):
+        address = f"{i // 3} Main St"
+        value = json.dumps({"SchoolCode": "000001", "Address": address, "timestamp": 1.0}).encode()
+        rows.append((None, value, "t", i % 3, i, dt.datetime(2024, 12, 1) + dt.timedelta(minutes=i), 0))
+    env = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    got = sorted(M.directory_history(env, chunk_seconds=600).collect(), key=lambda r: r["valid_from"])
+    assert len(got) == 100 and all(r["messages"] == 3 for r in got)
+    assert all(a["valid_to"] == b["valid_from"] for a, b in zip(got, got[1:])) and got[-1]["valid_to"] is None
+
+
+def test_changes_per_day_match_history(topic):
+    df, _ = topic
+    history = sorted(M.directory_history(df).collect(), key=lambda r: (r["SchoolCode"], r["valid_from"]))
+    want = {}
+    seen = set()
+    for r in history:
+        day = r["valid_from"].astimezone(UTC).date() if r["valid_from"].tzinfo else r["valid_from"].date()
+        new, changed = want.get(day, (0, 0))
+        want[day] = (new + 1, changed) if r["SchoolCode"] not in seen else (new, changed + 1)
+        seen.add(r["SchoolCode"])
+    got = {r["day"]: (r["new_codes"], r["changed_codes"]) for r in M.directory_changes_per_day(df).collect()}
+    assert got == want
