@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.functions.numbers import parse_amount, parse_count
+from loanlake.functions.numbers import COUNT_PATTERN, NUMBER_PATTERN, parse_amount, parse_count
 from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_suffix
 from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
 from loanlake.operators.storage import materialize, publish_verified, work_folder
@@ -444,3 +444,63 @@ UNION_REPORTS_BY_POSITION_SQL = (
     + ", ".join(f"r.cells[{i + 1}] AS c{i}" for i in range(POSITION_COLUMNS))
     + " FROM report_cells r JOIN v USING (path) WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7"
 )
+
+# Pass-through columns of the report layout, in sheet order, for the SQL below.
+_PASSTHROUGH = ("State", "Zip Code", "School Type")
+_CLEAN_COLUMNS = ["OPE ID", "SchoolName", *_PASSTHROUGH, *measure_columns()]
+
+
+def _sql_ident(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _sql_typed(column: str) -> str:
+    x = f"trim({_sql_ident(column)})"
+    if column in _amount_columns():
+        return f"CASE WHEN regexp_full_match({x}, '{NUMBER_PATTERN}') THEN CAST({x} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({x}, '{COUNT_PATTERN}') THEN CAST(split_part({x}, '.', 1) AS BIGINT) END"
+
+
+_CLEAN_TEXT_SQL = f"""
+v AS ({_VALID_SQL}),
+hdr AS (SELECT DISTINCT r.path, r.cells AS header FROM report_cells r JOIN v USING (path)
+        WHERE r.sheet = 'Quarterly Activity' AND r.row_no = 6),
+u AS (SELECT path, unnest(header) AS h, unnest(generate_series(1, len(header))) AS pos FROM hdr),
+n AS (SELECT path, pos, h, row_number() OVER (PARTITION BY path, h ORDER BY pos) AS k FROM u),
+t AS (SELECT path, pos,
+             CASE WHEN h IS NULL THEN NULL WHEN k = 1 THEN h ELSE h || '.' || CAST(k - 1 AS VARCHAR) END AS uname FROM n),
+tn AS (SELECT path, pos, CASE uname {_MAPPING_CASE_SQL} ELSE uname END AS tname FROM t),
+posn AS (SELECT path, {", ".join(f"min(CASE WHEN tname = '{c}' THEN pos END) AS p{i}" for i, c in enumerate(_CLEAN_COLUMNS))}
+         FROM tn GROUP BY path),
+pc AS (SELECT path, row_no, unnest(cells) AS cell, unnest(generate_series(1, len(cells))) AS cpos
+       FROM (SELECT DISTINCT r.path, r.row_no, r.cells FROM report_cells r JOIN v USING (path)
+             WHERE r.sheet = 'Quarterly Activity' AND r.row_no BETWEEN 2 AND 6)),
+ptxt AS (SELECT path, string_agg(cell, ' ' ORDER BY row_no, cpos) AS txt FROM pc WHERE cell IS NOT NULL GROUP BY path),
+per AS (SELECT v.path, NULLIF(regexp_extract(ptxt.txt, {_PERIOD_PATTERN_SQL}, 1), '') AS Quarter_Start,
+               NULLIF(regexp_extract(ptxt.txt, {_PERIOD_PATTERN_SQL}, 2), '') AS Quarter_End
+        FROM v LEFT JOIN ptxt USING (path)),
+d AS (SELECT DISTINCT r.path, r.row_no, r.cells FROM report_cells r JOIN v USING (path)
+      WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7
+        AND length(trim(array_to_string(list_slice(r.cells, 2, len(r.cells)), ''))) > 0),
+txt AS (SELECT DISTINCT d.path, {", ".join(f"d.cells[posn.p{i}] AS {_sql_ident(c)}" for i, c in enumerate(_CLEAN_COLUMNS))},
+               per.Quarter_Start, per.Quarter_End
+        FROM d JOIN posn USING (path) JOIN per USING (path))
+"""
+
+CLEAN_REPORTS_SQL = (
+    f"WITH {_CLEAN_TEXT_SQL} SELECT path, "
+    + ", ".join(
+        f"{_sql_typed(c)} AS {_sql_ident(c)}" if c in set(measure_columns()) else _sql_ident(c) for c in _CLEAN_COLUMNS
+    )
+    + ", Quarter_Start, Quarter_End FROM txt"
+)
+
+AMOUNT_PARSE_FAILURES_SQL = (
+    f"WITH {_CLEAN_TEXT_SQL}, f AS ("
+    + " UNION ALL ".join(
+        f"SELECT path, '{m}' AS column_name, {_sql_ident(m)} AS raw FROM txt "
+        f"WHERE {_sql_ident(m)} IS NOT NULL AND ({_sql_typed(m)}) IS NULL"
+        for m in measure_columns()
+    )
+    + ") SELECT path, column_name, CAST(count(*) AS BIGINT) AS failures, min(raw) AS example FROM f GROUP BY path, column_name"
+)

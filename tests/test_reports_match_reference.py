@@ -62,6 +62,8 @@ WORKBOOK_CASES = [
     (R.extract_report_periods_report, R.EXTRACT_REPORT_PERIODS_SQL),
     (R.report_headers_report, R.REPORT_HEADERS_SQL),
     (R.union_reports_by_position_report, R.UNION_REPORTS_BY_POSITION_SQL),
+    (R.clean_reports_report, R.CLEAN_REPORTS_SQL),
+    (R.amount_parse_failures_report, R.AMOUNT_PARSE_FAILURES_SQL),
     (S.convert_directory_job, DS.CONVERT_DIRECTORY_SQL),
     (A.preview_activity_report, A.PREVIEW_ACTIVITY_SQL),
     (E.state_program_rollup_report, E.STATE_PROGRAM_ROLLUP_SQL),
