@@ -60,7 +60,3 @@ def folder_of(path: Column | str) -> Column:
 def cleaned_output_name(name: Column | str) -> Column:
     """``cleaned_`` + name, with only a final ``.xls`` extension turned into ``.xlsx``."""
     return F.concat(F.lit(CLEANED_PREFIX), F.regexp_replace(_col(name), r"\.xls$", ".xlsx"))
-
-
-def digits_only(c: Column | str) -> Column:
-    return _col(c).rlike(r"^[0-9]+$")

@@ -77,10 +77,6 @@ def amount_columns() -> list[str]:
     return [measure_column(p, m) for p in PROGRAMS for m in AMOUNT_MEASURES]
 
 
-def count_columns() -> list[str]:
-    return [measure_column(p, m) for p in PROGRAMS for m in COUNT_MEASURES]
-
-
 def originated_columns() -> list[str]:
     return [measure_column(p, "amount_of_loans_originated") for p in PROGRAMS]
 

@@ -32,8 +32,6 @@ from loanlake.plans.common import (
     sql_programs_values,
     sql_row_cents,
     sql_row_longs,
-    sum_cents,
-    sum_long,
     unpivot_programs,
 )
 from loanlake.sources.tables import read_table

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.numbers import cents_or_zero, dollars
+from loanlake.functions.numbers import cents_or_zero
 from loanlake.layouts import PROGRAMS, measure_column
 
 
@@ -46,10 +46,6 @@ def program_sums(measure: str, as_cents: bool) -> list[Column]:
     return [agg(measure_column(p, measure)).alias(f"{p}__{measure}") for p in PROGRAMS]
 
 
-def cents_to_dollars(*names: str) -> dict[str, Column]:
-    return {n: dollars(n) for n in names}
-
-
 # --- SQL fragments for the DuckDB reference queries -------------------------------------
 
 

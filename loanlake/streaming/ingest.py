@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from loanlake.operators.storage import _fs, _jvm_path, path_exists
-from loanlake.sources.messages import TopicSource, bad_envelopes, classify_envelopes, parse_envelopes, read_topic_stream
+from loanlake.sources.messages import TopicSource, bad_envelopes, parse_envelopes, read_topic_stream
 
 # Default trigger interval of a continuously running ingest.
 DEFAULT_TRIGGER = "10 seconds"
@@ -199,8 +199,3 @@ def ingest_with_batch_report(
         spark.streams.removeListener(listener)
     batches = sorted(listener.batches)
     return spark.createDataFrame(batches, "batch_id bigint, messages bigint")
-
-
-def classify_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """The topic as a stream of envelopes with their parse problem (NULL when parseable)."""
-    return classify_envelopes(read_topic_stream(spark, source))
