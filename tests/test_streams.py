@@ -119,3 +119,13 @@ def test_stream_enrichment_equals_batch_join(spark, messages, scratch):
     want = enrich(activity, latest)
     assert got.count() == activity.count()
     assert normalise(tuple(r) for r in got.select(*want.columns).collect()) == normalise(tuple(r) for r in want.collect())
+
+
+def test_timed_trigger_drains_the_topic(spark):
+    from loanlake.plans.steps import timed_trigger_ingest
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    landed = timed_trigger_ingest(spark, folder)
+    messages = spark.read.parquet(os.path.join(folder, "directory_messages.parquet"))
+    assert landed.count() == messages.count()
+    assert not [q for q in spark.streams.active if q.isActive]
