@@ -3,8 +3,10 @@
 ``write_workbooks`` groups a DataFrame by its file name and writes each group as one
 sheet with a header row (``applyInPandas``: one group per task call, written straight
 to the shared destination through ``pyarrow.fs``).  A file is written under a
-temporary name and then moved into place, so a retried task never leaves a partial
-workbook.  The job returns a manifest: one row per file with its rows and bytes.
+temporary name and moved into place only when its name is free: a retried task never
+leaves a partial workbook, and an existing file is never replaced (write each run
+into a fresh folder).  The job returns a manifest: one row per file with its rows
+and bytes.
 A group must fit in one task and one sheet (1,048,576 rows).
 """
 
@@ -114,10 +116,13 @@ def _writer(dest_root: str, columns: list[str], integral: set[str]):
         fs, base = pafs.FileSystem.from_uri(dest_root)
         target_dir = f"{base.rstrip('/')}/{folder}" if folder else base.rstrip("/")
         fs.create_dir(target_dir, recursive=True)
-        tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(tmp) as out:
-            out.write(data)
-        fs.move(tmp, f"{target_dir}/{name}")
+        final = f"{target_dir}/{name}"
+        if fs.get_file_info(final).type == pafs.FileType.NotFound:
+            tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
+            with fs.open_output_stream(tmp) as out:
+                out.write(data)
+            if fs.get_file_info(final).type == pafs.FileType.NotFound:
+                fs.move(tmp, final)
         return pd.DataFrame([(folder, name, len(pdf), len(data))], columns=["folder", "output_name", "rows", "bytes"])
 
     return write

@@ -2,20 +2,22 @@
 
 Both keep their state in Spark's state store (restart-safe through the checkpoint)
 and publish the complete current result after every micro-batch as a new version
-folder ``<root>/batch=<id>``.  A retried batch rewrites its own folder, so the
-published table is exactly-once; :func:`read_current` reads the newest version.
-Versions are few and small (one row per school or per minute), and older ones stay
-as history.
+folder ``<root>/batch=<id>``.  A version is written to a staging folder and moved in
+only when its name is still free, so a replayed batch never replaces or half-writes a
+published version; :func:`read_current` reads the newest one.  Versions are small
+(one row per school or per minute), and older ones stay as history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.times import utc_minute_start
-from loanlake.operators.storage import _fs, _jvm_path
+from loanlake.operators.storage import _fs, _jvm_path, _rename, path_exists
 from loanlake.sources.messages import TopicSource, classify_envelopes, parse_envelopes, read_topic_stream
 
 _VERSION_PREFIX = "batch="
@@ -37,7 +39,14 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 def _publish_versions(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version_path(root, batch_id))
+        spark = batch.sparkSession
+        final = _version_path(root, batch_id)
+        if path_exists(spark, final):
+            return
+        staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
+        batch.write.parquet(staging)
+        if not path_exists(spark, final):
+            _rename(spark, staging, final)
 
     return write
 
