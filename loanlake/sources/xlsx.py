@@ -34,7 +34,7 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-DECODED_SCHEMA = "path string, sheet string, row_no int, cells array<string>, error string"
+DECODED_SCHEMA = "path string, sheet string, sheet_no int, row_no int, cells array<string>, error string"
 
 
 def _column_index(letters: str) -> int:
@@ -92,11 +92,11 @@ def _cell_value(c, shared: list[str]) -> str | None:
     return v.text
 
 
-def decode_xlsx(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
-    """(sheet, row number, cells) for every row of every sheet of an .xlsx file."""
+def decode_xlsx(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
+    """(sheet, sheet number, row number, cells) for every row of every sheet of an .xlsx file."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = _shared_strings(z)
-        for name, part in _sheet_parts(z):
+        for sheet_no, (name, part) in enumerate(_sheet_parts(z), start=1):
             root = ET.fromstring(_read_part(z, part))
             data_node = root.find("m:sheetData", _NS)
             if data_node is None:
@@ -114,17 +114,17 @@ def decode_xlsx(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
                     next_col = col + 1
                     cells[col] = _cell_value(c, shared)
                 width = max(cells) + 1 if cells else 0
-                yield name, row_no, [cells.get(i) for i in range(width)]
+                yield name, sheet_no, row_no, [cells.get(i) for i in range(width)]
 
 
-def _decode_xls(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
+def _decode_xls(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
     import xlrd  # only present where legacy workbooks must be read
 
     book = xlrd.open_workbook(file_contents=data)
-    for sheet in book.sheets():
+    for sheet_no, sheet in enumerate(book.sheets(), start=1):
         for r in range(sheet.nrows):
             values = [None if v in ("", None) else str(v) for v in sheet.row_values(r)]
-            yield sheet.name, r + 1, values
+            yield sheet.name, sheet_no, r + 1, values
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,10 +139,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         raise ValueError("legacy .xls needs the xlrd package on the executors")
                 else:
                     rows = list(decode_xlsx(bytes(content)))
-                out.extend((path, s, n, cells, None) for s, n, cells in rows)
+                out.extend((path, s, k, n, cells, None) for s, k, n, cells in rows)
             except Exception as exc:  # a broken file becomes a reject, not a failed job
-                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells", "error"])
+                out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(out, columns=["path", "sheet", "sheet_no", "row_no", "cells", "error"])
 
 
 def _relative_path(root: str):
@@ -173,10 +173,15 @@ def read_workbook_cells(spark: SparkSession, root: str, paths: DataFrame | None
 
 
 def decoded_cells(decoded: DataFrame) -> DataFrame:
-    """The cell grid of the files that decoded."""
+    """The cell grid of the files that decoded: path, sheet, sheet_no, row_no, cells."""
     return decoded.where(F.col("error").isNull()).drop("error")
 
 
+def first_sheets(cells: DataFrame) -> DataFrame:
+    """Only the first sheet of each workbook (a grid without sheet numbers holds first sheets only)."""
+    return cells.where(F.col("sheet_no") == 1) if "sheet_no" in cells.columns else cells
+
+
 def decode_failures(decoded: DataFrame) -> DataFrame:
     """One row per file that could not be decoded, with the reason."""
     return decoded.where(F.col("error").isNotNull()).select("path", "error")

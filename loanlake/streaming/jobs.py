@@ -16,6 +16,7 @@ from loanlake.operators.storage import _fs, _jvm_path, publish_verified, work_fo
 from loanlake.sources.directory import directory_rows
 from loanlake.sources.messages import TopicSource
 from loanlake.sources.tables import read_parquet, read_table, table_path
+from loanlake.sources.xlsx import decoded_cells, first_sheets, read_workbook_cells
 from loanlake.streaming.enrich import EnrichmentStore, start_stream_enrichment
 from loanlake.streaming.ingest import start_directory_ingest, start_quarantine
 from loanlake.streaming.publish import publish_directory
@@ -93,6 +94,33 @@ def convert_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{work}/directory")
 
 
+def run_publish_directory(
+    spark: SparkSession,
+    workbook_root: str,
+    topic: str,
+    transport_folder: str | None = None,
+    bootstrap_servers: str | None = None,
+    send_time: float | None = None,
+) -> DataFrame:
+    """Entry point: send every row of the directory workbooks under ``workbook_root`` to ``topic``.
+
+    The first sheet of each workbook is read (header in row 1); messages go to Kafka
+    or to a file transport in batches of at most 100.  Returns the messages sent.
+    """
+    cells = first_sheets(decoded_cells(read_workbook_cells(spark, workbook_root)))
+    return publish_directory(
+        directory_rows(cells), topic, transport_folder=transport_folder,
+        bootstrap_servers=bootstrap_servers, send_time=send_time,
+    )
+
+
+def run_convert_directory(spark: SparkSession, workbook_root: str, output: str, backup_dir: str) -> DataFrame:
+    """Entry point: the directory workbooks' first sheets as a text table, replacing ``output``."""
+    rows = directory_rows(first_sheets(decoded_cells(read_workbook_cells(spark, workbook_root))))
+    publish_verified(spark, rows, output, backup_dir, _dt.datetime.now(_dt.timezone.utc))
+    return read_parquet(spark, output)
+
+
 def publish_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every directory workbook row to a file-transport topic; returns key and value as sent."""
     work = work_folder(spark, "publish_directory")

@@ -125,3 +125,27 @@ def test_cleaned_workbooks_round_trip(spark, scratch):
     )
     want = clean.drop("path").select(*[F.round(c, 2).alias(c) if c in amounts else F.col(c) for c in header])
     assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_publish_directory_from_workbook_files(spark, scratch):
+    from loanlake.sources.messages import parse_envelopes
+    from loanlake.streaming.jobs import run_publish_directory
+
+    # Made-up directory workbook for the test; the second sheet must be ignored.
+    header = ["SchoolCode", "SchoolName", "Address", "City", "StateCode", "ZipCode", "Province", "Country", "PostalCode"]
+    rows = [header, ["000042", "North College", "42 Main St", "Northfield", "VT", "05663", None, None, None],
+            ["001002", "South College", None, "Southtown", None, None, None, "Canada", "K1A"]]
+    body = "".join(
+        f'<row r="{n + 1}">' + "".join(
+            f'<c r="{_col(i)}{n + 1}" t="inlineStr"><is><t>{v}</t></is></c>' for i, v in enumerate(row) if v is not None
+        ) + "</row>"
+        for n, row in enumerate(rows)
+    )
+    os.makedirs(f"{scratch}/dir")
+    _workbook(f"{scratch}/dir/codes.xlsx", {"SchoolCodeList": body, "Notes": '<row r="1"><c r="A1"><v>9</v></c></row>'}, [])
+    sent = run_publish_directory(spark, f"{scratch}/dir", "school_directory", transport_folder=f"{scratch}/topic",
+                                 send_time=1732053600.0)
+    assert sent.count() == 2
+    landed = parse_envelopes(spark.read.parquet(f"{scratch}/topic")).collect()
+    got = {r["SchoolCode"]: (r["City"], r["StateCode"], r["Country"], r["timestamp"]) for r in landed}
+    assert got == {"000042": ("Northfield", "VT", None, 1732053600.0), "001002": ("Southtown", None, "Canada", 1732053600.0)}
