@@ -19,6 +19,7 @@ from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_s
 from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
 from loanlake.operators.storage import materialize, publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
+from loanlake.sources.xlsx import decoded_cells, list_workbook_files, read_workbook_cells
 from loanlake.sources.xlsx_sink import write_workbooks
 from loanlake.sources.workbooks import (
     ID_COLUMN,
@@ -140,6 +141,31 @@ def write_cleaned_workbooks(files: DataFrame, cells: DataFrame, dest_root: str)
     return write_workbooks(named.drop("path"), "folder", "output_name", dest_root)
 
 
+def _folder_inputs(spark: SparkSession, raw_root: str):
+    """Listing and decoded cells of the accepted workbooks under a raw report folder."""
+    files = list_workbook_files(spark, raw_root)
+    accepted = accepted_workbooks(files).select("path")
+    return files, decoded_cells(read_workbook_cells(spark, raw_root, accepted))
+
+
+def run_clean_reports(spark: SparkSession, raw_root: str, cleaned_root: str) -> tuple[DataFrame, DataFrame]:
+    """Entry point: clean every report workbook under ``raw_root`` into ``cleaned_root``.
+
+    Returns (manifest of cleaned workbooks written, rejected workbooks with their cause).
+    """
+    files, cells = _folder_inputs(spark, raw_root)
+    manifest = write_cleaned_workbooks(files, cells, cleaned_root)
+    return manifest, rejected_workbooks(files, cells)
+
+
+def run_consolidate_folder(
+    spark: SparkSession, raw_root: str, target: str, backup_dir: str, run_time: _dt.datetime | None = None
+) -> tuple[int, int]:
+    """Entry point: rebuild and publish the activity table from the workbooks under ``raw_root``."""
+    files, cells = _folder_inputs(spark, raw_root)
+    return run_consolidation(spark, files, cells, target, backup_dir, run_time)
+
+
 # --- audits ------------------------------------------------------------------------------
 
 

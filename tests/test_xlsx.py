@@ -149,3 +149,22 @@ def test_publish_directory_from_workbook_files(spark, scratch):
     landed = parse_envelopes(spark.read.parquet(f"{scratch}/topic")).collect()
     got = {r["SchoolCode"]: (r["City"], r["StateCode"], r["Country"], r["timestamp"]) for r in landed}
     assert got == {"000042": ("Northfield", "VT", None, 1732053600.0), "001002": ("Southtown", None, "Canada", 1732053600.0)}
+
+
+def test_folder_entry_points_clean_and_publish(spark, scratch):
+    from loanlake.plans import reports as R
+
+    batch = os.path.join(scratch, "raw", "landing", "ffel", "b1")
+    os.makedirs(batch)
+    shared: list[str] = []
+    _workbook(os.path.join(batch, "q1.xlsx"), {"Quarterly Activity": _report_sheet(shared)}, shared)
+    with open(os.path.join(batch, "broken.xlsx"), "wb") as f:
+        f.write(b"not a zip archive")  # made-up corrupt file for the test
+    manifest, rejects = R.run_clean_reports(spark, f"{scratch}/raw", f"{scratch}/cleaned")
+    assert [(r["output_name"], r["rows"]) for r in manifest.collect()] == [("cleaned_q1.xlsx", 1)]
+    assert os.path.isfile(f"{scratch}/cleaned/landing/ffel/b1/cleaned_q1.xlsx")
+    assert {r["path"]: r["cause"] for r in rejects.collect()} == {"landing/ffel/b1/broken.xlsx": "unreadable"}
+    written, read_back = R.run_consolidate_folder(spark, f"{scratch}/raw", f"{scratch}/dfparquet", f"{scratch}/backup")
+    assert written == read_back == 1
+    row = spark.read.parquet(f"{scratch}/dfparquet").first()
+    assert (row["ope_id"], row["school_name"], row["quarter_start"]) == ("004201", "North College", "07/01/2005")
