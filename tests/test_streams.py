@@ -129,3 +129,29 @@ def test_timed_trigger_drains_the_topic(spark):
     messages = spark.read.parquet(os.path.join(folder, "directory_messages.parquet"))
     assert landed.count() == messages.count()
     assert not [q for q in spark.streams.active if q.isActive]
+
+
+def test_latest_directory_state_survives_a_restart(spark, messages, scratch):
+    topic, root, ckpt = f"{scratch}/topic", f"{scratch}/latest", f"{scratch}/ckpt"
+    before = F.col("timestamp") < F.lit(CUT)
+    write_transport(messages.where(before), topic)
+    start_latest_directory(spark, TopicSource(folder=topic), root, ckpt, trigger=None).awaitTermination()
+    write_transport(messages.where(~before), topic)
+    start_latest_directory(spark, TopicSource(folder=topic), root, ckpt, trigger=None).awaitTermination()
+    resumed = read_current(spark, root)
+    write_transport(messages, f"{scratch}/all")
+    start_latest_directory(spark, TopicSource(folder=f"{scratch}/all"), f"{scratch}/once", f"{scratch}/ckpt2", trigger=None).awaitTermination()
+    once = read_current(spark, f"{scratch}/once")
+    assert normalise(tuple(r) for r in resumed.collect()) == normalise(tuple(r) for r in once.collect())
+
+
+def test_kafka_options():
+    source = TopicSource(topic="school_directory", bootstrap_servers="broker:9092", starting_offsets="latest",
+                         max_per_trigger=100)
+    assert source.kafka_options() == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "school_directory",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "100",
+    }
