@@ -61,6 +61,31 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise TableWriteError(f"could not move {src} to {dst}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 text file (never replacing an existing one)."""
+    out = _fs(spark, path).create(_jvm_path(spark, path), False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 text file."""
+    jvm = spark.sparkContext._jvm
+    stream = _fs(spark, path).open(_jvm_path(spark, path))
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def _staging_path(target: str) -> str:
     return f"{target.rstrip('/')}._staging_{uuid.uuid4().hex}"
 

@@ -18,6 +18,7 @@ replaced bucket folders are kept under ``superseded/``.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.layouts import DIRECTORY_FIELDS, ENRICH_COLUMNS
 from loanlake.operators.enrich import with_load_epoch
-from loanlake.operators.storage import _fs, _jvm_path, _rename, path_exists
+from loanlake.operators.storage import _fs, _jvm_path, _rename, path_exists, read_text, write_text
 from loanlake.sources.messages import TopicSource, read_topic_stream
 from loanlake.streaming.state import latest_directory_state
 
-# Number of code buckets; a micro-batch rewrites only the buckets its schools fall in.
-DEFAULT_BUCKETS = 64
+# Bucket sizing: a micro-batch rewrites only the buckets its schools fall in, so a
+# bucket should stay around a gigabyte; files within a bucket around 256 MB.
+TARGET_BUCKET_BYTES = 1 << 30
+TARGET_FILE_BYTES = 256 << 20
+MIN_BUCKETS, MAX_BUCKETS = 8, 16384
 BUCKET = "code_bucket"
 
 
@@ -39,13 +43,32 @@ def code_bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (the file sizes for a plain scan); used for sizing only."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a table so that one bucket holds about ``TARGET_BUCKET_BYTES``."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-estimated_bytes(df) // TARGET_BUCKET_BYTES)))
+
+
+def _by_bucket(df: DataFrame, files_per_bucket: int) -> DataFrame:
+    """Group rows by bucket before writing, so each bucket folder gets a few large files."""
+    if files_per_bucket <= 1:
+        return df.repartition(F.col(BUCKET))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
+    return df.repartition(F.col(BUCKET), spread)
+
+
 class EnrichmentStore:
     """Bucketed tables of a continuously enriched activity table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int, files_per_bucket: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self.files_per_bucket = files_per_bucket
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,14 +78,14 @@ class EnrichmentStore:
         if path_exists(self.spark, self.path("enriched")):
             return
         bucketed = with_load_epoch(activity).withColumn(BUCKET, code_bucket("ope_id", self.buckets))
-        bucketed.write.partitionBy(BUCKET).parquet(self.path("activity"))
+        _by_bucket(bucketed, self.files_per_bucket).write.partitionBy(BUCKET).parquet(self.path("activity"))
         base = self.spark.read.parquet(self.path("activity"))
         empty = base.select(
             *[c for c in base.columns if c != BUCKET],
             *[F.lit(None).cast("string").alias(c) for c in ENRICH_COLUMNS],
             BUCKET,
         )
-        empty.write.partitionBy(BUCKET).parquet(self.path("enriched"))
+        _by_bucket(empty, self.files_per_bucket).write.partitionBy(BUCKET).parquet(self.path("enriched"))
 
     def _bucket_rows(self, name: str, buckets: list[int]) -> DataFrame | None:
         if not path_exists(self.spark, self.path(name)):
@@ -90,8 +113,8 @@ class EnrichmentStore:
             BUCKET,
         )
         staging = self.path(f"staging/{batch_id}-{uuid.uuid4().hex}")
-        merged.write.partitionBy(BUCKET).parquet(f"{staging}/directory")
-        enriched.write.partitionBy(BUCKET).parquet(f"{staging}/enriched")
+        _by_bucket(merged, 1).write.partitionBy(BUCKET).parquet(f"{staging}/directory")
+        _by_bucket(enriched, self.files_per_bucket).write.partitionBy(BUCKET).parquet(f"{staging}/enriched")
         for name in ("directory", "enriched"):
             for b in buckets:
                 self._swap(f"{staging}/{name}/{BUCKET}={b}", f"{self.path(name)}/{BUCKET}={b}", batch_id, name)
@@ -109,6 +132,11 @@ class EnrichmentStore:
         return self.spark.read.parquet(self.path("enriched")).drop(BUCKET)
 
 
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table of a store, as it stands."""
+    return spark.read.parquet(f"{root.rstrip('/')}/enriched").drop(BUCKET)
+
+
 def start_stream_enrichment(
     spark: SparkSession,
     activity: DataFrame,
@@ -116,10 +144,21 @@ def start_stream_enrichment(
     root: str,
     checkpoint: str,
     trigger: str | None = "10 seconds",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Start keeping ``<root>/enriched`` current with the directory stream."""
-    store = EnrichmentStore(spark, root, buckets)
+    """Start keeping ``<root>/enriched`` current with the directory stream.
+
+    ``buckets`` defaults to one per gigabyte of activity (at least 8).  The count is
+    stored with the store when it is created and reused on every restart.
+    """
+    layout = f"{root.rstrip('/')}/_layout.json"
+    if path_exists(spark, layout):
+        buckets, files = json.loads(read_text(spark, layout))["buckets_files"]
+    else:
+        buckets = buckets or bucket_count(activity)
+        files = max(1, -(-estimated_bytes(activity) // (buckets * TARGET_FILE_BYTES)))
+        write_text(spark, layout, json.dumps({"buckets_files": [buckets, files]}))
+    store = EnrichmentStore(spark, root, buckets, files)
     store.prepare(activity)
     changes = latest_directory_state(read_topic_stream(spark, source))
     w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from loanlake.operators.storage import _fs, _jvm_path, path_exists
+from loanlake.operators.storage import path_exists, read_text, write_text
 from loanlake.sources.messages import TopicSource, bad_envelopes, parse_envelopes, read_topic_stream
 
 # Default trigger interval of a continuously running ingest.
@@ -46,31 +46,6 @@ def _start_file(checkpoint: str) -> str:
     return checkpoint.rstrip("/") + ".start.json"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    out = _fs(spark, path).create(_jvm_path(spark, path), False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs = _fs(spark, path)
-    stream = fs.open(_jvm_path(spark, path))
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def starting_instant(spark: SparkSession, checkpoint: str, start_at: _dt.datetime | None) -> _dt.datetime | None:
     """Start position of a file-transport stream that starts at 'latest'.
 
@@ -79,12 +54,12 @@ def starting_instant(spark: SparkSession, checkpoint: str, start_at: _dt.datetim
     """
     marker = _start_file(checkpoint)
     if path_exists(spark, marker):
-        return _dt.datetime.fromisoformat(json.loads(_read_text(spark, marker))["start"])
+        return _dt.datetime.fromisoformat(json.loads(read_text(spark, marker))["start"])
     if _has_commits(spark, checkpoint) or start_at is None:
         return None
     if start_at.tzinfo is None:
         start_at = start_at.replace(tzinfo=_dt.timezone.utc)
-    _write_text(spark, marker, json.dumps({"start": start_at.isoformat()}))
+    write_text(spark, marker, json.dumps({"start": start_at.isoformat()}))
     return start_at
 
 

@@ -17,7 +17,7 @@ from loanlake.sources.directory import directory_rows
 from loanlake.sources.messages import TopicSource
 from loanlake.sources.tables import read_parquet, read_table, table_path
 from loanlake.sources.xlsx import decoded_cells, first_sheets, read_workbook_cells
-from loanlake.streaming.enrich import EnrichmentStore, start_stream_enrichment
+from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
 from loanlake.streaming.ingest import start_directory_ingest, start_quarantine
 from loanlake.streaming.publish import publish_directory
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
@@ -83,7 +83,7 @@ def stream_enrich_activity_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, activity, table_topic(spark, folder), f"{work}/store", f"{work}/checkpoint", trigger=None
     )
     query.awaitTermination()
-    return EnrichmentStore(spark, f"{work}/store").read_enriched()
+    return read_enriched(spark, f"{work}/store")
 
 
 def convert_directory_job(spark: SparkSession, folder: str) -> DataFrame:

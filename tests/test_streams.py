@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators.enrich import enrich
 from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport
-from loanlake.streaming.enrich import EnrichmentStore, start_stream_enrichment
+from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
 from loanlake.streaming.ingest import (
     SinkCheckpointMismatch,
     ingest_with_batch_report,
@@ -113,7 +113,7 @@ def test_stream_enrichment_equals_batch_join(spark, messages, scratch):
     write_transport(messages, f"{scratch}/topic", batch_size=20)
     source = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1)
     start_stream_enrichment(spark, activity, source, f"{scratch}/store", f"{scratch}/ckpt", trigger=None, buckets=8).awaitTermination()
-    got = EnrichmentStore(spark, f"{scratch}/store", 8).read_enriched()
+    got = read_enriched(spark, f"{scratch}/store")
     start_latest_directory(spark, TopicSource(folder=f"{scratch}/topic"), f"{scratch}/latest", f"{scratch}/ckpt2", trigger=None).awaitTermination()
     latest = read_current(spark, f"{scratch}/latest")
     want = enrich(activity, latest)
