@@ -158,7 +158,7 @@ def _target_names(unique: Column) -> Column:
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
     lookup = F.create_map(*pairs)
-    return F.transform(unique, lambda u: F.coalesce(F.element_at(lookup, u), u))
+    return F.transform(unique, lambda u: F.coalesce(F.try_element_at(lookup, u), u))
 
 
 def valid_facts(facts: DataFrame) -> DataFrame:
