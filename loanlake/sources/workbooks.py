@@ -38,7 +38,7 @@ from loanlake.layouts import (
     header_mapping,
     measure_columns,
 )
-from loanlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
+from loanlake.operators.joins import fits_broadcast
 from loanlake.operators.storage import materialize
 
 # Rejection causes, in the order they are tested.
@@ -69,9 +69,15 @@ def accepted_workbooks(files: DataFrame, folder_pattern: str = LANDING_FOLDER_PA
     )
 
 
+# Per-workbook tables joined to the data rows hold about 250 bytes per file (path,
+# column positions, period), so up to a million files (about 256 MB) are broadcast;
+# beyond that the data rows are shuffled on their path instead.
+PER_FILE_BROADCAST_MAX_ROWS = 1_000_000
+
+
 def _per_path(df: DataFrame) -> DataFrame:
     """Broadcast a per-workbook table once its size is proven small."""
-    return F.broadcast(df) if fits_broadcast(df, DEFAULT_BROADCAST_MAX_ROWS) else df
+    return F.broadcast(df) if fits_broadcast(df, PER_FILE_BROADCAST_MAX_ROWS) else df
 
 
 def workbook_facts(files: DataFrame, cells: DataFrame) -> DataFrame:

@@ -41,23 +41,25 @@ def _col_letters(i: int) -> str:
 
 
 def _cell(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and math.isnan(value)):
+    kind = type(value)
+    if value is None or (kind is float and math.isnan(value)):
         return ""
-    if isinstance(value, bool):
+    if kind is bool:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float)):
+    if kind is int or kind is float:
         return f'<c r="{ref}"><v>{value!r}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
 
 
 def workbook_bytes(columns: list[str], rows, sheet: str = "Sheet1") -> bytes:
     """An .xlsx file with one sheet: a header row, then ``rows`` (sequences of values)."""
-    body = io.StringIO()
-    header = "".join(_cell(f"{_col_letters(i)}1", c) for i, c in enumerate(columns))
-    body.write(f'<row r="1">{header}</row>')
+    letters = [_col_letters(i) for i in range(len(columns))]
+    parts = ['<row r="1">', *(_cell(f"{c}1", v) for c, v in zip(letters, columns)), "</row>"]
     for n, row in enumerate(rows, start=2):
-        cells = "".join(_cell(f"{_col_letters(i)}{n}", v) for i, v in enumerate(row))
-        body.write(f'<row r="{n}">{cells}</row>')
+        parts.append(f'<row r="{n}">')
+        parts.extend(_cell(f"{c}{n}", v) for c, v in zip(letters, row))
+        parts.append("</row>")
+    body = "".join(parts)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr(
@@ -84,7 +86,7 @@ def workbook_bytes(columns: list[str], rows, sheet: str = "Sheet1") -> bytes:
             f'<Relationships xmlns="{_PKG}"><Relationship Id="rId1" '
             f'Type="{_REL}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
         )
-        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{body.getvalue()}</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>')
     return out.getvalue()
 
 
