@@ -32,3 +32,11 @@ def test_repeated_keys_multiply_and_null_never_matches(spark):
         got = sorted((r["v"], r["w"]) for r in rows.collect())
         assert got == [(1, "x"), (1, "y"), (2, "x"), (2, "y"), (3, None), (4, None)]
         assert rows.where(F.col("code").isNull()).count() == 2
+
+
+def test_codes_match_as_exact_text(spark):
+    # Made-up codes for the test: padding and leading zeros are not normalised.
+    left = spark.createDataFrame([("001002", 1), ("1002", 2), ("000042", 3)], "k string, v int")
+    right = spark.createDataFrame([("1002", "a"), ("42", "b")], "code string, w string")
+    got = sorted((r["v"], r["w"]) for r in left_lookup_join(left, right, "k", "code").collect())
+    assert got == [(1, None), (2, "a"), (3, None)]
