@@ -530,3 +530,80 @@ AMOUNT_PARSE_FAILURES_SQL = (
     )
     + ") SELECT path, column_name, CAST(count(*) AS BIGINT) AS failures, min(raw) AS example FROM f GROUP BY path, column_name"
 )
+
+# Published form of every cleaned text row (path kept): suffix stripped, amounts rounded.
+_PUBLISHED_COLUMNS = ["ope_id", "school_name", "state", "zip_code", "school_type", *measure_columns(),
+                      "quarter_start", "quarter_end"]
+
+
+def _sql_published(column: str) -> str:
+    typed = _sql_typed(column)
+    # Adding 0.0 turns a rounded -0.0 into 0.0, as Spark's round does.
+    return f"(round({typed}, 2) + 0.0)" if column in _amount_columns() else typed
+
+
+_PUBLISHED_SQL = (
+    "pub AS (SELECT path, CASE WHEN \"OPE ID\" IS NULL THEN NULL "
+    "ELSE left(\"OPE ID\", greatest(length(\"OPE ID\") - 2, 0)) END AS ope_id, "
+    "\"OPE ID\" AS raw_id, SchoolName AS school_name, \"State\" AS state, \"Zip Code\" AS zip_code, "
+    "\"School Type\" AS school_type, "
+    + ", ".join(f"{_sql_published(m)} AS {m}" for m in measure_columns())
+    + ", Quarter_Start AS quarter_start, Quarter_End AS quarter_end FROM txt)"
+)
+_PUBLISHED_ROW_SQL = "row(" + ", ".join(_PUBLISHED_COLUMNS) + ")"
+
+CONSOLIDATE_ACTIVITY_SQL = (
+    f"WITH {_CLEAN_TEXT_SQL}, {_PUBLISHED_SQL} SELECT DISTINCT "
+    + ", ".join(_PUBLISHED_COLUMNS)
+    + ", '2024-11-19 22:00:00' AS load_stamp FROM pub"
+)
+
+LOAD_SUMMARY_SQL = f"""
+WITH {_CLEAN_TEXT_SQL}, {_PUBLISHED_SQL},
+a AS (SELECT path FROM report_files WHERE {_ACCEPTED_SQL})
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM report_files) AS files_listed,
+       (SELECT CAST(count(*) AS BIGINT) FROM a) AS files_accepted,
+       (SELECT CAST(count(*) AS BIGINT) FROM a) - (SELECT CAST(count(*) AS BIGINT) FROM v) AS files_rejected,
+       (SELECT CAST(count(*) AS BIGINT) FROM v) AS files_loaded,
+       (SELECT CAST(count(*) AS BIGINT) FROM report_cells r JOIN v USING (path)
+         WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7) AS rows_read,
+       (SELECT CAST(count(*) AS BIGINT) FROM txt) AS rows_cleaned,
+       (SELECT CAST(count(DISTINCT {_PUBLISHED_ROW_SQL}) AS BIGINT) FROM pub) AS rows_published
+"""
+
+CAMPUS_SUFFIX_MERGES_SQL = f"""
+WITH {_CLEAN_TEXT_SQL}, {_PUBLISHED_SQL},
+g AS (SELECT ope_id AS school_code, quarter_start AS Quarter_Start,
+             CAST(count(DISTINCT right(raw_id, 2)) AS BIGINT) AS suffixes, CAST(count(*) AS BIGINT) AS rows,
+             CAST(count(DISTINCT {_PUBLISHED_ROW_SQL}) AS BIGINT) AS d
+      FROM pub WHERE raw_id IS NOT NULL AND length(raw_id) >= 3 GROUP BY ope_id, quarter_start)
+SELECT school_code, Quarter_Start, suffixes, rows, rows - d AS merged FROM g WHERE rows - d > 0
+"""
+
+_MEASURE_ROW_SQL = "row(" + ", ".join(_sql_typed(m) for m in measure_columns()) + ")"
+
+CONFLICTING_REPORTS_SQL = f"""
+WITH {_CLEAN_TEXT_SQL},
+k AS (SELECT left("OPE ID", greatest(length("OPE ID") - 2, 0)) AS school_code, Quarter_Start, path,
+             {_MEASURE_ROW_SQL} AS m
+      FROM txt WHERE "OPE ID" IS NOT NULL AND Quarter_Start IS NOT NULL),
+f AS (SELECT school_code, Quarter_Start, path, list(DISTINCT m ORDER BY m) AS figures FROM k
+      GROUP BY school_code, Quarter_Start, path),
+g AS (SELECT school_code, Quarter_Start, count(*) AS workbooks, count(DISTINCT figures) AS sets
+      FROM f GROUP BY school_code, Quarter_Start),
+var AS (SELECT school_code, Quarter_Start, count(DISTINCT m) AS variants FROM k GROUP BY school_code, Quarter_Start)
+SELECT g.school_code, g.Quarter_Start, CAST(g.workbooks AS BIGINT) AS workbooks, CAST(var.variants AS BIGINT) AS variants
+FROM g JOIN var USING (school_code, Quarter_Start) WHERE g.workbooks >= 2 AND g.sets > 1
+"""
+
+DUPLICATE_ROWS_BY_WORKBOOK_SQL = f"""
+WITH {_CLEAN_TEXT_SQL}, {_PUBLISHED_SQL},
+r AS (SELECT path, CAST(count(*) AS BIGINT) AS rows_read FROM report_cells JOIN v USING (path)
+      WHERE sheet = 'Quarterly Activity' AND row_no >= 7 GROUP BY path),
+s AS (SELECT path, count(DISTINCT path) OVER (PARTITION BY {", ".join(_PUBLISHED_COLUMNS)}) AS files FROM pub),
+c AS (SELECT path, CAST(count(*) AS BIGINT) AS rows_distinct,
+             CAST(count(*) FILTER (WHERE files > 1) AS BIGINT) AS rows_shared FROM s GROUP BY path)
+SELECT v.path, COALESCE(r.rows_read, 0) AS rows_read, COALESCE(c.rows_distinct, 0) AS rows_distinct,
+       COALESCE(c.rows_shared, 0) AS rows_shared
+FROM v LEFT JOIN r USING (path) LEFT JOIN c USING (path)
+"""

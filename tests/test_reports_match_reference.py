@@ -64,6 +64,11 @@ WORKBOOK_CASES = [
     (R.union_reports_by_position_report, R.UNION_REPORTS_BY_POSITION_SQL),
     (R.clean_reports_report, R.CLEAN_REPORTS_SQL),
     (R.amount_parse_failures_report, R.AMOUNT_PARSE_FAILURES_SQL),
+    (R.consolidate_activity_job, R.CONSOLIDATE_ACTIVITY_SQL),
+    (R.load_summary_report, R.LOAD_SUMMARY_SQL),
+    (R.campus_suffix_merges_report, R.CAMPUS_SUFFIX_MERGES_SQL),
+    (R.conflicting_reports_report, R.CONFLICTING_REPORTS_SQL),
+    (R.duplicate_rows_by_workbook_report, R.DUPLICATE_ROWS_BY_WORKBOOK_SQL),
     (S.convert_directory_job, DS.CONVERT_DIRECTORY_SQL),
     (A.preview_activity_report, A.PREVIEW_ACTIVITY_SQL),
     (E.state_program_rollup_report, E.STATE_PROGRAM_ROLLUP_SQL),
