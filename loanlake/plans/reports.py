@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import COUNT_PATTERN, NUMBER_PATTERN, parse_amount, parse_count
 from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_suffix
-from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, header_mapping, measure_columns
+from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, amount_columns, header_mapping, measure_columns
 from loanlake.operators.storage import materialize, publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.xlsx import decoded_cells, list_workbook_files, read_workbook_cells
@@ -607,3 +607,13 @@ SELECT v.path, COALESCE(r.rows_read, 0) AS rows_read, COALESCE(c.rows_distinct,
        COALESCE(c.rows_shared, 0) AS rows_shared
 FROM v LEFT JOIN r USING (path) LEFT JOIN c USING (path)
 """
+
+DISTINCT_ROWS_PER_WORKBOOK_SQL = f"WITH {_CLEAN_TEXT_SQL} SELECT * FROM txt"
+
+ROUNDED_AMOUNTS_SQL = (
+    f"WITH {_CLEAN_TEXT_SQL} SELECT path, \"OPE ID\", "
+    + ", ".join(f"{_sql_published(m)} AS {m}" for m in amount_columns())
+    + " FROM txt"
+)
+
+ROWS_WITH_LOAD_TIME_SQL = f"WITH c AS ({CLEAN_REPORTS_SQL}) SELECT *, '2024-11-19 22:00:00' AS Timestamp FROM c"

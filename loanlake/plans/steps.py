@@ -220,3 +220,33 @@ def timed_trigger_ingest(spark: SparkSession, folder: str) -> DataFrame:
         query.stop()
     return read_parquet(spark, f"{work}/dataframes")
 
+
+
+# --- SQL statements of the steps above, over the same tables ------------------------------
+
+_ACCEPTED = "regexp_full_match(path, '^landing/ffel/[^/]+/[^/]+\\.(xls|xlsx)$')"
+
+REPORT_PREAMBLE_ROWS_SQL = f"""
+SELECT path, row_no, cells FROM report_cells
+WHERE sheet = 'Quarterly Activity' AND row_no BETWEEN 2 AND 6
+  AND path IN (SELECT path FROM report_files WHERE {_ACCEPTED})
+"""
+
+PREAMBLE_TEXT_SQL = f"""
+WITH r AS ({REPORT_PREAMBLE_ROWS_SQL}),
+c AS (SELECT path, row_no, unnest(cells) AS cell, unnest(generate_series(1, len(cells))) AS pos FROM r)
+SELECT path, COALESCE(string_agg(cell, ' ' ORDER BY row_no, pos) FILTER (WHERE cell IS NOT NULL), '') AS text
+FROM (SELECT path FROM r GROUP BY path) p LEFT JOIN c USING (path) GROUP BY path
+"""
+
+LOAD_STAMP_EPOCHS_SQL = """
+SELECT load_stamp, CASE WHEN regexp_full_match(load_stamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        THEN CAST(epoch(try_strptime(load_stamp, '%Y-%m-%d %H:%M:%S')) AS BIGINT) END AS Timestamp_unix
+FROM (SELECT DISTINCT load_stamp FROM loan_activity)
+"""
+
+JOIN_KEYS_AS_TEXT_SQL = """
+SELECT CAST(ope_id AS VARCHAR) AS code, 'activity' AS side FROM loan_activity
+UNION ALL
+SELECT CAST(SchoolCode AS VARCHAR) AS code, 'directory' AS side FROM school_directory
+"""

@@ -9,6 +9,7 @@ from loanlake.plans import directory as D
 from loanlake.plans import enrichment as E
 from loanlake.plans import metrics as M
 from loanlake.plans import reports as R
+from loanlake.plans import steps as P
 from loanlake.sources import directory as DS
 from loanlake.streaming import jobs as S
 from tests.reference import assert_same
@@ -65,6 +66,13 @@ WORKBOOK_CASES = [
     (R.clean_reports_report, R.CLEAN_REPORTS_SQL),
     (R.amount_parse_failures_report, R.AMOUNT_PARSE_FAILURES_SQL),
     (R.consolidate_activity_job, R.CONSOLIDATE_ACTIVITY_SQL),
+    (P.report_preamble_rows, P.REPORT_PREAMBLE_ROWS_SQL),
+    (P.preamble_text, P.PREAMBLE_TEXT_SQL),
+    (P.load_stamp_epochs, P.LOAD_STAMP_EPOCHS_SQL),
+    (P.join_keys_as_text, P.JOIN_KEYS_AS_TEXT_SQL),
+    (P.distinct_rows_per_workbook, R.DISTINCT_ROWS_PER_WORKBOOK_SQL),
+    (P.rounded_amounts, R.ROUNDED_AMOUNTS_SQL),
+    (P.rows_with_load_time, R.ROWS_WITH_LOAD_TIME_SQL),
     (R.load_summary_report, R.LOAD_SUMMARY_SQL),
     (R.campus_suffix_merges_report, R.CAMPUS_SUFFIX_MERGES_SQL),
     (R.conflicting_reports_report, R.CONFLICTING_REPORTS_SQL),
