@@ -705,12 +705,11 @@ def heavy_school_codes(activity: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting is one grouped pass with map-side partial counts, which stays cheap for any
     number of rows; the counts are exact, within every allowed error of an estimate.
+    The threshold comes from one count of the table.
     """
+    total = activity.count()
     counts = activity.where(F.col("ope_id").isNotNull()).groupBy("ope_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = activity.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.lit(share) * F.col("_n")).select(
-        "ope_id", "rows"
-    )
+    return counts.where(F.col("rows") >= F.lit(share * total))
 
 
 # --- entry points: (spark, table folder) -> DataFrame -------------------------------------

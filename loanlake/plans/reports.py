@@ -280,21 +280,20 @@ def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) ->
 
     The per-file facts are computed once; rows read come from the narrow row-number
     columns; rows cleaned and rows published are two distinct counts of one aggregation
-    over a single pass of the data rows.
+    over a single pass of the data rows.  Only the seven counts reach the driver.
     """
     facts = materialize(workbook_facts(files, cells))
     loaded = valid_facts(facts).select("path")
-    listed = files.agg(F.count(F.lit(1)).alias("files_listed"))
+    files_listed = files.count()
     accepted = facts.agg(
-        F.count(F.lit(1)).alias("files_accepted"),
-        F.count(F.when(F.col("cause").isNotNull(), 1)).alias("files_rejected"),
-    )
-    read = (
+        F.count(F.lit(1)).alias("accepted"), F.count(F.when(F.col("cause").isNotNull(), 1)).alias("rejected")
+    ).first()
+    rows_read = (
         report_rows(cells)
         .select("path", "sheet", "row_no")
         .where(F.col("row_no") >= FIRST_DATA_ROW)
         .join(loaded, "path", "left_semi")
-        .agg(F.count(F.lit(1)).alias("rows_read"))
+        .count()
     )
     columns = output_columns(valid_facts(facts))
     text = text_table(data_rows(facts, cells, columns), columns)
@@ -304,16 +303,20 @@ def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) ->
     counts = published.agg(
         F.count_distinct("_cleaned_key").alias("rows_cleaned"),
         F.count_distinct(F.struct(*values)).alias("rows_published"),
+    ).first()
+    row = (
+        files_listed,
+        accepted["accepted"],
+        accepted["rejected"],
+        accepted["accepted"] - accepted["rejected"],
+        rows_read,
+        counts["rows_cleaned"],
+        counts["rows_published"],
     )
-    one = listed.crossJoin(accepted).crossJoin(read).crossJoin(counts)
-    return one.select(
-        "files_listed",
-        "files_accepted",
-        "files_rejected",
-        (F.col("files_accepted") - F.col("files_rejected")).alias("files_loaded"),
-        "rows_read",
-        "rows_cleaned",
-        "rows_published",
+    return files.sparkSession.createDataFrame(
+        [row],
+        "files_listed bigint, files_accepted bigint, files_rejected bigint, files_loaded bigint, "
+        "rows_read bigint, rows_cleaned bigint, rows_published bigint",
     )
 
 
