@@ -45,6 +45,7 @@ def cents(c: Column | str) -> Column:
 
 
 def cents_or_zero(c: Column | str) -> Column:
+    """Whole cents of a dollar amount, 0 when NULL."""
     return F.coalesce(cents(c), F.lit(0).cast("bigint"))
 
 

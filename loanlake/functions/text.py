@@ -33,6 +33,7 @@ def period_start(text: Column | str) -> Column:
 
 
 def period_end(text: Column | str) -> Column:
+    """First reporting period's end date text, NULL when the text holds no period."""
     return F.nullif(F.regexp_extract(_col(text), PERIOD_PATTERN, 2), F.lit(""))
 
 

@@ -74,14 +74,17 @@ def measure_columns() -> list[str]:
 
 
 def amount_columns() -> list[str]:
+    """The eight dollar columns."""
     return [measure_column(p, m) for p in PROGRAMS for m in AMOUNT_MEASURES]
 
 
 def originated_columns() -> list[str]:
+    """Originated amount of each program."""
     return [measure_column(p, "amount_of_loans_originated") for p in PROGRAMS]
 
 
 def disbursed_columns() -> list[str]:
+    """Disbursed amount of each program."""
     return [measure_column(p, "amount_of_disbursements") for p in PROGRAMS]
 
 

@@ -35,6 +35,7 @@ def run_stamp(run_time: _dt.datetime) -> str:
 
 
 def backup_path(backup_dir: str, run_time: _dt.datetime) -> str:
+    """``<backup_dir>/dfparquet_backup_<yyyyMMddHHmmss>`` for a run time."""
     return f"{backup_dir.rstrip('/')}/{BACKUP_PREFIX}{run_stamp(run_time)}"
 
 
@@ -49,6 +50,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
     return bool(_fs(spark, path).exists(_jvm_path(spark, path)))
 
 

@@ -716,94 +716,116 @@ def heavy_school_codes(activity: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def amounts_by_quarter_program_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (quarter_start, quarter_end, program): rows and the sums of the program's five measures."""
     return quarter_program_totals(_activity(spark, folder))
 
 
 def average_loan_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (quarter_start, program): loans, originated amount and the average loan size."""
     return average_loan_size(_activity(spark, folder))
 
 
 def award_year_program_totals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (award_year, program): loans, originated and disbursed amounts."""
     return award_year_program_totals(_activity(spark, folder))
 
 
 def activity_by_school_type_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (trimmed school_type, award_year): rows, originated and disbursed amounts."""
     return activity_by_school_type(_activity(spark, folder))
 
 
 def school_quarter_totals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (ope_id, quarter_start, quarter_end): rows, recipients, originated and disbursed amounts."""
     return school_quarter_totals(_activity(spark, folder))
 
 
 def top_schools_per_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; the ``k`` schools with the largest originated amount per quarter_start."""
     return top_schools_per_quarter(_activity(spark, folder))
 
 
 def school_quarter_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; quarter-over-quarter change of each school's originated amount."""
     return school_quarter_change(_activity(spark, folder))
 
 
 def school_growth_by_award_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; year-over-year change of each school's originated amount by award year."""
     return school_growth_by_award_year(_activity(spark, folder))
 
 
 def program_share_by_school_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; each school's split of originated amounts across the four programs."""
     return program_share_by_school(_activity(spark, folder))
 
 
 def disbursement_ratio_by_school_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (ope_id, award_year): originated, disbursed and disbursed / originated."""
     return disbursement_ratio_by_school(_activity(spark, folder))
 
 
 def reporting_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per quarter_start: rows and distinct non-NULL ope_id texts."""
     return reporting_coverage(_activity(spark, folder))
 
 
 def new_schools_per_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per quarter: distinct schools and schools reporting for the first time."""
     return new_schools_per_quarter(_activity(spark, folder))
 
 
 def school_reporting_gaps_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per school: first and last quarter, quarters reported and quarters missing in between."""
     return school_reporting_gaps(_activity(spark, folder))
 
 
 def period_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; distinct (quarter_start, quarter_end) pairs that are not a valid calendar quarter."""
     return period_validation(_activity(spark, folder))
 
 
 def activity_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; one row per measure column: filled, nulls, min, max and exact total."""
     activity = _activity(spark, folder)
     print(activity.schema.treeString())
     return activity_profile(activity)
 
 
 def ope_id_format_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; rows and distinct codes per shape of ope_id: null, empty, six_digits, digits, other."""
     return ope_id_format_audit(_activity(spark, folder))
 
 
 def school_name_conflicts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; school codes reported under two or more names once case and spacing are ignored."""
     return school_name_conflicts(_activity(spark, folder))
 
 
 def preview_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; the first ``n`` rows ordered by every column ascending (NULL first)."""
     activity = _activity(spark, folder)
     print(activity.schema.treeString())
     return preview(activity)
 
 
 def latest_load_time_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; one row: the greatest load time as whole epoch seconds; NULL when none parses."""
     return latest_load_time(_activity(spark, folder))
 
 
 def approx_schools_per_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; approximate distinct schools per quarter_start, from mergeable theta sketches."""
     return approx_schools_per_quarter(_activity(spark, folder))
 
 
 def approx_amount_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; approximate quartiles and 99th percentile of per-row originated amounts per program."""
     return approx_amount_quantiles(_activity(spark, folder))
 
 
 def approx_heavy_school_codes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; school codes holding at least ``share`` of all activity rows, with their row counts."""
     return heavy_school_codes(_activity(spark, folder))
 
 

@@ -15,11 +15,13 @@ from loanlake.layouts import PROGRAMS, measure_column
 
 
 def sum_long(c: str | Column) -> Column:
+    """Sum of a count column, NULL counted as 0."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(F.coalesce(col.cast("bigint"), F.lit(0).cast("bigint")))
 
 
 def sum_cents(c: str | Column) -> Column:
+    """Sum of a dollar column in whole cents, NULL counted as 0."""
     return F.sum(cents_or_zero(c))
 
 
@@ -50,18 +52,22 @@ def program_sums(measure: str, as_cents: bool) -> list[Column]:
 
 
 def sql_cents(expr: str) -> str:
+    """SQL: whole cents of a dollar expression, 0 when NULL."""
     return f"COALESCE(CAST(round(({expr}) * 100) AS BIGINT), 0)"
 
 
 def sql_row_cents(columns: list[str]) -> str:
+    """SQL: row-wise sum of dollar columns in cents."""
     return " + ".join(sql_cents(c) for c in columns)
 
 
 def sql_row_longs(columns: list[str]) -> str:
+    """SQL: row-wise sum of count columns, NULL as 0."""
     return " + ".join(f"COALESCE(CAST({c} AS BIGINT), 0)" for c in columns)
 
 
 def sql_dollars(cents_expr: str) -> str:
+    """SQL: whole cents back to dollars as a double."""
     return f"CAST({cents_expr} AS DOUBLE) / 100"
 
 
@@ -79,5 +85,6 @@ def sql_period_date(col: str) -> str:
 
 
 def sql_award_year(date_expr: str) -> str:
+    """SQL: award year (July to June) of a date as text Y-(Y+1)."""
     y = f"(CASE WHEN month({date_expr}) >= 7 THEN year({date_expr}) ELSE year({date_expr}) - 1 END)"
     return f"CASE WHEN {date_expr} IS NOT NULL THEN CAST({y} AS VARCHAR) || '-' || CAST({y} + 1 AS VARCHAR) END"

@@ -78,12 +78,15 @@ DIRECTORY_LATEST_PER_SCHOOL_SQL = LATEST_DIRECTORY_SQL
 
 
 def directory_latest_per_school_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; one directory row per school code: the latest by ``event_time``."""
     return latest_per_school(read_table(spark, folder, DIRECTORY))
 
 
 def directory_field_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per directory field: rows, NULLs, NaN text, digit strings that lost leading zeros, float text."""
     return field_profile(read_table(spark, folder, DIRECTORY))
 
 
 def approx_directory_codes_per_state_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; approximate distinct school codes per StateCode, from mergeable theta sketches."""
     return approx_codes_per_state(read_table(spark, folder, DIRECTORY))

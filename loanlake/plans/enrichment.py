@@ -363,28 +363,35 @@ def _both(spark: SparkSession, folder: str):
 
 
 def unmatched_activity_codes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; activity codes (NULL included) with no directory row: rows and originated amount."""
     return unmatched_activity_codes(*_both(spark, folder))
 
 
 def padded_code_matches_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; unmatched activity codes that would match once both sides are zero-padded to six digits."""
     return padded_code_matches(*_both(spark, folder))
 
 
 def match_rate_by_quarter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per quarter_start: rows, rows with at least one directory match, and their share."""
     return match_rate_by_quarter(*_both(spark, folder))
 
 
 def directory_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; codes with several directory rows, and the rows and amount they add to the enriched table."""
     return directory_fanout(*_both(spark, folder))
 
 
 def fanout_amount_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; row counts and originated totals before the join, after it, and against the latest directory."""
     return fanout_amount_check(*_both(spark, folder))
 
 
 def state_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; activity rows whose reported state differs from the latest directory state."""
     return state_mismatch(*_both(spark, folder))
 
 
 def state_program_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; originated amounts by state and program, with state subtotals and a grand total."""
     return state_program_rollup(*_both(spark, folder))

@@ -328,6 +328,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def list_report_workbooks_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; files a folder scan picks up: path, folder, name, extension, length, modified."""
     return accepted_workbooks(read_table(spark, folder, FILES))
 
 
@@ -336,14 +337,17 @@ def report_rejects_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_report_periods_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per accepted workbook with a report sheet: the period found in preamble rows 2-6."""
     return preamble_periods(*_inputs(spark, folder))
 
 
 def report_headers_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; one row per header cell of each valid workbook: position, header, unique and target name."""
     return header_cells(*_inputs(spark, folder))
 
 
 def clean_reports_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; every valid workbook's data rows as a typed, renamed table."""
     return clean_reports(*_inputs(spark, folder))
 
 
@@ -363,26 +367,32 @@ def sink_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_parse_failures_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per valid workbook and measure column: non-NULL cells that do not parse, and the smallest one."""
     return amount_parse_failures(*_inputs(spark, folder))
 
 
 def campus_suffix_merges_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per (school code, quarter): rows of different campus suffixes that became one published row."""
     return campus_suffix_merges(*_inputs(spark, folder))
 
 
 def conflicting_reports_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; school-quarters that two or more workbooks report with different sets of figures."""
     return conflicting_reports(*_inputs(spark, folder))
 
 
 def duplicate_rows_by_workbook_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; per valid workbook: data rows read, rows left after in-file deduplication, rows shared with another workbook."""
     return duplicate_rows_by_workbook(*_inputs(spark, folder))
 
 
 def union_reports_by_position_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; data rows of all valid workbooks stacked by cell position (c0..c24), distinct."""
     return union_reports_by_position(*_inputs(spark, folder))
 
 
 def cleaned_output_names_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; each accepted workbook's cleaned output name, flagged when two in one folder collide."""
     return cleaned_output_names(read_table(spark, folder, FILES))
 
 

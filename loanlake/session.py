@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "loanlake", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings plus ``extra`` ones."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -132,6 +132,7 @@ def workbook_status(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def rejected_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Accepted workbooks that cannot be loaded, with the cause."""
     return workbook_status(files, cells).where(F.col("cause").isNotNull())
 
 
@@ -168,6 +169,7 @@ def _target_names(unique: Column) -> Column:
 
 
 def valid_facts(facts: DataFrame) -> DataFrame:
+    """Facts of the workbooks that load."""
     return facts.where(F.col("cause").isNull())
 
 

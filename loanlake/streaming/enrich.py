@@ -40,6 +40,7 @@ BUCKET = "code_bucket"
 
 
 def code_bucket(col: str, buckets: int) -> F.Column:
+    """Bucket of a school code: a hash of the code modulo the bucket count."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 

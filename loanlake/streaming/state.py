@@ -94,6 +94,7 @@ def message_rate(envelopes: DataFrame) -> DataFrame:
 def start_message_rate(
     spark: SparkSession, source: TopicSource, root: str, checkpoint: str, trigger: str | None = "10 seconds"
 ) -> StreamingQuery:
+    """Keep per-minute message counts, publishing the complete table after each micro-batch."""
     rates = message_rate(read_topic_stream(spark, source))
     w = rates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
