@@ -14,15 +14,21 @@ from __future__ import annotations
 
 import io
 import math
+import sys
 import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The functions of this module run inside Python tasks; shipping them by value means
+# the executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_SHEET_ROWS = 1_048_576
 MANIFEST_SCHEMA = "folder string, output_name string, rows bigint, bytes bigint"
 
