@@ -97,13 +97,15 @@ def consolidate(typed: DataFrame, run_time: _dt.datetime) -> DataFrame:
     return published_form(typed).withColumn("load_stamp", F.lit(_stamp(run_time))).distinct()
 
 
-def consolidate_activity(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) -> DataFrame:
+def consolidate_activity(
+    files: DataFrame, cells: DataFrame, run_time: _dt.datetime, facts: DataFrame | None = None
+) -> DataFrame:
     """Workbooks -> published activity rows.
 
     Deduplication within a workbook is implied by the one across workbooks, so all
     data rows take a single distinct pass.
     """
-    return consolidate(type_measures(clean_text(files, cells)), run_time)
+    return consolidate(type_measures(clean_text(files, cells, facts)), run_time)
 
 
 def run_consolidation(
@@ -121,10 +123,11 @@ def run_consolidation(
     then moved in (the previous version becomes a backup).  Returns the counts.
     """
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
-    if valid_facts(workbook_facts(files, cells)).limit(1).count() == 0:
+    facts = materialize(workbook_facts(files, cells))
+    if valid_facts(facts).limit(1).count() == 0:
         print("no valid report workbook found; the activity table is left unchanged")
         return 0, 0
-    return publish_verified(spark, consolidate_activity(files, cells, run_time), target, backup_dir, run_time)
+    return publish_verified(spark, consolidate_activity(files, cells, run_time, facts), target, backup_dir, run_time)
 
 
 def write_cleaned_workbooks(files: DataFrame, cells: DataFrame, dest_root: str) -> DataFrame:

@@ -274,9 +274,12 @@ def type_measures(text: DataFrame) -> DataFrame:
     )
 
 
-def clean_text(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Data rows of valid workbooks as text columns, before deduplication and typing."""
-    facts = materialize(workbook_facts(files, cells))
+def clean_text(files: DataFrame, cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Data rows of valid workbooks as text columns, before deduplication and typing.
+
+    ``facts`` may pass per-file facts already computed for these inputs.
+    """
+    facts = facts if facts is not None else materialize(workbook_facts(files, cells))
     columns = output_columns(valid_facts(facts))
     return text_table(data_rows(facts, cells, columns), columns)
 
