@@ -336,6 +336,7 @@ def list_report_workbooks_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_rejects_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; accepted workbooks that cannot be loaded, with the cause."""
     return rejected_workbooks(*_inputs(spark, folder))
 
 
