@@ -1,4 +1,4 @@
-"""Scalar expressions and small transforms on rows built by the tests."""
+"""Scalar expressions and small transforms on rows built by the tests (all values made up)."""
 
 from __future__ import annotations
 
@@ -65,6 +65,7 @@ def test_union_by_name_aligns_and_fills(spark):
 
 
 def test_infer_types_keeps_identifiers_as_text(spark):
+    # Made-up directory rows for the test.
     df = spark.createDataFrame([("000042", "12", "1.5", "a"), ("000043", None, "2", "b")],
                                "code string, n string, amount string, name string")
     typed = infer_types(df, keep_text=("code",))

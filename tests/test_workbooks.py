@@ -213,6 +213,7 @@ def test_header_names_number_repeats(spark):
 
 
 def test_accepted_names_follow_the_folder_rule(spark):
+    # Made-up file listing for the test.
     paths = ["landing/ffel/b/a.xlsx", "landing/ffel/b/b.XLSX", "landing/ffel/b/c.txt", "landing/ffel/b/sub/d.xlsx",
              "landing/ffel/b/~$e.xlsx", "landing/ffel/b/f.xls", "landing/ffel/b/g.xlsx.bak", "other/h.xlsx"]
     files = spark.createDataFrame([(p, 1, None) for p in paths], "path string, length bigint, modified timestamp")
@@ -221,6 +222,7 @@ def test_accepted_names_follow_the_folder_rule(spark):
 
 
 def test_output_name_collisions(spark):
+    # Made-up file listing for the test.
     paths = ["landing/ffel/b/a.xls", "landing/ffel/b/a.xlsx", "landing/ffel/b/q.xls.d.xls", "landing/ffel/c/a.xls"]
     files = spark.createDataFrame([(p, 1, None) for p in paths], "path string, length bigint, modified timestamp")
     got = {r["path"]: (r["output_name"], r["collides"]) for r in R.cleaned_output_names(files).collect()}
