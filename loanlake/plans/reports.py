@@ -235,15 +235,17 @@ def conflicting_reports(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 def duplicate_rows_by_workbook(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Per valid workbook: data rows read, rows left after in-file deduplication, rows shared with another workbook."""
-    facts = valid_facts(workbook_facts(files, cells)).select("path")
+    facts = materialize(workbook_facts(files, cells))
+    valid = valid_facts(facts).select("path")
     read = (
         report_rows(cells)
+        .select("path", "sheet", "row_no")
         .where(F.col("row_no") >= FIRST_DATA_ROW)
-        .join(facts, "path", "left_semi")
+        .join(valid, "path", "left_semi")
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("rows_read"))
     )
-    text = clean_text(files, cells).distinct()
+    text = clean_text(files, cells, facts).distinct()
     form = published_form(type_measures(text), keep=("path",))
     values = [c for c in form.columns if c != "path"]
     # Rows of one published form share a window; the form is in another workbook
@@ -254,7 +256,7 @@ def duplicate_rows_by_workbook(files: DataFrame, cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_distinct"),
         F.sum(F.when(F.col("_other"), 1).otherwise(0)).cast("bigint").alias("rows_shared"),
     )
-    return facts.join(read, "path", "left").join(per_file, "path", "left").select(
+    return valid.join(read, "path", "left").join(per_file, "path", "left").select(
         "path",
         F.coalesce("rows_read", F.lit(0).cast("bigint")).alias("rows_read"),
         F.coalesce("rows_distinct", F.lit(0).cast("bigint")).alias("rows_distinct"),
@@ -264,7 +266,7 @@ def duplicate_rows_by_workbook(files: DataFrame, cells: DataFrame) -> DataFrame:
 
 def union_reports_by_position(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Data rows of all valid workbooks stacked by cell position (c0..c24), distinct."""
-    facts = valid_facts(workbook_facts(files, cells)).select("path")
+    facts = valid_facts(materialize(workbook_facts(files, cells))).select("path")
     body = report_rows(cells).where(F.col("row_no") >= FIRST_DATA_ROW).join(facts, "path", "left_semi")
     return body.select(
         *[F.try_element_at("cells", F.lit(i + 1)).alias(f"c{i}") for i in range(POSITION_COLUMNS)]
