@@ -449,23 +449,29 @@ FROM loan_activity GROUP BY quarter_start
 """
 
 
-def new_schools_per_quarter(activity: DataFrame) -> DataFrame:
-    """Per quarter: distinct schools and schools reporting for the first time."""
-    pairs = (
+def _quarters_per_school(activity: DataFrame) -> DataFrame:
+    """Per school code: the set of valid quarter starts it reported.
+
+    A set holds at most one entry per quarter of the covered time span, however many
+    rows a school has, and is combined map-side.
+    """
+    return (
         activity.where(F.col("ope_id").isNotNull())
         .select("ope_id", parse_period_date("quarter_start").alias("q"))
         .where(F.col("q").isNotNull())
-        .distinct()
-    )
-    firsts = pairs.groupBy("ope_id").agg(F.min("q").alias("q")).groupBy("q").agg(F.count(F.lit(1)).alias("new_schools"))
-    schools = pairs.groupBy("q").agg(F.count(F.lit(1)).alias("schools"))
-    return schools.join(firsts, "q", "left").select(
-        F.col("q").alias("quarter_start"),
-        "schools",
-        F.coalesce("new_schools", F.lit(0).cast("bigint")).alias("new_schools"),
+        .groupBy("ope_id")
+        .agg(F.collect_set("q").alias("qs"))
     )
 
 
+def new_schools_per_quarter(activity: DataFrame) -> DataFrame:
+    """Per quarter: distinct schools and schools reporting for the first time."""
+    rows = _quarters_per_school(activity).select(F.explode("qs").alias("q"), F.array_min("qs").alias("first"))
+    return rows.groupBy("q").agg(
+        F.count(F.lit(1)).alias("schools"), F.count(F.when(F.col("q") == F.col("first"), 1)).alias("new_schools")
+    ).select(F.col("q").alias("quarter_start"), "schools", "new_schools")
+
+
 NEW_SCHOOLS_PER_QUARTER_SQL = f"""
 WITH p AS (SELECT DISTINCT ope_id, q FROM (
   SELECT ope_id, {_SQL_Q} AS q FROM loan_activity WHERE ope_id IS NOT NULL) WHERE q IS NOT NULL),
@@ -478,13 +484,11 @@ FROM p JOIN f USING (ope_id) GROUP BY p.q
 
 def school_reporting_gaps(activity: DataFrame) -> DataFrame:
     """Per school: first and last quarter, quarters reported and quarters missing in between."""
-    q = parse_period_date("quarter_start")
-    grouped = (
-        activity.where(F.col("ope_id").isNotNull())
-        .select("ope_id", q.alias("q"))
-        .where(F.col("q").isNotNull())
-        .groupBy("ope_id")
-        .agg(F.min("q").alias("first_quarter"), F.max("q").alias("last_quarter"), F.count_distinct("q").alias("n"))
+    grouped = _quarters_per_school(activity).select(
+        "ope_id",
+        F.array_min("qs").alias("first_quarter"),
+        F.array_max("qs").alias("last_quarter"),
+        F.size("qs").cast("bigint").alias("n"),
     )
     months = (F.year("last_quarter") * 12 + F.month("last_quarter")) - (
         F.year("first_quarter") * 12 + F.month("first_quarter")
