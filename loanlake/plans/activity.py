@@ -617,14 +617,18 @@ GROUP BY class
 
 
 def school_name_conflicts(activity: DataFrame) -> DataFrame:
-    """School codes reported under two or more names once case and spacing are ignored."""
-    pairs = (
+    """School codes reported under two or more names once case and spacing are ignored.
+
+    The set of a code's name keys holds one entry per spelling, combined map-side.
+    """
+    keys = (
         activity.where(F.col("ope_id").isNotNull() & F.col("school_name").isNotNull())
-        .select("ope_id", name_key("school_name").alias("k"))
-        .distinct()
+        .groupBy("ope_id")
+        .agg(F.collect_set(name_key("school_name")).alias("ks"))
+    )
+    return keys.where(F.size("ks") >= 2).select(
+        "ope_id", F.size("ks").cast("bigint").alias("names"), F.array_sort("ks").alias("example_names")
     )
-    grouped = pairs.groupBy("ope_id").agg(F.count(F.lit(1)).alias("names"), F.collect_list("k").alias("ks"))
-    return grouped.where(F.col("names") >= 2).select("ope_id", "names", F.array_sort("ks").alias("example_names"))
 
 
 SCHOOL_NAME_CONFLICTS_SQL = r"""
