@@ -154,7 +154,8 @@ def _folder_inputs(spark: SparkSession, raw_root: str):
 def run_clean_reports(spark: SparkSession, raw_root: str, cleaned_root: str) -> tuple[DataFrame, DataFrame]:
     """Entry point: clean every report workbook under ``raw_root`` into ``cleaned_root``.
 
-    Returns (manifest of cleaned workbooks written, rejected workbooks with their cause).
+    Returns (manifest of cleaned workbooks, rejected workbooks with their cause); the
+    workbooks are written when the manifest is computed.
     """
     files, cells = _folder_inputs(spark, raw_root)
     manifest = write_cleaned_workbooks(files, cells, cleaned_root)
