@@ -5,7 +5,7 @@ point that reads the table folder.  Sums of money are exact in cents; NULL measu
 count as 0.  Groups are small (quarters, programs, schools), so every report is one
 or two partially-aggregated shuffles over a pruned scan of the columns it needs.
 The ``*_SQL`` constants state each report's result as a DuckDB query over the same
-tables and serve as its reference in tests.
+tables and serve as its check in tests.
 """
 
 from __future__ import annotations

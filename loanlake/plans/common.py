@@ -48,7 +48,7 @@ def program_sums(measure: str, as_cents: bool) -> list[Column]:
     return [agg(measure_column(p, measure)).alias(f"{p}__{measure}") for p in PROGRAMS]
 
 
-# --- SQL fragments for the DuckDB reference queries -------------------------------------
+# --- SQL fragments for the DuckDB statements of expected results -------------------------------------
 
 
 def sql_cents(expr: str) -> str:

@@ -419,7 +419,7 @@ def load_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_summary(files, cells, DEFAULT_RUN_TIME)
 
 
-# --- reference SQL over the table folder -------------------------------------------------
+# --- expected-result SQL over the table folder -------------------------------------------------
 
 _ACCEPTED_SQL = "regexp_full_match(path, '^landing/ffel/[^/]+/[^/]+\\.(xls|xlsx)$')"
 

@@ -1,4 +1,4 @@
-"""Run a reference SQL query in DuckDB over a table folder and compare it with a DataFrame."""
+"""Run the expected-result SQL of a query in DuckDB over a table folder and compare it with a DataFrame."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from loanlake.operators.joins import hot_keys, left_lookup_join
-from tests.reference import normalise
+from tests.expected_sql import normalise
 
 
 def test_salted_shuffle_join_equals_broadcast_join(spark):

@@ -12,7 +12,7 @@ import pytest
 from loanlake.layouts import DIRECTORY_FIELDS
 from loanlake.plans import messages as M
 from loanlake.sources.messages import bad_envelopes, parse_envelopes
-from tests.reference import normalise
+from tests.expected_sql import normalise
 
 UTC = dt.timezone.utc
 

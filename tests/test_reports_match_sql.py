@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+"""Each report equals its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from loanlake.plans import reports as R
 from loanlake.plans import steps as P
 from loanlake.sources import directory as DS
 from loanlake.streaming import jobs as S
-from tests.reference import assert_same
+from tests.expected_sql import assert_same
 
 CASES = [
     (A.amounts_by_quarter_program_report, A.AMOUNTS_BY_QUARTER_PROGRAM_SQL),
@@ -47,12 +47,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_on_medium_tables(spark, sf_medium, fn, sql):
+def test_report_matches_sql_on_medium_tables(spark, sf_medium, fn, sql):
     assert_same(fn(spark, sf_medium), sf_medium, sql)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_on_odd_tables(spark, odd_dir, fn, sql):
+def test_report_matches_sql_on_odd_tables(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
 
 
@@ -89,7 +89,7 @@ WORKBOOK_CASES = [
 
 @pytest.mark.parametrize("fn,sql", WORKBOOK_CASES, ids=[c[0].__name__ for c in WORKBOOK_CASES])
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_table_jobs_match_reference(spark, which, fn, sql):
+def test_table_jobs_match_sql(spark, which, fn, sql):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)

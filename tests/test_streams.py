@@ -17,7 +17,7 @@ from loanlake.streaming.ingest import (
     start_directory_ingest,
 )
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
-from tests.reference import normalise
+from tests.expected_sql import normalise
 
 CUT = dt.datetime(2024, 12, 4, tzinfo=dt.timezone.utc)
 

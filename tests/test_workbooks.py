@@ -16,7 +16,7 @@ import pytest
 from loanlake.layouts import header_mapping, measure_columns
 from loanlake.plans import reports as R
 from loanlake.sources import workbooks as W
-from tests.reference import normalise
+from tests.expected_sql import normalise
 
 ACCEPT = re.compile(r"^landing/ffel/[^/]+/[^/]+\.(xls|xlsx)$")
 PERIOD = re.compile(r"\(([0-9]{2}/[0-9]{2}/[0-9]{4})-([0-9]{2}/[0-9]{2}/[0-9]{4})\)")
