@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,20 @@ def test_snapshot_copies_and_refuses_an_existing_name(spark, scratch):
 def test_publish_verified_counts(spark, scratch):
     written, read_back = publish_verified(spark, _table(spark, 9, "x"), f"{scratch}/t", f"{scratch}/b", T1)
     assert written == read_back == 9
+
+
+def test_failed_verification_keeps_the_previous_table(spark, scratch, monkeypatch):
+    from loanlake.operators import storage
+
+    target, backups = f"{scratch}/t", f"{scratch}/b"
+    publish_verified(spark, _table(spark, 4, "v1"), target, backups, T1)
+
+    def disagree(spark_, staging, rows_written):
+        raise storage.TableWriteError(f"staging copy {staging} does not hold {rows_written} rows")
+
+    # Stands in for a storage layer that lost rows between writing and reading back.
+    monkeypatch.setattr(storage, "_verify", disagree)
+    with pytest.raises(storage.TableWriteError):
+        publish_verified(spark, _table(spark, 9, "v2"), target, backups, T2)
+    assert sorted(r["tag"] for r in spark.read.parquet(target).collect()) == ["v1"] * 4
+    assert not os.path.exists(f"{backups}/dfparquet_backup_20241120220000")
