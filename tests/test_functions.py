@@ -80,3 +80,11 @@ def test_empty_folder_leaves_the_target_alone(spark, scratch):
     previous.write.parquet(f"{scratch}/dfparquet")
     assert R.run_consolidation(spark, files, cells, f"{scratch}/dfparquet", f"{scratch}/backup", dt.datetime(2024, 1, 1)) == (0, 0)
     assert spark.read.parquet(f"{scratch}/dfparquet").count() == 3
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from loanlake.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024 * 1024) == 200
+    assert shuffle_partitions_for(1000 * PARTITION_BYTES) == 1000
+    assert shuffle_partitions_for(100 * 1024**4) == 400_000
