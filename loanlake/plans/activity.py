@@ -294,23 +294,21 @@ def school_quarter_change(activity: DataFrame) -> DataFrame:
     """Quarter-over-quarter change of each school's originated amount.
 
     ``previous`` is the school's total for the quarter starting exactly three months
-    earlier.  A school has one row per reported quarter, so the window per school is
-    small even for the largest school.
+    earlier, found by an equi-join on (school, start + 3 months), so a report with an
+    off-grid start in between does not hide it.  Both sides hold one row per school
+    and quarter.
     """
     totals = _school_quarter_cents(activity)
-    w = Window.partitionBy("ope_id").orderBy("q")
-    prev_q = F.lag("q").over(w)
-    prev_o = F.lag("o").over(w)
-    with_prev = totals.select(
-        "ope_id",
-        "q",
-        "o",
-        F.when(F.add_months(prev_q, 3) == F.col("q"), prev_o).alias("p"),
+    earlier = totals.select(
+        F.col("ope_id").alias("_id"), F.add_months("q", 3).alias("_q"), F.col("o").alias("p")
+    )
+    joined = totals.join(
+        earlier, (totals["ope_id"] == earlier["_id"]) & (totals["q"] == earlier["_q"]), "left"
     )
     amount = dollars("o")
     previous = dollars("p")
     change = amount - previous
-    return with_prev.select(
+    return joined.select(
         "ope_id",
         F.col("q").alias("quarter_start"),
         amount.alias("amount_originated"),

@@ -88,3 +88,17 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(10 * 1024 * 1024) == 200
     assert shuffle_partitions_for(1000 * PARTITION_BYTES) == 1000
     assert shuffle_partitions_for(100 * 1024**4) == 400_000
+
+
+def test_quarter_change_skips_off_grid_starts(spark):
+    from loanlake.plans.activity import school_quarter_change
+
+    # Made-up activity rows for the test: an off-grid start lies between two quarters.
+    rows = [("000001", "10/01/2005", 100.0), ("000001", "11/15/2005", 7.0), ("000001", "01/01/2006", 150.0)]
+    df = spark.createDataFrame(rows, "ope_id string, quarter_start string, ffel_subsidized_amount_of_loans_originated double")
+    for c in ("ffel_unsubsidized_amount_of_loans_originated", "ffel_stafford_amount_of_loans_originated",
+              "ffel_plus_amount_of_loans_originated"):
+        df = df.withColumn(c, F.lit(None).cast("double"))
+    got = {str(r["quarter_start"]): (r["previous"], r["change"]) for r in school_quarter_change(df).collect()}
+    assert got["2006-01-01"] == (100.0, 50.0)
+    assert got["2005-10-01"] == (None, None) and got["2005-11-15"] == (None, None)
