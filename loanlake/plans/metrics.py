@@ -53,14 +53,14 @@ def materialize_metrics(
     backup_dir: str,
     run_time: _dt.datetime | None = None,
 ) -> DataFrame:
-    """Compute and store every metric of :data:`METRICS`; returns (metric, rows, path)."""
+    """Compute and store every metric of :data:`METRICS` as ``<metrics_dir>/<metric>``; returns (metric, rows)."""
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     enriched = read_parquet(spark, enriched_path)
     summary = []
     for name, build in METRICS.items():
         stored = store_metric(spark, build(enriched), metrics_dir, name, backup_dir, run_time)
-        summary.append((name, stored.count(), f"{metrics_dir.rstrip('/')}/{name}"))
-    return spark.createDataFrame(summary, "metric string, rows bigint, path string")
+        summary.append((name, stored.count()))
+    return spark.createDataFrame(summary, "metric string, rows bigint")
 
 
 # --- entry points ------------------------------------------------------------------------
