@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A whole count: optional sign, digits, and optionally a point followed only by zeros.
-COUNT_PATTERN = r"^[+-]?[0-9]{1,18}(\.0*)?$"
+COUNT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Message payload expressions: decoding, JSON parsing, classification and encoding.
+"""Message payload expressions: decoding, JSON parsing and classification.
 
 A directory message is a UTF-8 JSON object.  Parsing follows these rules:
 
@@ -20,6 +20,11 @@ from loanlake.layouts import DIRECTORY_FIELDS, MESSAGE_SCHEMA
 
 # What Spark's JSON reader yields for a bare NaN token in a string field.
 _BARE_NAN_TEXT = '"NaN"'
+# Text that the reader would take for a number: only the bare token is one.
+_NUMBER_WORDS = r"^[+-]?(NaN|INF|Infinity)$"
+_STRICT = {"allowSingleQuotes": "false"}
+# Marks the end of a text that is checked; no message holds it.
+_END = "end-of-checked-text"
 
 # Reasons a payload cannot be parsed at all.
 REASON_NULL = "null"
@@ -37,9 +42,20 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def is_json(text: Column | str) -> Column:
+    """True when the whole text is one JSON value (bare NaN numbers allowed).
+
+    The JSON reader stops after the first value, so the text is read as the first of two
+    array elements: only a complete value with nothing after it lets the second through.
+    """
+    both = F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'))
+    values = F.from_json(both, T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == _END), F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object (bare NaN numbers allowed)."""
-    return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType())).isNotNull()
+    """True when the whole text is one JSON object."""
+    return is_json(text) & _col(text).rlike(r"^\s*\{")
 
 
 def payload_problem(value: Column | str) -> Column:
@@ -50,7 +66,7 @@ def payload_problem(value: Column | str) -> Column:
         F.when(raw.isNull(), F.lit(REASON_NULL))
         .when(F.length(raw) == 0, F.lit(REASON_EMPTY))
         .when(is_json_object(text), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit(REASON_NOT_OBJECT))
+        .when(is_json(text), F.lit(REASON_NOT_OBJECT))
         .otherwise(F.lit(REASON_NOT_JSON))
     )
 
@@ -58,12 +74,16 @@ def payload_problem(value: Column | str) -> Column:
 def parse_message(value: Column | str, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """Message bytes -> struct of the message schema, following the module rules."""
     text = decode_payload(value)
-    parsed = F.from_json(text, schema)
+    parsed = F.from_json(text, schema, _STRICT)
+    numbers = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    as_text = F.from_json(text, T.StructType([T.StructField(f.name, T.StringType()) for f in numbers]), _STRICT)
     fields = []
     for field in schema.fields:
         v = parsed[field.name]
         if isinstance(field.dataType, T.StringType):
             v = F.when(v != F.lit(_BARE_NAN_TEXT), v)
+        else:
+            v = F.when(~as_text[field.name].rlike(_NUMBER_WORDS), v)
         fields.append(F.when(is_json_object(text), v).alias(field.name))
     return F.struct(*fields)
 
@@ -75,9 +95,3 @@ def message_columns(parsed: Column, fields=DIRECTORY_FIELDS) -> list[Column]:
     cols.append(parsed["timestamp"].try_cast("timestamp").alias("event_time"))
     return cols
 
-
-def encode_json(*columns: str) -> Column:
-    """Row -> UTF-8 JSON bytes, NULL fields written as JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}).cast(
-        "binary"
-    )

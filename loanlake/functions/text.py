@@ -38,8 +38,8 @@ def period_end(text: Column | str) -> Column:
 
 
 def name_key(c: Column | str) -> Column:
-    """Comparable school name: trimmed, inner white space collapsed, lower-cased."""
-    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+    """Comparable school name: trimmed, inner white space (Unicode spaces too) collapsed, lower-cased."""
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -47,6 +47,8 @@ PERIOD_ROWS = (2, 6)
 # Accepted workbook extensions (case-sensitive) and the folder pattern of a landing batch.
 WORKBOOK_EXTENSIONS = ("xls", "xlsx")
 LANDING_FOLDER_PATTERN = r"^landing/ffel/[^/]+/"
+# A raw folder given to a job: workbooks directly in it, or in landing batches below it.
+RAW_FOLDER_PATTERN = r"^(landing/ffel/[^/]+/)?"
 
 
 def measure_column(program: str, measure: str) -> str:

@@ -157,7 +157,7 @@ def snapshot_table(spark: SparkSession, source: str, backup_dir: str, run_time:
     dest = backup_path(backup_dir, run_time)
     if path_exists(spark, dest):
         raise FileExistsError(f"backup {dest} already exists")
-    df = spark.read.option("ignoreMissingFiles", "true").parquet(source)
+    df = spark.read.option("ignoreMissingFiles", "false").parquet(source)
     staging, written = _write_staged(df, dest)
     _verify(spark, staging, written)
     _rename(spark, staging, dest)

@@ -294,17 +294,14 @@ def school_quarter_change(activity: DataFrame) -> DataFrame:
     """Quarter-over-quarter change of each school's originated amount.
 
     ``previous`` is the school's total for the quarter starting exactly three months
-    earlier, found by an equi-join on (school, start + 3 months), so a report with an
+    earlier, found by an equi-join on (school, start - 3 months), so a report with an
     off-grid start in between does not hide it.  Both sides hold one row per school
     and quarter.
     """
     totals = _school_quarter_cents(activity)
-    earlier = totals.select(
-        F.col("ope_id").alias("_id"), F.add_months("q", 3).alias("_q"), F.col("o").alias("p")
-    )
-    joined = totals.join(
-        earlier, (totals["ope_id"] == earlier["_id"]) & (totals["q"] == earlier["_q"]), "left"
-    )
+    earlier = totals.select(F.col("ope_id").alias("_id"), F.col("q").alias("_q"), F.col("o").alias("p"))
+    start = F.add_months(totals["q"], -3)
+    joined = totals.join(earlier, (totals["ope_id"] == earlier["_id"]) & (start == earlier["_q"]), "left")
     amount = dollars("o")
     previous = dollars("p")
     change = amount - previous
@@ -327,7 +324,7 @@ WITH t AS (
   WHERE q IS NOT NULL GROUP BY ope_id, q),
 j AS (
   SELECT t.ope_id, t.q, {sql_dollars('t.o')} AS amount_originated, {sql_dollars('p.o')} AS previous
-  FROM t LEFT JOIN t AS p ON p.ope_id = t.ope_id AND p.q + INTERVAL 3 MONTH = t.q)
+  FROM t LEFT JOIN t AS p ON p.ope_id = t.ope_id AND p.q = t.q - INTERVAL 3 MONTH)
 SELECT ope_id, CAST(q AS DATE) AS quarter_start, amount_originated, previous,
        amount_originated - previous AS change,
        CASE WHEN previous <> 0 THEN (amount_originated - previous) / previous END AS change_ratio
@@ -339,8 +336,8 @@ def school_growth_by_award_year(activity: DataFrame) -> DataFrame:
     """Year-over-year change of each school's originated amount by award year."""
     df = _with_award_year(activity.where(F.col("ope_id").isNotNull()))
     totals = df.groupBy("ope_id", "award_year").agg(F.sum(row_cents(*originated_columns())).alias("o"))
-    first_year = F.substring("award_year", 1, 4).cast("int")
-    w = Window.partitionBy("ope_id").orderBy("award_year")
+    first_year = F.split_part("award_year", F.lit("-"), F.lit(1)).cast("int")
+    w = Window.partitionBy("ope_id").orderBy(first_year)
     with_prev = totals.select(
         "ope_id",
         "award_year",
@@ -366,7 +363,7 @@ WITH t AS (
 j AS (
   SELECT t.ope_id, t.award_year, {sql_dollars('t.o')} AS amount_originated, {sql_dollars('p.o')} AS previous
   FROM t LEFT JOIN t AS p ON p.ope_id = t.ope_id
-   AND CAST(substr(p.award_year, 1, 4) AS INTEGER) + 1 = CAST(substr(t.award_year, 1, 4) AS INTEGER))
+   AND CAST(split_part(p.award_year, '-', 1) AS INTEGER) + 1 = CAST(split_part(t.award_year, '-', 1) AS INTEGER))
 SELECT ope_id, award_year, amount_originated, previous,
        CASE WHEN previous <> 0 THEN amount_originated / previous - 1 END AS growth
 FROM j
@@ -630,7 +627,7 @@ def school_name_conflicts(activity: DataFrame) -> DataFrame:
 
 
 SCHOOL_NAME_CONFLICTS_SQL = r"""
-WITH p AS (SELECT DISTINCT ope_id, lower(trim(regexp_replace(school_name, '[ \t\n\r\f\v]+', ' ', 'g'))) AS k
+WITH p AS (SELECT DISTINCT ope_id, lower(trim(regexp_replace(school_name, '[\s\v\p{Z}]+', ' ', 'g'))) AS k
   FROM loan_activity WHERE ope_id IS NOT NULL AND school_name IS NOT NULL)
 SELECT ope_id, CAST(count(*) AS BIGINT) AS names, list_sort(list(k)) AS example_names
 FROM p GROUP BY ope_id HAVING count(*) >= 2

@@ -51,7 +51,7 @@ def run_enrichment(
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     snapshot_table(spark, activity_path, input_backup_dir, run_time)
     activity = read_parquet(spark, activity_path)
-    directory = read_parquet(spark, directory_path)
+    directory = read_parquet(spark, directory_path, ignore_missing=True)
     joined = enrich_latest(activity, directory) if latest_directory else enrich(activity, directory)
     overwrite_with_backup(spark, joined, output_path, output_backup_dir, run_time)
     return read_parquet(spark, output_path)

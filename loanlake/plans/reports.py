@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import COUNT_PATTERN, NUMBER_PATTERN, parse_amount, parse_count
 from loanlake.functions.text import cleaned_output_name, key_suffix, strip_key_suffix
-from loanlake.layouts import AMOUNT_MEASURES, FIRST_DATA_ROW, amount_columns, header_mapping, measure_columns
+from loanlake.layouts import (
+    AMOUNT_MEASURES,
+    FIRST_DATA_ROW,
+    LANDING_FOLDER_PATTERN,
+    RAW_FOLDER_PATTERN,
+    amount_columns,
+    header_mapping,
+    measure_columns,
+)
 from loanlake.operators.storage import materialize, publish_verified, work_folder
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.xlsx import decoded_cells, list_workbook_files, read_workbook_cells
@@ -65,8 +73,9 @@ def published_form(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed cleaned rows -> published layout without the load stamp.
 
     The campus suffix (last two characters) leaves the identifier and amounts are
-    rounded to cents, as the cleaned workbooks store them.  ``keep`` columns are
-    carried along after the published ones.
+    rounded to cents, as the cleaned workbooks store them.  Further columns of the
+    reports follow under their own names, NULL for workbooks without them, and ``keep``
+    columns come last.
     """
     amounts = _amount_columns()
     cols = []
@@ -79,7 +88,8 @@ def published_form(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         c = F.col(m)
         cols.append((F.round(c, 2) if m in amounts else c).alias(m))
     cols += [F.col(PERIOD_COLUMNS[0]).alias("quarter_start"), F.col(PERIOD_COLUMNS[1]).alias("quarter_end")]
-    return typed.select(*cols, *keep)
+    known = {"path", *PUBLISHED_NAMES, *measure_columns(), *PERIOD_COLUMNS, *keep}
+    return typed.select(*cols, *[F.col(f"`{c}`") for c in typed.columns if c not in known], *keep)
 
 
 def _stamp(run_time: _dt.datetime) -> str:
@@ -115,6 +125,7 @@ def run_consolidation(
     target: str,
     backup_dir: str,
     run_time: _dt.datetime | None = None,
+    folder_pattern: str = LANDING_FOLDER_PATTERN,
 ) -> tuple[int, int]:
     """Rebuild and publish the activity table at ``target``.
 
@@ -123,43 +134,47 @@ def run_consolidation(
     then moved in (the previous version becomes a backup).  Returns the counts.
     """
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
-    facts = materialize(workbook_facts(files, cells))
+    facts = materialize(workbook_facts(files, cells, folder_pattern))
     if valid_facts(facts).limit(1).count() == 0:
         print("no valid report workbook found; the activity table is left unchanged")
         return 0, 0
     return publish_verified(spark, consolidate_activity(files, cells, run_time, facts), target, backup_dir, run_time)
 
 
-def write_cleaned_workbooks(files: DataFrame, cells: DataFrame, dest_root: str) -> DataFrame:
+def write_cleaned_workbooks(
+    files: DataFrame, cells: DataFrame, dest_root: str, folder_pattern: str = LANDING_FOLDER_PATTERN
+) -> DataFrame:
     """Write every valid report's cleaned rows as ``cleaned_<name>.xlsx`` beside its batch folder.
 
     Amounts are rounded to cents on export.  Workbooks whose output names collide in
-    one folder (``a.xls`` beside ``a.xlsx``) are not written.  Returns the manifest.
+    one folder (``a.xls`` beside ``a.xlsx``) are not written; a workbook of an earlier run is
+    replaced.  All are written when this returns the manifest.
     """
     amounts = _amount_columns()
-    clean = clean_reports(files, cells)
+    clean = clean_reports(files, cells, materialize(workbook_facts(files, cells, folder_pattern)))
     clean = clean.select(*[F.round(c, 2).alias(c) if c in amounts else F.col(c) for c in clean.columns])
-    names = cleaned_output_names(files).where(~F.col("collides")).select("path", "output_name")
+    names = cleaned_output_names(files, folder_pattern).where(~F.col("collides")).select("path", "output_name")
     named = clean.join(names, "path").withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
-    return write_workbooks(named.drop("path"), "folder", "output_name", dest_root)
+    return materialize(write_workbooks(named.drop("path"), "folder", "output_name", dest_root))
 
 
 def _folder_inputs(spark: SparkSession, raw_root: str):
     """Listing and decoded cells of the accepted workbooks under a raw report folder."""
     files = list_workbook_files(spark, raw_root)
-    accepted = accepted_workbooks(files).select("path")
+    accepted = accepted_workbooks(files, RAW_FOLDER_PATTERN).select("path")
     return files, decoded_cells(read_workbook_cells(spark, raw_root, accepted))
 
 
 def run_clean_reports(spark: SparkSession, raw_root: str, cleaned_root: str) -> tuple[DataFrame, DataFrame]:
     """Entry point: clean every report workbook under ``raw_root`` into ``cleaned_root``.
 
-    Returns (manifest of cleaned workbooks, rejected workbooks with their cause); the
-    workbooks are written when the manifest is computed.
+    Workbooks lie directly in the folder or in landing batches below it.  Returns (manifest
+    of cleaned workbooks, all written by then, and rejected workbooks with their cause).
     """
     files, cells = _folder_inputs(spark, raw_root)
-    manifest = write_cleaned_workbooks(files, cells, cleaned_root)
-    return manifest, rejected_workbooks(files, cells)
+    manifest = write_cleaned_workbooks(files, cells, cleaned_root, RAW_FOLDER_PATTERN)
+    rejects = workbook_facts(files, cells, RAW_FOLDER_PATTERN).where(F.col("cause").isNotNull())
+    return manifest, rejects.select("path", "cause")
 
 
 def run_consolidate_folder(
@@ -167,7 +182,7 @@ def run_consolidate_folder(
 ) -> tuple[int, int]:
     """Entry point: rebuild and publish the activity table from the workbooks under ``raw_root``."""
     files, cells = _folder_inputs(spark, raw_root)
-    return run_consolidation(spark, files, cells, target, backup_dir, run_time)
+    return run_consolidation(spark, files, cells, target, backup_dir, run_time, RAW_FOLDER_PATTERN)
 
 
 # --- audits ------------------------------------------------------------------------------
@@ -274,9 +289,9 @@ def union_reports_by_position(files: DataFrame, cells: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def cleaned_output_names(files: DataFrame) -> DataFrame:
+def cleaned_output_names(files: DataFrame, folder_pattern: str = LANDING_FOLDER_PATTERN) -> DataFrame:
     """Each accepted workbook's cleaned output name, flagged when two in one folder collide."""
-    acc = accepted_workbooks(files).withColumn("output_name", cleaned_output_name("name"))
+    acc = accepted_workbooks(files, folder_pattern).withColumn("output_name", cleaned_output_name("name"))
     n = F.count(F.lit(1)).over(Window.partitionBy("folder", "output_name"))
     return acc.select("path", "output_name", (n > 1).alias("collides"))
 
@@ -421,7 +436,7 @@ def load_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- expected-result SQL over the table folder -------------------------------------------------
 
-_ACCEPTED_SQL = "regexp_full_match(path, '^landing/ffel/[^/]+/[^/]+\\.(xls|xlsx)$')"
+_ACCEPTED_SQL = "regexp_full_match(path, '^landing/ffel/[^/]+/[^/]*\\.(xls|xlsx)$')"
 
 LIST_REPORT_WORKBOOKS_SQL = f"""
 SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS name,
@@ -526,8 +541,7 @@ per AS (SELECT v.path, NULLIF(regexp_extract(ptxt.txt, {_PERIOD_PATTERN_SQL}, 1)
                NULLIF(regexp_extract(ptxt.txt, {_PERIOD_PATTERN_SQL}, 2), '') AS Quarter_End
         FROM v LEFT JOIN ptxt USING (path)),
 d AS (SELECT DISTINCT r.path, r.row_no, r.cells FROM report_cells r JOIN v USING (path)
-      WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7
-        AND length(trim(array_to_string(list_slice(r.cells, 2, len(r.cells)), ''))) > 0),
+      WHERE r.sheet = 'Quarterly Activity' AND r.row_no >= 7),
 txt AS (SELECT DISTINCT d.path, {", ".join(f"d.cells[posn.p{i}] AS {_sql_ident(c)}" for i, c in enumerate(_CLEAN_COLUMNS))},
                per.Quarter_Start, per.Quarter_End
         FROM d JOIN posn USING (path) JOIN per USING (path))

@@ -125,7 +125,7 @@ def activity_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_directory(spark: SparkSession, folder: str) -> DataFrame:
     """The landed directory, tolerating files that vanish while it is read."""
-    return read_table(spark, folder, "school_directory")
+    return read_table(spark, folder, "school_directory", ignore_missing=True)
 
 
 def replace_activity_table(spark: SparkSession, folder: str) -> DataFrame:

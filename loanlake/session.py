@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.files.ignoreMissingFiles": "true",
 }
 
 

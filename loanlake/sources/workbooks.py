@@ -53,7 +53,7 @@ PERIOD_COLUMNS = ("Quarter_Start", "Quarter_End")
 
 def _workbook_pattern(folder_pattern: str = LANDING_FOLDER_PATTERN) -> str:
     exts = "|".join(WORKBOOK_EXTENSIONS)
-    return folder_pattern + r"[^/]+\.(" + exts + r")$"
+    return folder_pattern + r"[^/]*\.(" + exts + r")$"
 
 
 def accepted_workbooks(files: DataFrame, folder_pattern: str = LANDING_FOLDER_PATTERN) -> DataFrame:
@@ -80,7 +80,7 @@ def _per_path(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, PER_FILE_BROADCAST_MAX_ROWS) else df
 
 
-def workbook_facts(files: DataFrame, cells: DataFrame) -> DataFrame:
+def workbook_facts(files: DataFrame, cells: DataFrame, folder_pattern: str = LANDING_FOLDER_PATTERN) -> DataFrame:
     """One row per accepted workbook with everything known before its data rows.
 
     Columns: path, has_sheet, cause (NULL when the workbook loads), header,
@@ -104,7 +104,7 @@ def workbook_facts(files: DataFrame, cells: DataFrame) -> DataFrame:
         ).alias("preamble"),
     )
     flags = sheets.join(heads, "path", "left")
-    accepted = accepted_workbooks(files).select("path")
+    accepted = accepted_workbooks(files, folder_pattern).select("path")
     joined = accepted.join(flags, "path", "left")
     has_id = F.coalesce(F.array_contains("header", ID_HEADER), F.lit(False))
     cause = (
@@ -247,20 +247,13 @@ def output_columns(headers: DataFrame) -> list[str]:
     return [ID_COLUMN, "SchoolName", *passthrough, *measure_columns()]
 
 
-def is_note_row(cells: Column | None = None) -> Column:
-    """A row with nothing beyond its first cell: a blank row or a footer note."""
-    cells = F.col("cells") if cells is None else cells
-    rest = F.slice(cells, F.lit(2), F.greatest(F.size(cells) - 1, F.lit(0)))
-    return F.length(F.trim(F.array_join(rest, ""))) == 0
-
-
 def text_table(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Data rows (from :func:`data_rows` with the same ``columns``) as text columns, plus path and period."""
     cells = [
         F.when(F.col("_pos")[i] > 0, F.try_element_at("cells", F.col("_pos")[i])).alias(c)
         for i, c in enumerate(columns)
     ]
-    return rows.where(~is_note_row()).select("path", *cells, *PERIOD_COLUMNS)
+    return rows.select("path", *cells, *PERIOD_COLUMNS)
 
 
 def type_measures(text: DataFrame) -> DataFrame:
@@ -284,11 +277,12 @@ def clean_text(files: DataFrame, cells: DataFrame, facts: DataFrame | None = Non
     return text_table(data_rows(facts, cells, columns), columns)
 
 
-def clean_reports(files: DataFrame, cells: DataFrame) -> DataFrame:
+def clean_reports(files: DataFrame, cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Every valid workbook's data rows as a typed, renamed table.
 
     Columns: path, OPE ID (text), SchoolName, pass-through columns, the 20 measures,
     Quarter_Start and Quarter_End.  Rows equal in every text cell within a workbook
-    count once (before typing).  Footer notes and blank rows are not data.
+    count once (before typing).  Every row from the first data row on is kept, a footer
+    note or a row with only an identifier too.
     """
-    return type_measures(clean_text(files, cells).distinct())
+    return type_measures(clean_text(files, cells, facts).distinct())

@@ -125,12 +125,11 @@ def _writer(dest_root: str, columns: list[str], integral: set[str]):
         target_dir = f"{base.rstrip('/')}/{folder}" if folder else base.rstrip("/")
         fs.create_dir(target_dir, recursive=True)
         final = f"{target_dir}/{name}"
-        if fs.get_file_info(final).type == pafs.FileType.NotFound:
-            tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp) as out:
-                out.write(data)
-            if fs.get_file_info(final).type == pafs.FileType.NotFound:
-                fs.move(tmp, final)
+        tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
+        with fs.open_output_stream(tmp) as out:
+            out.write(data)
+        fs.copy_file(tmp, final)  # replaces an earlier run's workbook
+        fs.delete_file(tmp)
         return pd.DataFrame([(folder, name, len(pdf), len(data))], columns=["folder", "output_name", "rows", "bytes"])
 
     return write

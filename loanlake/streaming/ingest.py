@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from loanlake.operators.storage import path_exists, read_text, write_text
+from loanlake.functions.payloads import payload_problem
 from loanlake.sources.messages import TopicSource, bad_envelopes, parse_envelopes, read_topic_stream
 
 # Default trigger interval of a continuously running ingest.
@@ -87,16 +88,20 @@ def start_directory_ingest(
     trigger: str | None = DEFAULT_TRIGGER,
     keep_position: bool = False,
     start_latest_at: _dt.datetime | None = None,
+    only_good: bool = False,
 ) -> StreamingQuery:
     """Start landing the topic into the Parquet table at ``sink``.
 
     ``trigger`` is a processing-time interval, or None to process what is available
     and stop.  ``keep_position`` adds the source partition and offset to each row.
     ``start_latest_at`` makes a file-transport stream start at 'latest' as of that
-    instant (Kafka uses ``source.starting_offsets``).
+    instant (Kafka uses ``source.starting_offsets``).  ``only_good`` leaves out messages
+    that can't be parsed at all, for a quarantine to keep.
     """
     check_sink_pairing(spark, sink, checkpoint)
     envelopes = _envelope_stream(spark, source, checkpoint, start_latest_at)
+    if only_good:
+        envelopes = envelopes.where(payload_problem("value").isNull())
     rows = parse_envelopes(envelopes, keep_position=True)
     if not keep_position:
         rows = rows.drop("partition", "offset", "kafka_time")

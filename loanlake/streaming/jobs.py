@@ -50,7 +50,9 @@ def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land good messages and quarantine unparseable ones; returns the quarantine table."""
     work = work_folder(spark, "quarantine_bad_messages")
     source = table_topic(spark, folder)
-    landing = start_directory_ingest(spark, source, f"{work}/dataframes", f"{work}/checkpoint", trigger=None)
+    landing = start_directory_ingest(
+        spark, source, f"{work}/dataframes", f"{work}/checkpoint", trigger=None, only_good=True
+    )
     quarantine = start_quarantine(spark, source, f"{work}/quarantine", f"{work}/quarantine_checkpoint", trigger=None)
     landing.awaitTermination()
     quarantine.awaitTermination()

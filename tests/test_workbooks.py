@@ -18,10 +18,10 @@ from loanlake.plans import reports as R
 from loanlake.sources import workbooks as W
 from tests.expected_sql import normalise
 
-ACCEPT = re.compile(r"^landing/ffel/[^/]+/[^/]+\.(xls|xlsx)$")
+ACCEPT = re.compile(r"^landing/ffel/[^/]+/[^/]*\.(xls|xlsx)$")
 PERIOD = re.compile(r"\(([0-9]{2}/[0-9]{2}/[0-9]{4})-([0-9]{2}/[0-9]{2}/[0-9]{4})\)")
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-COUNT = re.compile(r"^[+-]?[0-9]{1,18}(\.0*)?$")
+COUNT = re.compile(r"^[+-]?[0-9]+(\.0*)?$")
 PUBLISHED = {"OPE ID": "ope_id", "SchoolName": "school_name", "State": "state", "Zip Code": "zip_code",
              "School Type": "school_type"}
 
@@ -111,8 +111,6 @@ def _brute_clean(file_rows, cell_rows):
         for n, cells in sheet.items():
             if n < 7:
                 continue
-            if "".join(c for c in cells[1:] if c is not None).strip(" ") == "":
-                continue
             row = [p]
             for c in columns:
                 row.append(cells[targets.index(c)] if c in targets and targets.index(c) < len(cells) else None)
