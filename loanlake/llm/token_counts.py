@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CACHE = "digest string, tokenizer string, n_tokens long"
 # A tokenizer file is sent to every executor; the largest public ones hold a few million bytes.
 MOST_TOKENIZER_BYTES = 64 << 20
-# Words whose counts a worker remembers: about 250 MB.
-REMEMBERED_WORDS = 1_500_000
+# Words whose counts a worker remembers (about 60 MB), and the text it splits at once.
+REMEMBERED_WORDS, SLICE_BYTES = 400_000, 1 << 20
 
 
 def _remembered(tokenizer: str) -> dict[str, int]:
@@ -50,7 +50,7 @@ def _encode(vocabulary, tokenizer: str, by_word: bool):
         def lengths(texts: list[str]) -> list[int]:
             return [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             if by_word:
                 texts = [x.split() for x in texts]
