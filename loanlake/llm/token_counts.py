@@ -32,20 +32,22 @@ MOST_TOKENIZER_BYTES = 64 << 20
 REMEMBERED_WORDS, SLICE_BYTES = 400_000, 1 << 20
 
 
-def _remembered(tokenizer: str) -> dict[str, int]:
-    """The words this worker process has counted so far; it outlives a task, as worker processes do."""
-    kept = sys.modules.setdefault("_token_counts_of_words", types.ModuleType("_token_counts_of_words"))
-    return vars(kept).setdefault(tokenizer, {})
-
-
-def _encode(vocabulary, tokenizer: str, by_word: bool):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _worker_state(tokenizer: str, definition) -> tuple:
+    """This worker process's model and the words it has counted so far; they outlive a task, as worker processes do."""
+    kept = vars(sys.modules.setdefault("_token_counts_of_worker", types.ModuleType("_token_counts_of_worker")))
+    if kept.get("tokenizer") != tokenizer:
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(vocabulary.value)
+        model = Tokenizer.from_str(definition.value)
         model.no_truncation()
         model.no_padding()
-        known = _remembered(tokenizer)
+        kept.update(tokenizer=tokenizer, model=model, known={})
+    return kept["model"], kept["known"]
+
+
+def _encode(definition, tokenizer: str, by_word: bool):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = _worker_state(tokenizer, definition)
 
         def lengths(texts: list[str]) -> list[int]:
             return [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
