@@ -48,7 +48,8 @@ def hot_keys(df: DataFrame, key: str, share: float) -> list:
 
 
 def _salt(df: DataFrame, key: str, keys: list, buckets: int) -> Column:
-    hot = F.col(key).isin(keys) if keys else F.lit(False)
+    # Rows without a key match nothing: they spread over all salts and need no copies on the other side.
+    hot = F.col(key).isNull() | F.col(key).isin(keys) if keys else F.col(key).isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     return F.when(hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
 
@@ -73,12 +74,9 @@ def left_lookup_join(
         return left.alias("_l").join(F.broadcast(right.alias("_r")), cond, "left").select(out_cols)
 
     keys = hot_keys(left.select(left_key), left_key, hot_key_share)
-    if not keys:
-        return left.alias("_l").join(right.alias("_r"), cond, "left").select(out_cols)
     salted_left = left.withColumn("_salt", _salt(left, left_key, keys, salt_buckets))
-    replicas = F.when(
-        F.col(right_key).isin(keys), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
+    is_hot = F.col(right_key).isin(keys) if keys else F.lit(False)
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn("_salt", F.explode(replicas))
     cond = cond & (F.col("_l._salt") == F.col("_r._salt"))
     return salted_left.alias("_l").join(salted_right.alias("_r"), cond, "left").select(out_cols)

@@ -191,15 +191,18 @@ def run_consolidate_folder(
 def amount_parse_failures(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Per valid workbook and measure column: non-NULL cells that do not parse, and the smallest one."""
     text = clean_text(files, cells).distinct()
-    cells_long = text.select(
-        "path",
-        F.inline(F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).alias("raw")) for m in measure_columns()])),
-    )
-    amounts = list(_amount_columns())
-    value = F.when(F.col("column_name").isin(*amounts), parse_amount("raw")).otherwise(
-        parse_count("raw").cast("double")
+    amounts = _amount_columns()
+    # Only the cells that fail leave the row; most rows have none.
+    cells_of_row = F.array(
+        *[
+            F.when(
+                F.col(m).isNotNull() & (parse_amount(m) if m in amounts else parse_count(m)).isNull(),
+                F.struct(F.lit(m).alias("column_name"), F.col(m).alias("raw")),
+            )
+            for m in measure_columns()
+        ]
     )
-    failing = cells_long.where(F.col("raw").isNotNull() & value.isNull())
+    failing = text.select("path", F.inline(F.array_compact(cells_of_row)))
     return failing.groupBy("path", "column_name").agg(
         F.count(F.lit(1)).alias("failures"), F.min("raw").alias("example")
     )
@@ -230,22 +233,23 @@ def conflicting_reports(files: DataFrame, cells: DataFrame) -> DataFrame:
     """School-quarters that two or more workbooks report with different sets of figures."""
     typed = clean_reports(files, cells)
     rows = typed.where(F.col(ID_COLUMN).isNotNull() & F.col(PERIOD_COLUMNS[0]).isNotNull())
-    keyed = rows.select(
+    school_quarter = ["school_code", PERIOD_COLUMNS[0]]
+    figures = rows.select(
         strip_key_suffix(ID_COLUMN).alias("school_code"),
         F.col(PERIOD_COLUMNS[0]),
         "path",
-        F.struct(*measure_columns()).alias("m"),
-    )
-    per_file = keyed.groupBy("school_code", PERIOD_COLUMNS[0], "path").agg(
-        F.array_sort(F.collect_set("m")).alias("figures")
-    )
-    grouped = per_file.groupBy("school_code", PERIOD_COLUMNS[0]).agg(
-        F.count(F.lit(1)).alias("workbooks"),
-        F.count_distinct("figures").alias("_sets"),
-        F.array_distinct(F.flatten(F.collect_list("figures"))).alias("_all"),
+        F.struct(*measure_columns()).alias("figures"),
+    ).distinct()
+    workbooks = figures.groupBy(*school_quarter).agg(F.count_distinct("path").alias("workbooks"))
+    # Workbooks agree on a school-quarter exactly when each of its figures is in all of them.
+    holders = figures.groupBy(*school_quarter, "figures").agg(F.count(F.lit(1)).alias("holders"))
+    variants = holders.groupBy(*school_quarter).agg(
+        F.count(F.lit(1)).alias("variants"), F.min("holders").alias("fewest")
     )
-    return grouped.where((F.col("workbooks") >= 2) & (F.col("_sets") > 1)).select(
-        "school_code", PERIOD_COLUMNS[0], "workbooks", F.size("_all").cast("bigint").alias("variants")
+    return (
+        workbooks.join(variants, school_quarter)
+        .where((F.col("workbooks") >= 2) & (F.col("fewest") < F.col("workbooks")))
+        .select(*school_quarter, "workbooks", "variants")
     )
 
 
@@ -264,10 +268,12 @@ def duplicate_rows_by_workbook(files: DataFrame, cells: DataFrame) -> DataFrame:
     text = clean_text(files, cells, facts).distinct()
     form = published_form(type_measures(text), keep=("path",))
     values = [c for c in form.columns if c != "path"]
-    # Rows of one published form share a window; the form is in another workbook
-    # exactly when the smallest and largest path of the window differ.
-    w = Window.partitionBy(*values)
-    shared = form.withColumn("_other", F.min("path").over(w) != F.max("path").over(w))
+    # Rows meet by a 128-bit hash of their published form (with what is NULL in it), not by
+    # its 27 columns; a form is in another workbook when its smallest and largest path differ.
+    parts = [p for c in values for p in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    forms = form.select("path", F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2"))
+    spread = forms.groupBy("_h1", "_h2").agg((F.min("path") != F.max("path")).alias("_other"))
+    shared = forms.join(spread, ["_h1", "_h2"])
     per_file = shared.groupBy("path").agg(
         F.count(F.lit(1)).alias("rows_distinct"),
         F.sum(F.when(F.col("_other"), 1).otherwise(0)).cast("bigint").alias("rows_shared"),
