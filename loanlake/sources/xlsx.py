@@ -138,7 +138,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                if path.endswith(".xls"):
+                if path.endswith(".xls") and bytes(content[:2]) != b"PK":  # many are zip packages all the same
                     try:
                         rows = list(_decode_xls(bytes(content)))
                     except ImportError:
@@ -165,6 +165,11 @@ def list_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decoded cell grids of workbook files given as (path, content)."""
+    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
 def read_workbook_cells(spark: SparkSession, root: str, paths: DataFrame | None = None) -> DataFrame:
     """Decoded cell grids of the workbooks under ``root``.
 
@@ -175,7 +180,7 @@ def read_workbook_cells(spark: SparkSession, root: str, paths: DataFrame | None
     rel = files.select(_relative_path(root).alias("path"), "content")
     if paths is not None:
         rel = rel.join(paths.select("path"), "path", "left_semi")
-    return rel.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return decode_files(rel)
 
 
 def decoded_cells(decoded: DataFrame) -> DataFrame:

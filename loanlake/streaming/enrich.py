@@ -97,7 +97,13 @@ class EnrichmentStore:
         """Merge changed latest-directory rows and re-enrich the buckets they touch."""
         changed = changed.select(*DIRECTORY_FIELDS, "timestamp", "event_time").withColumn(
             BUCKET, code_bucket("SchoolCode", self.buckets)
-        )
+        ).persist()  # each further use would run the source and the stateful aggregation again
+        try:
+            self._merge(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
         buckets = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
         if not buckets:
             return

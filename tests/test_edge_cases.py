@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.numbers import parse_count
 from loanlake.functions.payloads import parse_message, payload_problem
 from loanlake.layouts import measure_columns
-from loanlake.plans import activity, reports
+from loanlake.plans import activity, cleaned, reports
 from loanlake.sources import workbooks
 from loanlake.sources.xlsx_sink import workbook_bytes
 from loanlake.sources.xlsx import decode_xlsx
@@ -105,3 +105,21 @@ def test_a_flat_folder_is_cleaned_whole_and_again(spark, scratch):
         with open(f"{scratch}/cleaned/cleaned_r7.xlsx", "rb") as f:
             cells = [c for row in decode_xlsx(f.read()) for c in row[-1]]
         assert recipients in cells
+
+
+def test_cleaned_workbooks_align_by_name_and_keep_further_columns(spark, scratch):
+    amount = "ffel_plus_amount_of_disbursements"
+    books = {
+        "cleaned/cleaned_a.xlsx": (["OPE ID", "SchoolName", amount], [[100200, "A", 1.5], [100201, "A", 1.5]]),
+        "cleaned/cleaned_b.xls": ([amount, "Lender Region", "OPE ID"], [[2.5, "South", "00100300"], [None, None, None]]),
+        "cleaned/no_id.xlsx": (["SchoolName"], [["B"]]),
+        "cleaned/old/c.xlsx": (["OPE ID"], [["00900900"]]),
+    }
+    files = [(p, workbook_bytes(*b)) for p, b in books.items()] + [("cleaned/cut.xlsx", b"PK")]
+    files = spark.createDataFrame(files, "path string, content binary")
+    rows, skipped = cleaned.cleaned_rows(files, reports.DEFAULT_RUN_TIME)
+    got = {(r["ope_id"], r["school_name"], r["lender_region"], r[amount]) for r in rows.collect()}
+    assert got == {("1002", "A", None, 1.5), ("001003", None, "South", 2.5), (None, None, None, None)} and rows.count() == 3
+    assert {r["path"] for r in skipped.collect()} == {"cleaned/no_id.xlsx", "cleaned/cut.xlsx"}
+    assert cleaned.run_consolidate_cleaned(spark, files.limit(0), f"{scratch}/t", f"{scratch}/b").count() == 0
+    assert not os.path.exists(f"{scratch}/t")
