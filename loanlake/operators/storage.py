@@ -63,6 +63,48 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise TableWriteError(f"could not move {src} to {dst}")
 
 
+def move_in(spark: SparkSession, staging: str, target: str) -> None:
+    """Move a complete folder or file to its free name."""
+    if path_exists(spark, target):
+        raise TableWriteError(f"{target} already exists")
+    _rename(spark, staging, target)
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in a folder that start with ``prefix``, sorted; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    names = [s.getPath().getName() for s in _fs(spark, path).listStatus(_jvm_path(spark, path))]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+class OwnFolders:
+    """Folders that this run has made, to be deleted once newer ones have replaced them.
+
+    The last ``keep`` replaced sets stay for readers that still use them.  Folders of earlier
+    runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int):
+        self.spark, self.keep = spark, keep
+        self.made: set[str] = set()
+        self.replaced: list[list[str]] = []
+
+    def replace(self, old: list[str], new: list[str]) -> None:
+        """``new`` were made just now and take the place of ``old``."""
+        self.made.update(new)
+        self.replaced.append([path for path in old if path in self.made])
+        while len(self.replaced) > self.keep:
+            for path in self.replaced.pop(0):
+                _fs(self.spark, path).delete(_jvm_path(self.spark, path), True)
+                self.made.discard(path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (the file sizes for a plain scan); used for sizing only."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 text file (never replacing an existing one)."""
     out = _fs(spark, path).create(_jvm_path(spark, path), False)

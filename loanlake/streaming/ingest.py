@@ -15,11 +15,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.operators.storage import path_exists, read_text, write_text
 from loanlake.functions.payloads import payload_problem
@@ -33,13 +32,14 @@ class SinkCheckpointMismatch(RuntimeError):
     """A sink that already holds data was paired with a new checkpoint."""
 
 
-def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    return path_exists(spark, f"{checkpoint.rstrip('/')}/commits")
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has planned a batch with this checkpoint, even one that it didn't finish."""
+    return path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
 
 
 def check_sink_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Refuse a fresh checkpoint for a file sink that already has committed output."""
-    if path_exists(spark, f"{sink.rstrip('/')}/_spark_metadata") and not _has_commits(spark, checkpoint):
+    if path_exists(spark, f"{sink.rstrip('/')}/_spark_metadata") and not has_started(spark, checkpoint):
         raise SinkCheckpointMismatch(f"sink {sink} already holds data; resume it with its own checkpoint")
 
 
@@ -56,7 +56,7 @@ def starting_instant(spark: SparkSession, checkpoint: str, start_at: _dt.datetim
     marker = _start_file(checkpoint)
     if path_exists(spark, marker):
         return _dt.datetime.fromisoformat(json.loads(read_text(spark, marker))["start"])
-    if _has_commits(spark, checkpoint) or start_at is None:
+    if has_started(spark, checkpoint) or start_at is None:
         return None
     if start_at.tzinfo is None:
         start_at = start_at.replace(tzinfo=_dt.timezone.utc)
@@ -123,59 +123,3 @@ def start_quarantine(
     check_sink_pairing(spark, quarantine, checkpoint)
     bad = bad_envelopes(read_topic_stream(spark, source))
     return _writer(bad, checkpoint, trigger).format("parquet").option("path", quarantine).start()
-
-
-class BatchSizes(StreamingQueryListener):
-    """Records the input rows of every micro-batch of one query, in run order."""
-
-    def __init__(self, query_name: str):
-        self.query_name = query_name
-        self.batches: list[tuple[int, int]] = []
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        if p.name == self.query_name and p.numInputRows > 0:
-            self.batches.append((p.batchId, p.numInputRows))
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-
-def _wait_for_listener(query: StreamingQuery, listener: BatchSizes, timeout_s: float = 60.0) -> None:
-    """Progress events reach listeners asynchronously; wait until the last non-empty batch arrived."""
-    done = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-    if not done:
-        return
-    last = max(done)
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        if any(b == last for b, _ in listener.batches):
-            return
-        time.sleep(0.1)
-    raise TimeoutError("streaming progress events did not arrive")
-
-
-def ingest_with_batch_report(
-    spark: SparkSession, source: TopicSource, sink: str, checkpoint: str, query_name: str
-) -> DataFrame:
-    """Land everything available and report each non-empty micro-batch: batch_id, messages."""
-    listener = BatchSizes(query_name)
-    spark.streams.addListener(listener)
-    try:
-        check_sink_pairing(spark, sink, checkpoint)
-        rows = parse_envelopes(read_topic_stream(spark, source), keep_position=False)
-        query = (
-            _writer(rows, checkpoint, None).queryName(query_name).format("parquet").option("path", sink).start()
-        )
-        query.awaitTermination()
-        _wait_for_listener(query, listener)
-    finally:
-        spark.streams.removeListener(listener)
-    batches = sorted(listener.batches)
-    return spark.createDataFrame(batches, "batch_id bigint, messages bigint")

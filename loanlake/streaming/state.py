@@ -4,8 +4,8 @@ Both keep their state in Spark's state store (restart-safe through the checkpoin
 and publish the complete current result after every micro-batch as a new version
 folder ``<root>/batch=<id>``.  A version is written to a staging folder and moved in
 only when its name is still free, so a replayed batch never replaces or half-writes a
-published version; :func:`read_current` reads the newest one.  Versions are small
-(one row per school or per minute), and older ones stay as history.
+published version; :func:`read_current` reads the newest one.  A running query keeps the
+last few versions it has published and deletes older ones of its own.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.functions.times import utc_minute_start
-from loanlake.operators.storage import _fs, _jvm_path, _rename, path_exists
+from loanlake.operators.storage import OwnFolders, folder_names, move_in, path_exists
 from loanlake.sources.messages import TopicSource, classify_envelopes, parse_envelopes, read_topic_stream
 
 _VERSION_PREFIX = "batch="
+# Replaced versions that stay for readers still using them.
+KEEP_VERSIONS = 5
 
 
 def _version_path(root: str, batch_id: int) -> str:
@@ -29,24 +31,24 @@ def _version_path(root: str, batch_id: int) -> str:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version under ``root``."""
-    fs = _fs(spark, root)
-    statuses = fs.listStatus(_jvm_path(spark, root))
-    names = sorted(s.getPath().getName() for s in statuses if s.getPath().getName().startswith(_VERSION_PREFIX))
+    names = folder_names(spark, root, _VERSION_PREFIX)
     if not names:
         raise FileNotFoundError(f"no published version under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{names[-1]}")
 
 
-def _publish_versions(root: str):
+def _publish_versions(spark: SparkSession, root: str):
+    own, last = OwnFolders(spark, KEEP_VERSIONS), []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         final = _version_path(root, batch_id)
         if path_exists(spark, final):
             return
         staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
         batch.write.parquet(staging)
-        if not path_exists(spark, final):
-            _rename(spark, staging, final)
+        move_in(spark, staging, final)
+        own.replace(last, [final])
+        last[:] = [final]
 
     return write
 
@@ -76,7 +78,7 @@ def start_latest_directory(
     state = latest_directory_state(read_topic_stream(spark, source))
     w = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.foreachBatch(_publish_versions(root)).start()
+    return w.foreachBatch(_publish_versions(spark, root)).start()
 
 
 def message_rate(envelopes: DataFrame) -> DataFrame:
@@ -98,5 +100,5 @@ def start_message_rate(
     rates = message_rate(read_topic_stream(spark, source))
     w = rates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.foreachBatch(_publish_versions(root)).start()
+    return w.foreachBatch(_publish_versions(spark, root)).start()
 

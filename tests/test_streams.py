@@ -9,13 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.operators.enrich import enrich
+from loanlake.operators.storage import OwnFolders
 from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport
-from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
-from loanlake.streaming.ingest import (
-    SinkCheckpointMismatch,
-    ingest_with_batch_report,
-    start_directory_ingest,
-)
+from loanlake.streaming.enrich import EnrichmentStore, read_enriched, start_stream_enrichment
+from loanlake.streaming.ingest import SinkCheckpointMismatch, start_directory_ingest
+from loanlake.streaming.landing import batch_report, compact, current_folders, read_landed, start_compactable_ingest
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
 from tests.expected_sql import normalise
 
@@ -75,13 +73,21 @@ def test_bounded_batches(spark, scratch):
         rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
     )
     write_transport(env.repartition(1), f"{scratch}/topic", batch_size=100)
-    report = ingest_with_batch_report(
-        spark, TopicSource(folder=f"{scratch}/topic", max_per_trigger=1), f"{scratch}/sink", f"{scratch}/ckpt", "bounded"
-    ).collect()
-    sizes = [r["messages"] for r in report]
-    assert sum(sizes) == 250 and max(sizes) <= 100 and min(sizes) >= 1
-    assert [r["batch_id"] for r in report] == sorted(r["batch_id"] for r in report)
-    assert _landed(spark, f"{scratch}/sink").count() == 250
+    source, sink, ckpt = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1), f"{scratch}/sink", f"{scratch}/ckpt"
+    start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
+    sizes = {r["batch_id"]: r["messages"] for r in batch_report(spark, sink).collect()}
+    assert sorted(sizes) == [0, 1, 2] and sorted(sizes.values()) == [50, 100, 100]
+    assert read_landed(spark, sink).count() == 250
+
+    # Merging changes the files, not the rows or the report, and a second merge does nothing.
+    assert compact(spark, sink) == 3 and compact(spark, sink) == 0
+    assert current_folders(spark, sink) == [(0, 2)]
+    assert {r["batch_id"]: r["messages"] for r in batch_report(spark, sink).collect()} == sizes
+    write_transport(env.limit(30), f"{scratch}/topic")
+    start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
+    assert read_landed(spark, sink).count() == 280
+    with pytest.raises(SinkCheckpointMismatch):
+        start_compactable_ingest(spark, source, sink, f"{scratch}/other", trigger=None)
 
 
 def test_latest_directory_state_keeps_newest_arrival(spark, messages, scratch):
@@ -121,6 +127,36 @@ def test_stream_enrichment_equals_batch_join(spark, messages, scratch):
     assert normalise(tuple(r) for r in got.select(*want.columns).collect()) == normalise(tuple(r) for r in want.collect())
 
 
+def test_stream_enrichment_starts_again_after_a_broken_first_copy(spark, messages, scratch, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    activity = spark.read.parquet(os.path.join(folder, "loan_activity.parquet"))
+    write_transport(messages, f"{scratch}/topic")
+    args = (spark, activity, TopicSource(folder=f"{scratch}/topic"), f"{scratch}/store", f"{scratch}/ckpt", None)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(EnrichmentStore, "_put", stop)  # the copy is written, but not yet made known
+        with pytest.raises(RuntimeError):
+            start_stream_enrichment(*args)
+    start_stream_enrichment(*args).awaitTermination()
+    assert read_enriched(spark, f"{scratch}/store").count() == activity.count()
+    assert read_enriched(spark, f"{scratch}/store").where("SchoolCode is not null").count() > 0
+
+
+def test_only_the_last_versions_of_a_run_stay(spark, scratch):
+    # Made-up folders for the test; the first is there before the run.
+    paths = [f"{scratch}/{name}" for name in "abcd"]
+    for path in paths:
+        spark.range(1).write.parquet(path)
+    own = OwnFolders(spark, keep=1)
+    own.replace([paths[0]], [paths[1]])
+    own.replace([paths[1]], [paths[2]])
+    own.replace([paths[2]], [paths[3]])
+    assert [os.path.exists(path) for path in paths] == [True, False, True, True]
+
+
 def test_timed_trigger_drains_the_topic(spark):
     from loanlake.plans.steps import timed_trigger_ingest
 
