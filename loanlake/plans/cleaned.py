@@ -20,7 +20,8 @@ from loanlake.sources.xlsx import decode_files, decoded_cells, first_sheets
 CLEANED_FILES = r"^cleaned/[^/]*\.(xls|xlsx)$"
 
 
-def _published_name(header: str) -> str:
+def published_name(header: str) -> str:
+    """Column of the activity table for a workbook's header."""
     return PUBLISHED_NAMES.get(header) or re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
 
 
@@ -34,7 +35,7 @@ def cleaned_rows(files: DataFrame, run_time: _dt.datetime, pattern: str = CLEANE
     cells = first_sheets(decoded_cells(decoded))
     headers = cells.where((F.col("row_no") == 1) & F.array_contains("cells", ID_HEADER)).select("path", F.col("cells").alias("header"))
     known = {**{v: k for k, v in PUBLISHED_NAMES.items()}, **{m: m for m in measure_columns()}, "quarter_start": "Quarter_Start", "quarter_end": "Quarter_End"}
-    further = {_published_name(h): h for h in header_names(headers, "header") if h not in known.values()}
+    further = {published_name(h): h for h in header_names(headers, "header") if h not in known.values()}
     amounts, measures = set(amount_columns()), set(measure_columns())
 
     def column(name: str, header: str):

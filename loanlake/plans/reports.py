@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions.numbers import COUNT_PATTERN, NUMBER_PATTERN, parse_amount, parse_count
@@ -35,10 +35,7 @@ from loanlake.sources.workbooks import (
     accepted_workbooks,
     clean_reports,
     clean_text,
-    data_rows,
     header_cells,
-    output_columns,
-    text_table,
     preamble_periods,
     rejected_workbooks,
     report_rows,
@@ -92,7 +89,8 @@ def published_form(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(*cols, *[F.col(f"`{c}`") for c in typed.columns if c not in known], *keep)
 
 
-def _stamp(run_time: _dt.datetime) -> str:
+def load_stamp(run_time: _dt.datetime) -> str:
+    """The load stamp of a run (UTC when the time carries a zone)."""
     if run_time.tzinfo is not None:
         run_time = run_time.astimezone(_dt.timezone.utc)
     return run_time.strftime(LOAD_STAMP_FORMAT)
@@ -104,7 +102,7 @@ def consolidate(typed: DataFrame, run_time: _dt.datetime) -> DataFrame:
     Every row of the run gets the same load stamp (UTC), and rows equal in every
     published column count once, across workbooks.
     """
-    return published_form(typed).withColumn("load_stamp", F.lit(_stamp(run_time))).distinct()
+    return published_form(typed).withColumn("load_stamp", F.lit(load_stamp(run_time))).distinct()
 
 
 def consolidate_activity(
@@ -208,6 +206,12 @@ def amount_parse_failures(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _form_hashes(columns: list[str]) -> list[Column]:
+    """128 bits that stand for a row's values, and for which of them are NULL."""
+    parts = [p for c in columns for p in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2")]
+
+
 def campus_suffix_merges(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Per (school code, quarter): rows of different campus suffixes that became one published row."""
     typed = clean_reports(files, cells)
@@ -215,10 +219,11 @@ def campus_suffix_merges(files: DataFrame, cells: DataFrame) -> DataFrame:
     rows = typed.where(key.isNotNull() & (F.length(key) >= 3)).withColumn("suffix", key_suffix(key))
     form = published_form(rows, keep=("suffix",))
     values = [c for c in form.columns if c != "suffix"]
-    grouped = form.groupBy("ope_id", "quarter_start").agg(
+    narrow = form.select("ope_id", "quarter_start", "suffix", *_form_hashes(values))
+    grouped = narrow.groupBy("ope_id", "quarter_start").agg(
         F.count_distinct("suffix").alias("suffixes"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*values)).alias("_distinct"),
+        F.count_distinct("_h1", "_h2").alias("_distinct"),
     )
     return grouped.select(
         F.col("ope_id").alias("school_code"),
@@ -268,10 +273,9 @@ def duplicate_rows_by_workbook(files: DataFrame, cells: DataFrame) -> DataFrame:
     text = clean_text(files, cells, facts).distinct()
     form = published_form(type_measures(text), keep=("path",))
     values = [c for c in form.columns if c != "path"]
-    # Rows meet by a 128-bit hash of their published form (with what is NULL in it), not by
-    # its 27 columns; a form is in another workbook when its smallest and largest path differ.
-    parts = [p for c in values for p in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
-    forms = form.select("path", F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2"))
+    # Rows meet by a hash of their published form, not by its 27 columns; a form is in
+    # another workbook when its smallest and largest path differ.
+    forms = form.select("path", *_form_hashes(values))
     spread = forms.groupBy("_h1", "_h2").agg((F.min("path") != F.max("path")).alias("_other"))
     shared = forms.join(spread, ["_h1", "_h2"])
     per_file = shared.groupBy("path").agg(
@@ -302,14 +306,14 @@ def cleaned_output_names(files: DataFrame, folder_pattern: str = LANDING_FOLDER_
     return acc.select("path", "output_name", (n > 1).alias("collides"))
 
 
-def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) -> DataFrame:
+def load_summary(files: DataFrame, cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """One row describing a consolidation run, from listing to published rows.
 
-    The per-file facts are computed once; rows read come from the narrow row-number
-    columns; rows cleaned and rows published are two distinct counts of one aggregation
-    over a single pass of the data rows.  Only the seven counts reach the driver.
+    Rows read come from the narrow row-number columns.  Different cleaned rows are counted
+    by published form: the forms are the rows published, their counts add up to the rows
+    cleaned.  Only the seven counts reach the driver.
     """
-    facts = materialize(workbook_facts(files, cells))
+    facts = facts if facts is not None else materialize(workbook_facts(files, cells))
     loaded = valid_facts(facts).select("path")
     files_listed = files.count()
     accepted = facts.agg(
@@ -322,14 +326,10 @@ def load_summary(files: DataFrame, cells: DataFrame, run_time: _dt.datetime) ->
         .join(loaded, "path", "left_semi")
         .count()
     )
-    columns = output_columns(valid_facts(facts))
-    text = text_table(data_rows(facts, cells, columns), columns)
-    keyed = text.withColumn("_cleaned_key", F.struct(*[F.col(c) for c in text.columns]))
-    published = published_form(type_measures(keyed), keep=("_cleaned_key",))
-    values = [c for c in published.columns if c != "_cleaned_key"]
-    counts = published.agg(
-        F.count_distinct("_cleaned_key").alias("rows_cleaned"),
-        F.count_distinct(F.struct(*values)).alias("rows_published"),
+    published = published_form(clean_reports(files, cells, facts))
+    forms = published.groupBy(*[F.col(f"`{c}`") for c in published.columns]).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = forms.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows_cleaned"), F.count(F.lit(1)).alias("rows_published")
     ).first()
     row = (
         files_listed,
@@ -424,20 +424,19 @@ def cleaned_output_names_report(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned_output_names(read_table(spark, folder, FILES))
 
 
-def file_outcomes(files: DataFrame, cells: DataFrame) -> DataFrame:
+def file_outcomes(facts: DataFrame) -> DataFrame:
     """Per accepted workbook: ``loaded`` or ``rejected: <cause>``."""
-    return workbook_facts(files, cells).select(
-        "path", F.coalesce(F.concat(F.lit("rejected: "), "cause"), F.lit("loaded")).alias("outcome")
-    )
+    return facts.select("path", F.coalesce(F.concat(F.lit("rejected: "), "cause"), F.lit("loaded")).alias("outcome"))
 
 
 def load_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """One-row run summary; the per-file outcomes are written as a table beside it."""
     files, cells = _inputs(spark, folder)
     work = work_folder(spark, "load_summary")
-    file_outcomes(files, cells).write.parquet(f"{work}/file_outcomes")
+    facts = materialize(workbook_facts(files, cells))
+    file_outcomes(facts).write.parquet(f"{work}/file_outcomes")
     print(f"per-file outcomes of the run: {work}/file_outcomes")
-    return load_summary(files, cells, DEFAULT_RUN_TIME)
+    return load_summary(files, cells, facts)
 
 
 # --- expected-result SQL over the table folder -------------------------------------------------

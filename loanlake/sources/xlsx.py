@@ -151,7 +151,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "sheet", "sheet_no", "row_no", "cells", "error"])
 
 
-def _relative_path(root: str):
+def relative_path(root: str):
     """Column: the ``path`` URI of a binaryFile row with everything up to ``root/`` removed."""
     tail = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     return F.substring_index(F.col("path"), tail, -1)
@@ -161,7 +161,7 @@ def list_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     """Files under ``root`` as (path relative to root, length, modified); contents are not read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
-        _relative_path(root).alias("path"), F.col("length"), F.col("modificationTime").alias("modified")
+        relative_path(root).alias("path"), F.col("length"), F.col("modificationTime").alias("modified")
     )
 
 
@@ -177,7 +177,7 @@ def read_workbook_cells(spark: SparkSession, root: str, paths: DataFrame | None
     the files decoded.  Output: path (relative to root), sheet, row_no, cells, error.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = files.select(_relative_path(root).alias("path"), "content")
+    rel = files.select(relative_path(root).alias("path"), "content")
     if paths is not None:
         rel = rel.join(paths.select("path"), "path", "left_semi")
     return decode_files(rel)

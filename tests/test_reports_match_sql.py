@@ -9,6 +9,7 @@ from loanlake.plans import directory as D
 from loanlake.plans import enrichment as E
 from loanlake.plans import metrics as M
 from loanlake.plans import reports as R
+from loanlake.plans import revisions as V
 from loanlake.plans import steps as P
 from loanlake.sources import directory as DS
 from loanlake.streaming import jobs as S
@@ -66,6 +67,7 @@ WORKBOOK_CASES = [
     (R.clean_reports_report, R.CLEAN_REPORTS_SQL),
     (R.amount_parse_failures_report, R.AMOUNT_PARSE_FAILURES_SQL),
     (R.consolidate_activity_job, R.CONSOLIDATE_ACTIVITY_SQL),
+    (V.apply_report_revisions_job, V.REVISED_ACTIVITY_SQL),
     (P.report_preamble_rows, P.REPORT_PREAMBLE_ROWS_SQL),
     (P.preamble_text, P.PREAMBLE_TEXT_SQL),
     (P.load_stamp_epochs, P.LOAD_STAMP_EPOCHS_SQL),

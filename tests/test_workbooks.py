@@ -246,7 +246,7 @@ def test_load_summary_counts(workbook_case):
         row += [_cents(values[m]) if m in amounts else values[m] for m in measure_columns()]
         published.add(tuple(row) + t[1 + len(columns):])
     rows_read = sum(1 for p, c in status.items() if c is None for n in grid[p]["Quarterly Activity"] if n >= 7)
-    got = R.load_summary(files, cells, R.DEFAULT_RUN_TIME).first().asDict()
+    got = R.load_summary(files, cells).first().asDict()
     assert got == {
         "files_listed": len(file_rows),
         "files_accepted": len(status),
