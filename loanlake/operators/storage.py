@@ -169,6 +169,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once into a Parquet table of its own work folder, and read back.
+
+    For large intermediate tables: later uses read only the columns and row groups they need.
+    """
+    df.write.parquet(path := work_folder(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _write_staged(df: DataFrame, target: str, partition_by: list[str] | None = None):
     """Write ``df`` to a staging folder beside ``target``; return (staging path, rows written)."""
     staging = _staging_path(target)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.numbers import parse_count
 from loanlake.functions.text import strip_key_suffix
 from loanlake.layouts import ID_HEADER, amount_columns, measure_columns
-from loanlake.operators.storage import materialize, publish_verified, work_folder
+from loanlake.operators.storage import publish_verified, work_folder, written
 from loanlake.plans.reports import DEFAULT_RUN_TIME, LOAD_STAMP_FORMAT, PUBLISHED_NAMES
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.workbooks import header_names
@@ -31,7 +31,7 @@ def cleaned_rows(files: DataFrame, run_time: _dt.datetime, pattern: str = CLEANE
     Columns align by header name; those that a workbook lacks are NULL and further ones are
     kept.  Rows equal in all columns count once across workbooks.
     """
-    decoded = materialize(decode_files(files.where(F.col("path").rlike(pattern))))
+    decoded = written(decode_files(files.where(F.col("path").rlike(pattern))), "decoded_workbooks")
     cells = first_sheets(decoded_cells(decoded))
     headers = cells.where((F.col("row_no") == 1) & F.array_contains("cells", ID_HEADER)).select("path", F.col("cells").alias("header"))
     known = {**{v: k for k, v in PUBLISHED_NAMES.items()}, **{m: m for m in measure_columns()}, "quarter_start": "Quarter_Start", "quarter_end": "Quarter_End"}

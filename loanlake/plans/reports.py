@@ -25,7 +25,7 @@ from loanlake.layouts import (
     header_mapping,
     measure_columns,
 )
-from loanlake.operators.storage import materialize, publish_verified, work_folder
+from loanlake.operators.storage import materialize, publish_verified, work_folder, written
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.xlsx import decoded_cells, list_workbook_files, read_workbook_cells
 from loanlake.sources.xlsx_sink import write_workbooks
@@ -157,10 +157,10 @@ def write_cleaned_workbooks(
 
 
 def _folder_inputs(spark: SparkSession, raw_root: str):
-    """Listing and decoded cells of the accepted workbooks under a raw report folder."""
+    """Listing and cells of the accepted workbooks under a raw report folder, each decoded once."""
     files = list_workbook_files(spark, raw_root)
     accepted = accepted_workbooks(files, RAW_FOLDER_PATTERN).select("path")
-    return files, decoded_cells(read_workbook_cells(spark, raw_root, accepted))
+    return files, decoded_cells(written(read_workbook_cells(spark, raw_root, accepted), "decoded_workbooks"))
 
 
 def run_clean_reports(spark: SparkSession, raw_root: str, cleaned_root: str) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """Decoding workbook files into cell grids on the executors.
 
 ``read_workbook_cells`` lists a folder with Spark's ``binaryFile`` source and decodes
-each ``.xlsx`` file inside a ``mapInPandas`` task: an ``.xlsx`` file is a ZIP of XML
+each ``.xlsx`` file inside a ``mapInArrow`` task: an ``.xlsx`` file is a ZIP of XML
 parts, read with ``zipfile`` and ``xml.etree``.  Only cell values are kept: shared and
 inline strings, numbers as stored, booleans, cached formula results; a cell keeps its
 column position even when cells before it are absent.  The output is one row per sheet
@@ -19,19 +19,23 @@ from __future__ import annotations
 import io
 import re
 import sys
+import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest decompressed size of one workbook part that is decoded.
-MAX_PART_BYTES = 512 * 1024 * 1024
+# Sheet rows passed on at once, and decoded bytes of a file held in memory before they go to the task's disk.
+BATCH_ROWS = 5_000
+SPOOL_BYTES = 32 << 20
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = f"{{{_NS['m']}}}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
@@ -40,6 +44,10 @@ _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 # the executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ARROW_SCHEMA = pa.schema({
+    "path": pa.string(), "sheet": pa.string(), "sheet_no": pa.int32(), "row_no": pa.int32(),
+    "cells": pa.list_(pa.string()), "error": pa.string(),
+})
 DECODED_SCHEMA = "path string, sheet string, sheet_no int, row_no int, cells array<string>, error string"
 
 
@@ -50,29 +58,33 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _read_part(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise ValueError(f"part {name} is larger than {MAX_PART_BYTES} bytes")
-    return z.read(name)
+def _elements(z: zipfile.ZipFile, part: str, tag: str, parent: str) -> Iterator[ET.Element]:
+    """The elements ``tag`` right under ``parent`` in a part, one by one: only the current one is in memory."""
+    with z.open(part) as stream:
+        above = None
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start" and node.tag == _MAIN + parent:
+                above = node
+            elif event == "end" and node.tag == _MAIN + tag and above is not None:
+                yield node
+                above.clear()
 
 
 def _text_of(node) -> str:
     """Concatenated text of a string item: plain <t> or rich-text runs <r><t>."""
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return "".join(t.text or "" for t in node.iter(_MAIN + "t"))
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(_read_part(z, "xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.findall("m:si", _NS)]
+    return [_text_of(si) for si in _elements(z, "xl/sharedStrings.xml", "si", "sst")]
 
 
 def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, part path) in workbook order."""
-    book = ET.fromstring(_read_part(z, "xl/workbook.xml"))
-    rels = ET.fromstring(_read_part(z, "xl/_rels/workbook.xml.rels"))
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iter(_PKG_REL)}
     out = []
     for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
@@ -103,12 +115,8 @@ def decode_xlsx(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = _shared_strings(z)
         for sheet_no, (name, part) in enumerate(_sheet_parts(z), start=1):
-            root = ET.fromstring(_read_part(z, part))
-            data_node = root.find("m:sheetData", _NS)
-            if data_node is None:
-                continue
             next_row = 1
-            for row in data_node.findall("m:row", _NS):
+            for row in _elements(z, part, "row", "sheetData"):
                 row_no = int(row.get("r")) if row.get("r") else next_row
                 next_row = row_no + 1
                 cells: dict[int, str | None] = {}
@@ -124,7 +132,10 @@ def decode_xlsx(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]
 
 
 def _decode_xls(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
-    import xlrd  # only present where legacy workbooks must be read
+    try:
+        import xlrd  # only present where legacy workbooks must be read
+    except ImportError:
+        raise ValueError("legacy .xls needs the xlrd package on the executors")
 
     book = xlrd.open_workbook(file_contents=data)
     for sheet_no, sheet in enumerate(book.sheets(), start=1):
@@ -133,22 +144,34 @@ def _decode_xls(data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]
             yield sheet.name, sheet_no, r + 1, values
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows_of(path: str, data: bytes) -> Iterator[tuple[str, int, int, list[str | None]]]:
+    legacy = path.endswith(".xls") and data[:2] != b"PK"  # many .xls files are zip packages all the same
+    return _decode_xls(data) if legacy else decode_xlsx(data)
+
+
+def _decode_file(path: str, data: bytes) -> Iterator[pa.RecordBatch]:
+    """All rows of a file, or one row with the reason if any of it can't be decoded.
+
+    Rows wait in a spool until the whole file is known to be sound.
+    """
+    with tempfile.SpooledTemporaryFile(SPOOL_BYTES) as spool:
+        try:
+            with pa.ipc.new_stream(pa.PythonFile(spool, "w"), _ARROW_SCHEMA) as out:
+                for rows in batched(_rows_of(path, data), BATCH_ROWS):
+                    sheet, sheet_no, row_no, cells = zip(*rows)
+                    columns = [[path] * len(rows), sheet, sheet_no, row_no, cells, [None] * len(rows)]
+                    out.write_batch(pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA))
+        except Exception as exc:  # a broken file becomes a reject, not a failed job
+            yield pa.RecordBatch.from_pylist([{"path": path, "error": f"{type(exc).__name__}: {exc}"}], _ARROW_SCHEMA)
+            return
+        spool.seek(0)
+        yield from pa.ipc.open_stream(pa.PythonFile(spool, "r"))
+
+
+def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                if path.endswith(".xls") and bytes(content[:2]) != b"PK":  # many are zip packages all the same
-                    try:
-                        rows = list(_decode_xls(bytes(content)))
-                    except ImportError:
-                        raise ValueError("legacy .xls needs the xlrd package on the executors")
-                else:
-                    rows = list(decode_xlsx(bytes(content)))
-                out.extend((path, s, k, n, cells, None) for s, k, n, cells in rows)
-            except Exception as exc:  # a broken file becomes a reject, not a failed job
-                out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "sheet", "sheet_no", "row_no", "cells", "error"])
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            yield from _decode_file(path.as_py(), content.as_py() or b"")
 
 
 def relative_path(root: str):
@@ -167,7 +190,7 @@ def list_workbook_files(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Decoded cell grids of workbook files given as (path, content)."""
-    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def read_workbook_cells(spark: SparkSession, root: str, paths: DataFrame | None = None) -> DataFrame:

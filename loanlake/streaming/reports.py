@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.layouts import ACTIVITY_COLUMNS, RAW_FOLDER_PATTERN
-from loanlake.operators.storage import materialize, work_folder
+from loanlake.operators.storage import materialize, work_folder, written
 from loanlake.plans.cleaned import published_name
 from loanlake.plans.reports import DEFAULT_RUN_TIME, load_stamp, published_form
 from loanlake.sources.messages import TopicSource
@@ -37,7 +37,7 @@ def activity_rows(files: DataFrame, pattern: str = RAW_FOLDER_PATTERN) -> tuple[
     """(published rows without a load stamp, skipped files with the cause) of raw workbooks (path, content)."""
     nothing = F.lit(None).cast("long").alias("length"), F.lit(None).cast("timestamp").alias("modified")
     accepted = accepted_workbooks(files.select("path", *nothing), pattern).select("path", "length", "modified")
-    decoded = materialize(decode_files(files.join(accepted, "path", "left_semi")))
+    decoded = written(decode_files(files.join(accepted, "path", "left_semi")), "decoded_workbooks")
     listing, cells = materialize(accepted), decoded_cells(decoded)
     facts = materialize(workbook_facts(listing, cells, pattern))
     form = published_form(clean_reports(listing, cells, facts))

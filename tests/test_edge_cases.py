@@ -105,6 +105,9 @@ def test_a_flat_folder_is_cleaned_whole_and_again(spark, scratch):
         with open(f"{scratch}/cleaned/cleaned_r7.xlsx", "rb") as f:
             cells = [c for row in decode_xlsx(f.read()) for c in row[-1]]
         assert recipients in cells
+    # What later steps read are decoded cells, not the workbooks again.
+    _, cells = reports._folder_inputs(spark, f"{scratch}/raw")
+    assert "MapInArrow" not in cells._jdf.queryExecution().toString() and cells.count() == 60 * 7
 
 
 def test_cleaned_workbooks_align_by_name_and_keep_further_columns(spark, scratch):
