@@ -93,13 +93,17 @@ def source_schema(docs: DataFrame) -> str:
     return f"anchor long, key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, at long, n int, again boolean"
 
 
-def judged(rows: DataFrame, within: bool) -> DataFrame:
-    """(anchor, doc_id, at, n, again, branches): ``again`` now tells of earlier equals anywhere, ``branches`` of other rows with the anchor."""
+def judged(rows: DataFrame, within: bool, crowd: int | None = None) -> DataFrame:
+    """(anchor, doc_id, at, n, again, branches): ``again`` now tells of earlier equals anywhere, ``branches`` of other rows with the anchor.
+
+    With ``crowd``, ``crowded`` tells of anchors with more rows than that.
+    """
     earliest = Window.partitionBy("anchor", "key").orderBy(F.col("doc_id").asc_nulls_first(), *["at"] * within)
     anchor = Window.partitionBy("anchor")
     again = F.col("again") | (F.rank().over(earliest) > 1)
     branches = F.min("key").over(anchor) != F.max("key").over(anchor)
-    return rows.select("anchor", "doc_id", "at", "n", again.alias("again"), branches.alias("branches"))
+    crowded = [] if crowd is None else [(F.count(F.lit(1)).over(anchor) > crowd).alias("crowded")]
+    return rows.select("anchor", "doc_id", "at", "n", again.alias("again"), branches.alias("branches"), *crowded)
 
 
 def by_text(found: DataFrame, name: str, *more: str) -> DataFrame:

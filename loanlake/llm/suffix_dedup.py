@@ -5,7 +5,9 @@ Only text that can repeat reaches a suffix array: pieces of the texts (see
 pieces whose anchor stands nowhere else can't hold a repeat.  The others are dealt by
 anchor to shards of bounded size.  A shard's suffix array and common prefixes bring equal
 strings together; where the pieces of an anchor fill several shards, the strings of
-each are looked up by binary search in the sorted strings of those before.
+each are looked up by binary search in the sorted strings of those before.  Pieces of a
+crowded anchor are dealt as single windows, each by its own hash, so that no shard has to
+hold or search all that very many documents have around a common phrase.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ANCHOR_BYTES = 16
 # Text of a row taken at once, and the text of a shard.
 CHUNK_BYTES, SHARD_BYTES = 1 << 20, 2 << 20
+# An anchor with more pieces than this is crowded.
+CROWD = 5_000
 
 
 def _pieces(size: int):
@@ -45,18 +49,33 @@ def _pieces(size: int):
 
 
 def _contents(size: int):
+    """The text of each piece to compare, or of each window of a piece with a crowded anchor."""
+
+    def row_batch(anchor, doc_id, at, again, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        content = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        return pa.record_batch({"anchor": anchor, "doc_id": doc_id, "at": at, "again": again, "text": content})
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in A.slices(batches):
+        for batch in A.slices(batches, size=CHUNK_BYTES):
             text, bounds = A.flat(batch.column("text"))
             at, n = P.places_of(batch.column("look"), bounds)
-            anchor = batch.column("look").flatten().field(2)
+            anchor, crowded = (batch.column("look").flatten().field(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+            single = P.windows_of(at[crowded], n[crowded])
+            windows = np.ndarray((len(text) - size + 1, size), np.uint8, text, strides=(1, 1)) if len(single) else None
+            for i in range(0, len(single), CHUNK_BYTES):
+                part = single[i : i + CHUNK_BYTES]
+                key = A.hash_spans(text, part, part + size)
+                rows = P.source_rows(batch, bounds, part, np.ones(len(part)), key, key, False)
+                columns = (rows.column(c) for c in ("anchor", "doc_id", "at", "again"))
+                yield row_batch(*columns, windows[part].ravel(), np.arange(len(part) + 1) * size)
+
+            at, n, anchor = at[~crowded], n[~crowded], anchor[~crowded]
             row = np.searchsorted(bounds, at, "right") - 1
-            ends = np.cumsum(n + size - 1)
-            offsets = np.concatenate([[0], ends])
+            offsets = np.concatenate([[0], np.cumsum(n + size - 1)])
             data = text[np.repeat(at - offsets[:-1], n + size - 1) + np.arange(offsets[-1])]
-            content = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
             position = batch.column("tag").to_numpy()[row] << P.PLACE_BITS | at - bounds[row]
-            yield pa.record_batch({"anchor": anchor, "doc_id": batch.column("doc_id").take(pa.array(row)), "at": pa.array(position), "text": content})
+            ids = batch.column("doc_id").take(pa.array(row))
+            yield row_batch(pa.array(anchor), ids, pa.array(position), pa.array(np.zeros(len(at), bool)), data, offsets)
 
     return run
 
@@ -98,6 +117,7 @@ def _shards(size: int):
             least = np.array([ids[int(i)] for i in row[own]], object) if len(own) else np.zeros(0, object)
             before.append((strings[order[own]], least))
 
+            again[bounds[:-1][batch.column("again").to_numpy(zero_copy_only=False)]] = True  # single windows known as repeats
             starts, ends, runs = A.spans(again[:-8], bounds)
             row = np.repeat(np.arange(batch.num_rows), np.diff(runs))
             at = batch.column("at").to_numpy()[row] + starts - bounds[row]
@@ -139,10 +159,10 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 50) -> DataFrame:
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.octet_length("text") - size, F.lit(0)), F.lit(CHUNK_BYTES)))
     parts = docs.where(F.octet_length("text") >= size).select("doc_id", "tag", "text", start.alias("start"))
     parts = parts.withColumn("text", F.substring("text", F.col("start") + 1, F.lit(CHUNK_BYTES + size - 1)))
-    found = P.judged(parts.mapInArrow(_pieces(size), P.source_schema(docs)), False)
+    found = P.judged(parts.mapInArrow(_pieces(size), P.source_schema(docs)), False, CROWD)
     found = stored(found.where("again or branches"), "repeated-pieces")
-    look = P.with_places(docs, P.by_text(found.where("not again"), "look", "anchor"), "inner")
-    content = look.mapInArrow(_contents(size), f"anchor long, doc_id {id_type}, at long, text binary")
+    look = P.with_places(docs, P.by_text(found.where("not again"), "look", "anchor", "crowded"), "inner")
+    content = look.mapInArrow(_contents(size), f"anchor long, doc_id {id_type}, at long, again boolean, text binary")
     content = content.repartition("anchor").sortWithinPartitions("anchor", F.col("doc_id").asc_nulls_first())
     single = content.mapInArrow(_shards(size), f"doc_id {id_type}, at long, n int")
     drop = P.by_text(found.where("again").select("doc_id", "at", "n").union(single), "drop")

@@ -78,8 +78,9 @@ def test_word_passages(docs, rows):
     assert _by_id(substring_dedup.drop_repeated_passages(docs), "text", "n_words", "n_removed") == want
 
 
-@pytest.mark.parametrize("shard", [2 << 20, 500])
-def test_byte_passages(docs, rows, monkeypatch, shard):
+@pytest.mark.parametrize("shard,crowd", [(2 << 20, 5000), (500, 5000), (500, 2), (2 << 20, 1)])
+def test_byte_passages(docs, rows, monkeypatch, shard, crowd):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
     monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 1000 if shard == 500 else 1 << 20)
     parts = {i: (t or "").encode() for i, t in rows}
