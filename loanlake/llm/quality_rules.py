@@ -67,16 +67,16 @@ def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def judge_documents(
-    docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20, min_docs: int = 20, max_doc_pct: float = 1.0, min_left_pct: int = 30
+    docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20, min_docs: int = 20, min_left_pct: int = 30
 ) -> DataFrame:
     """Per document: doc_id, its counts, ``n_common_words``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_pct`` percent of
     them in five-word windows that the text repeats.  A line is common if at least
-    ``min_docs`` different texts of its source have it and they are over ``max_doc_pct``
-    percent of the source's documents.  A document is kept if it passes the base rules and
-    at least ``min_left_pct`` percent of its words, and ``min_words`` of them, are outside
-    common lines.  A null text has no words and fails; null is a source like any other;
+    ``min_docs`` different texts of its source have it, however large the source is: a share
+    of the source would let a template pass in a large one.  A document is kept if it passes
+    the base rules and at least ``min_left_pct`` percent of its words, and ``min_words`` of
+    them, are outside common lines.  A null text has no words and fails; null is a source like any other;
     every input row gives a row.
     """
     facts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("content"), "text")
@@ -85,10 +85,8 @@ def judge_documents(
     facts = stored(facts.mapInArrow(_facts, schema), "text-facts")
 
     lines = facts.select("row", "source", "content", F.inline("lines"))
-    sizes = facts.groupBy("source").agg(F.count(F.lit(1)).alias("docs")).withColumnRenamed("source", "host")
     common = lines.groupBy("source", "line").agg(F.count_distinct("content").alias("texts")).where(F.col("texts") >= min_docs)
-    common = common.join(sizes, F.col("source").eqNullSafe(F.col("host"))).where(F.col("texts") * 100 > F.col("docs") * max_doc_pct)
-    common = common.select("host", F.col("line").alias("common_line"))
+    common = common.select(F.col("source").alias("host"), F.col("line").alias("common_line"))
     hits = lines.join(common, (F.col("line") == F.col("common_line")) & F.col("source").eqNullSafe(F.col("host")))
     hits = hits.groupBy("row").agg(F.sum("words").alias("n_common_words"))
 

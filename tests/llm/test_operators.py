@@ -190,6 +190,15 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept.pop(99) == (True, False) and all(not k for k, _ in kept.values())
 
 
+def test_common_lines_are_found_in_sources_of_any_size(spark):
+    page = "\n".join(f"menu entry {i} of part {i}" for i in range(9))
+    pages = [(i, f"{page}\nvisitor {i}", "s") for i in range(25)]  # no five words stand twice in one page
+    others = [(i, " ".join(f"w{i}x{j}" for j in range(12)), "s") for i in range(100, 3100)]
+    for rows in (pages, pages + others, pages + [(i, others[0][1], "s") for i in range(100, 3100)]):
+        kept = _by_id(quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")), "kept")
+        assert all(k == (i >= 100,) for i, k in kept.items())
+
+
 def test_languages(spark):
     rnd = random.Random(3)
     letters = {"a": "etaoinshr", "b": "zwkyxjqvb", "c": "äöüßdlmcu"}
