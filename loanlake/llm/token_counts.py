@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import sys
 import types
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,8 @@ CACHE = "digest string, tokenizer string, n_tokens long"
 MOST_TOKENIZER_BYTES = 64 << 20
 # Words whose counts a worker remembers (about 60 MB), and the text it splits at once.
 REMEMBERED_WORDS, SLICE_BYTES = 400_000, 1 << 20
+# Python takes U+001C to U+001F for white space; to a tokenizer they are text like any other.
+_SEPARATOR, _WORD = re.compile(r"[\x1c-\x1f]"), re.compile(r"[\S\x1c-\x1f]+")
 
 
 def _worker_state(tokenizer: str, definition) -> tuple:
@@ -45,6 +48,10 @@ def _worker_state(tokenizer: str, definition) -> tuple:
     return kept["model"], kept["known"]
 
 
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text) if _SEPARATOR.search(text) else text.split()
+
+
 def _encode(definition, tokenizer: str, by_word: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = _worker_state(tokenizer, definition)
@@ -55,7 +62,7 @@ def _encode(definition, tokenizer: str, by_word: bool):
         for batch in slices(batches, size=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             if by_word:
-                texts = [x.split() for x in texts]
+                texts = [_words(x) for x in texts]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 new = [w for w in set().union(*texts) if w not in known]

@@ -233,6 +233,15 @@ def test_token_counts(docs, rows, scratch):
     assert docs.sparkSession.read.parquet(f"{scratch}/counts").count() == 2 * len({t or "" for _, t in rows})
 
 
+def test_words_are_split_only_where_the_tokenizer_splits(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = Tokenizer.from_file(path)
+    # Made up for the test: control characters and every kind of white space between words.
+    texts = {c: f"abc{chr(c)}def {chr(c)} it's{chr(c)}" for c in range(1, 0x3001) if c < 33 or chr(c).isspace() or c in (0x180E, 0x200B)}
+    counts = token_counts.count_tokens(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), path, by_word=True)
+    assert _by_id(counts, "n_tokens") == {c: (len(model.encode(t, add_special_tokens=False)),) for c, t in texts.items()}
+
+
 def test_hashes_of_equal_windows_are_equal():
     h = np.arange(50, dtype=np.uint64) % np.uint64(7)
     for size in range(1, 20):
