@@ -81,6 +81,7 @@ def _shards(size: int):
             head[1:] = group[1:] != group[:-1]
             heads = np.flatnonzero(head)
             first = np.minimum.reduceat(doc[row], heads)
+            first_row = np.minimum.reduceat(row, heads)  # within an anchor, rows are sorted by doc_id
             again = np.zeros(len(text), bool)
             again[order[doc[row] > np.repeat(first, np.diff(heads, append=len(order)))]] = True
 
@@ -94,9 +95,9 @@ def _shards(size: int):
                     again[order[own[found][earlier]]] = True
             if anchor[-1] != last:
                 last, before = anchor[-1], []
-            own = heads[anchor[row[heads]] == last]
-            least = np.array([ids[int(i)] for i in row[own]], object) if len(own) else np.zeros(0, object)
-            before.append((strings[order[own]], least))
+            own = anchor[first_row] == last
+            least = np.array([ids[int(i)] for i in first_row[own]], object) if own.any() else np.zeros(0, object)
+            before.append((strings[order[heads[own]]], least))
 
             starts, ends, runs = A.spans(again[:-8], bounds)
             row = np.repeat(np.arange(batch.num_rows), np.diff(runs))

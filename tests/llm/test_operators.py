@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -89,6 +90,14 @@ def test_byte_passages(docs, rows, monkeypatch, shard):
     assert {i: (bytes(k), n, s) for i, (k, n, s) in got.items()} == want
 
 
+def test_a_string_on_both_sides_of_a_shard_border_is_compared_with_its_first_document():
+    shared = bytes(range(60, 110))
+    shard = lambda *rows: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc_id", "at", "text"])
+    shards = [shard((5, 1, 0, shared + b"z"), (5, 2, 0, shared + b"a")), shard((5, 2, 100, shared + b"m"), (5, 3, 0, b"-" + shared))]
+    found = [tuple(r.values()) for b in suffix_dedup._shards(50)(shards) for r in b.to_pylist()]
+    assert found == [(2, 0, 1), (2, 100, 1), (3, 1, 1)]
+
+
 def test_suffix_array_and_common_prefixes():
     for text in (b"abcabcabcxabcabc" * 20, b"a" * 300, bytes(np.random.default_rng(0).integers(97, 99, 900, np.uint8))):
         flat = np.frombuffer(text + bytes(8), np.uint8).copy()
