@@ -2,7 +2,7 @@
 
 A document fails the base rules if it is very short or largely repeats itself.  Beside
 them, lines that many different texts of one source share are taken for boilerplate:
-they don't count as content, and a document of which too little is left is rejected.
+they are removed from the text, and a document of which too little is left is rejected.
 Copies of one text count once, so that a copied document doesn't condemn its own lines.
 Only line hashes are shuffled, counted on the map side first.
 """
@@ -30,7 +30,7 @@ FACTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repe
 
 
 def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each text, and its different lines as (hash, words)."""
+    """Counts of each text, and its different lines as (hash, words, places among the text's lines)."""
     for batch in A.slices(batches):
         text, bounds = A.flat(batch.column("text"))
         rows = batch.num_rows
@@ -56,12 +56,17 @@ def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, new, inverse = np.unique(A.mix(key, line_row.astype(np.uint64)), return_index=True, return_inverse=True)
         size = np.bincount(inverse, word_to - word_from, len(new)).astype(np.int32)
         order = np.argsort(line_row[new], kind="stable")
-        lines = pa.StructArray.from_arrays([A.signed(key[new][order]), pa.array(size[order])], ["line", "words"])
+        breaks = np.concatenate([[0], np.cumsum(body == 10)])
+        number = (breaks[line_starts] - breaks[bounds[line_row]]).astype(np.int32)
+        group = np.argsort(order)[inverse]
+        ends = np.cumsum(np.bincount(group, minlength=len(new)))
+        places = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(number[np.argsort(group, kind="stable")]))
+        lines = pa.StructArray.from_arrays([A.signed(key[new][order]), pa.array(size[order]), places], ["line", "words", "places"])
         offsets = pa.array(np.searchsorted(line_row[new][order], np.arange(rows + 1)).astype(np.int32))
 
         chars = A.row_sums(~A.SPACE[body] & ((body & 0xC0) != 0x80), bounds)
         counts = [np.diff(first), chars, A.row_sums(SYMBOL[body], bounds), dup_lines, A.row_sums(repeated, first)]
-        out = {c: batch.column(c) for c in ("row", "doc_id", "source", "content")}
+        out = {c: batch.column(c) for c in ("row", "doc_id", "source", "content", "text")}
         out |= {f.split()[0]: pa.array(x.astype(np.int64)) for f, x in zip(FACTS.split(", "), counts)}
         yield pa.record_batch(out | {"lines": pa.ListArray.from_arrays(offsets, lines)})
 
@@ -69,7 +74,7 @@ def _facts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def judge_documents(
     docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20, min_docs: int = 20, min_left_pct: int = 30
 ) -> DataFrame:
-    """Per document: doc_id, its counts, ``n_common_words``, ``base_failed`` and ``kept``.
+    """Per document: doc_id, its counts, ``n_common_words``, ``base_failed``, ``kept`` and ``text`` without common lines.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_pct`` percent of
     them in five-word windows that the text repeats.  A line is common if at least
@@ -81,23 +86,27 @@ def judge_documents(
     """
     facts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.xxhash64("text").alias("content"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {id_type}, source string, content long, {FACTS}, lines array<struct<line: long, words: int>>"
+    schema = f"row long, doc_id {id_type}, source string, content long, text string, {FACTS}, lines array<struct<line: long, words: int, places: array<int>>>"
     facts = stored(facts.mapInArrow(_facts, schema), "text-facts")
 
     lines = facts.select("row", "source", "content", F.inline("lines"))
     common = lines.groupBy("source", "line").agg(F.count_distinct("content").alias("texts")).where(F.col("texts") >= min_docs)
     common = common.select(F.col("source").alias("host"), F.col("line").alias("common_line"))
     hits = lines.join(common, (F.col("line") == F.col("common_line")) & F.col("source").eqNullSafe(F.col("host")))
-    hits = hits.groupBy("row").agg(F.sum("words").alias("n_common_words"))
+    hits = hits.groupBy("row").agg(F.sum("words").alias("n_common_words"), F.flatten(F.collect_list("places")).alias("drop"))
 
     judged = facts.drop("lines", "source", "content").join(hits, "row", "left").drop("row")
     judged = judged.withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     left = F.col("n_words") - F.col("n_common_words")
     kept = ~failed & (left >= min_words) & (100 * left >= min_left_pct * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", kept)
+    parts = F.split("text", "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("drop"))
+    text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda p: F.get(parts, p)), "\n"))
+    counts = [c for c in judged.columns if c not in ("text", "drop")]
+    return judged.select(*counts, failed.alias("base_failed"), kept.alias("kept"), text.alias("text"))
 
 
 def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts that the rules use and the verdict."""
-    return judge_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return judge_documents(spark.read.parquet(f"{folder}/documents.parquet")).drop("text")

@@ -208,6 +208,13 @@ def test_common_lines_are_found_in_sources_of_any_size(spark):
         assert all(k == (i >= 100,) for i, k in kept.items())
 
 
+def test_common_lines_are_removed_from_the_text(spark):
+    text = lambda i, menu: f"{menu}\n\nown line {i}\n{menu}\nlast {i}\n"
+    rows = [(i, text(i, "  Menu of the site" if i % 2 else "menu OF the site "), "s" if i % 3 else None) for i in range(90)] + [(99, text(99, "menu of the site"), "t"), (100, None, "s")]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert _by_id(judged, "text") == {i: (t if i > 90 else f"\nown line {i}\nlast {i}\n",) for i, t, _ in rows}
+
+
 def test_languages(spark):
     rnd = random.Random(3)
     letters = {"a": "etaoinshr", "b": "zwkyxjqvb", "c": "äöüßdlmcu"}
