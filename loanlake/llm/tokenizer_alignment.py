@@ -32,9 +32,9 @@ from loanlake.llm.tables import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Links that a task gathers before it writes their bitmaps, and the most documents of such a block.
-BLOCK_LINKS, BLOCK_DOCS = 4 << 20, 1 << 16
-# Characters of pieces that a worker remembers.
-KNOWN_CHARS = 8 << 20
+BLOCK_LINKS, BLOCK_DOCS = 2 << 20, 1 << 16
+# Characters of pieces that a worker remembers, and bytes of text that it cuts at once.
+KNOWN_CHARS, SLICE_BYTES = 4 << 20, 1 << 20
 
 # A piece: spaces, then all up to the next space that follows another character; spaces at a text's end stay with the last.
 PIECE = re.compile(r" +[^ ]+(?:(?<!\S) +[^ ]+)*(?: +\Z)?| +\Z")
@@ -84,15 +84,18 @@ class Pieces:
     def learn(self, fresh: list[str]) -> None:
         ids_a = [e.ids for e in self.a.encode_batch(fresh, add_special_tokens=False)]
         ids_b = self.b.encode([p[1:] for p in fresh], num_threads=1)  # it puts the first space back
-        bad = np.array([not self.bytes_a.joined(a) == self.bytes_b.joined(b) == p.encode() for p, a, b in zip(fresh, ids_a, ids_b)])
+        bad = np.zeros(len(fresh), bool)
+        if not self.bytes_a.joined(chain.from_iterable(ids_a)) == self.bytes_b.joined(chain.from_iterable(ids_b)) == "".join(fresh).encode():
+            bad[:] = [not self.bytes_a.joined(a) == self.bytes_b.joined(b) == p.encode() for p, a, b in zip(fresh, ids_a, ids_b)]
         ids_a, ids_b = ([() if no else x for x, no in zip(ids, bad)] for ids in (ids_a, ids_b))
         flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
         # Both lists of tokens cover the same bytes: between two ends of either, one A and one B token overlap.
         end_a, end_b = np.cumsum(self.bytes_a.lengths[flat_a]), np.cumsum(self.bytes_b.lengths[flat_b])
-        ends = np.union1d(end_a, end_b)
+        is_end = np.zeros((2, 1 + end_a.max(initial=0)), bool)
+        is_end[0, end_a] = is_end[1, end_b] = True
+        ends, cuts = np.flatnonzero(is_end[0] | is_end[1]), np.flatnonzero(is_end[0] & is_end[1])
         link_a, link_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-        cuts = np.intersect1d(end_a, end_b)
         cut_a, cut_b = np.searchsorted(end_a, cuts) + 1, np.searchsorted(end_b, cuts) + 1
         owner = np.repeat(np.arange(len(fresh)), n_a)
         links = np.bincount(owner[link_a], minlength=len(fresh))
@@ -107,7 +110,7 @@ class Pieces:
         self.chars += sum(map(len, fresh))
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Each text's counts and groups, and its links as (row, pair, times), equal ones counted together."""
+        """Each text's counts and groups, and its links (see :func:`summed`)."""
         if self.chars > KNOWN_CHARS:
             self.forget()
         cut = [PIECE.findall(" " + t) if t else [] for t in texts]
@@ -128,27 +131,25 @@ class Pieces:
         n = links[piece]
         within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         pair = self.pairs[np.repeat((np.cumsum(links) - links)[piece], n) + within]
-        return counts[:, :4], groups, summed(np.repeat(row, n), pair, np.repeat(times, n))
+        return counts[:, :4], groups, summed(pair * BLOCK_DOCS + np.repeat(row, n), np.repeat(times, n))
 
 
-def summed(row: np.ndarray, pair: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """(row, pair, times) by pair, then row, with equal ones added up."""
-    key = pair * BLOCK_DOCS + row
-    order = np.argsort(key, kind="stable")
+def summed(key: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Links as (key, times), with equal keys added up; a key is the pair of ids times BLOCK_DOCS, plus the row."""
+    order = np.argsort(key)
     key = key[order]
     first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    total = np.add.reduceat(times[order], first) if len(first) else times[:0]
-    return np.stack([key[first] % BLOCK_DOCS, key[first] // BLOCK_DOCS, total])
+    return np.stack([key[first], np.add.reduceat(times[order], first) if len(first) else key])
 
 
-def bitmaps(row: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One compressed bitmap of rows for each pair, both ascending: the pairs, each one's first byte, and the bytes that aren't zero: their places and bits."""
-    byte = pair * (BLOCK_DOCS // 8) + row // 8
-    first = np.flatnonzero(np.append(True, byte[1:] != byte[:-1])[: len(byte)])
-    bits = np.bitwise_or.reduceat((1 << row % 8).astype(np.uint8), first) if len(first) else np.zeros(0, np.uint8)
-    owner = pair[first]
-    start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
-    return owner[start], np.append(start, len(owner)), (row[first] // 8).astype(np.uint16), bits
+def bitmaps(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One compressed bitmap of rows for each pair of ascending keys: the pairs, where each one's bytes begin, and the bytes that aren't zero: their places and bits."""
+    byte = key // 8
+    first = np.flatnonzero(np.append(True, byte[1:] != byte[:-1]))
+    bits = np.bitwise_or.reduceat((1 << key % 8).astype(np.uint8), first)
+    owner, place = np.divmod(byte[first], BLOCK_DOCS // 8)
+    start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    return owner[start], np.append(start, len(owner)), place.astype(np.uint16), bits
 
 
 def _binary(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
@@ -172,26 +173,28 @@ def _rows(block: int, id_type: pa.DataType, columns: dict[str, pa.Array]) -> pa.
 
 def _postings(block: int, id_type: pa.DataType, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Bitmaps of a block's documents; ``weight`` 0 is presence, others are binary digits of the times beyond one."""
-    row, pair, times = summed(*np.concatenate(held, 1))
+    key, times = summed(*np.concatenate(held, 1))
     weight = 0
-    while len(row) and weight < times.max():
+    while weight < times.max(initial=0):
         has = (times - 1 & weight) > 0 if weight else slice(None)
-        owner, bounds, places, bits = bitmaps(row[has], pair[has])
+        weight_of, weight = weight, 2 * weight or 1
+        if len(key[has]) == 0:
+            continue
+        owner, bounds, places, bits = bitmaps(key[has])
         docs = A.row_sums(np.bitwise_count(bits), bounds)
         for at in range(0, len(owner), 1 << 16):
             part, cut = slice(at, at + (1 << 16)), bounds[at : at + (1 << 16) + 1]
             yield _rows(block, id_type, {
-                "pair": pa.array(owner[part]), "weight": pa.array(np.full(len(owner[part]), weight)), "docs": pa.array(docs[part]),
+                "pair": pa.array(owner[part]), "weight": pa.array(np.full(len(owner[part]), weight_of)), "docs": pa.array(docs[part]),
                 "places": _binary(cut - cut[0], places[cut[0] : cut[-1]]), "bits": _binary(cut - cut[0], bits[cut[0] : cut[-1]]),
             })
-        weight = 2 * weight or 1
 
 
 def _index(files):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, block = Pieces(*files.value), TaskContext.get().partitionId() << 24
         held, docs, links = [], 0, 0
-        for batch in A.slices(batches):
+        for batch in A.slices(batches, size=SLICE_BYTES):
             id_type = batch.schema.field("doc_id").type
             for at in range(0, batch.num_rows, BLOCK_DOCS):
                 own = batch.slice(at, BLOCK_DOCS)
