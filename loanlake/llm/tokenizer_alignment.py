@@ -32,9 +32,9 @@ from loanlake.llm.tables import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Links that a task gathers before it writes their bitmaps, and the most documents of such a block.
-BLOCK_LINKS, BLOCK_DOCS = 2 << 20, 1 << 16
+BLOCK_LINKS, BLOCK_DOCS = 1 << 20, 1 << 16
 # Characters of pieces that a worker remembers, and bytes of text that it cuts at once.
-KNOWN_CHARS, SLICE_BYTES = 4 << 20, 1 << 20
+KNOWN_CHARS, SLICE_BYTES = 3 << 20, 1 << 20
 
 # A piece: spaces, then all up to the next space that follows another character; spaces at a text's end stay with the last.
 PIECE = re.compile(r" +[^ ]+(?:(?<!\S) +[^ ]+)*(?: +\Z)?| +\Z")
