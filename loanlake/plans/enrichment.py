@@ -15,10 +15,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.functions.text import blank_to_null, name_key
 from loanlake.functions.numbers import dollars, ratio, sum_cents as row_cents
 from loanlake.layouts import ACTIVITY_COLUMNS, PROGRAMS, measure_column, originated_columns, disbursed_columns
-from loanlake.operators.enrich import enrich, enrich_latest
+from loanlake.operators.enrich import enrich, enrich_as_of, enrich_latest
 from loanlake.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
+from loanlake.operators.linkage import similar_names
 from loanlake.operators.storage import overwrite_with_backup, snapshot_table, work_folder
 from loanlake.plans.common import sql_dollars, sql_programs_values, sql_row_cents
 from loanlake.sources.tables import read_parquet, read_table, table_path
@@ -36,12 +38,14 @@ def run_enrichment(
     output_backup_dir: str,
     run_time: _dt.datetime | None = None,
     latest_directory: bool = False,
+    as_of_quarter: bool = False,
 ) -> DataFrame:
     """Enrich the activity table with school addresses and publish the result.
 
     1. Copy the activity table to ``input_backup_dir/dfparquet_backup_<run time>``.
-    2. Left join it to the directory (every directory row of a code, or with
-       ``latest_directory`` only the latest row per code).
+    2. Left join it to the directory (every directory row of a code, with
+       ``latest_directory`` only the latest row per code, or with ``as_of_quarter`` the
+       row that held when the activity's quarter ended).
     3. Replace ``output_path`` only once the new version is fully written and
        verified; a previous version moves to ``output_backup_dir`` first.
 
@@ -52,12 +56,13 @@ def run_enrichment(
     snapshot_table(spark, activity_path, input_backup_dir, run_time)
     activity = read_parquet(spark, activity_path)
     directory = read_parquet(spark, directory_path, ignore_missing=True)
-    joined = enrich_latest(activity, directory) if latest_directory else enrich(activity, directory)
+    join = enrich_as_of if as_of_quarter else enrich_latest if latest_directory else enrich
+    joined = join(activity, directory)
     overwrite_with_backup(spark, joined, output_path, output_backup_dir, run_time)
     return read_parquet(spark, output_path)
 
 
-def _enrichment_run(spark: SparkSession, folder: str, name: str, latest: bool) -> DataFrame:
+def _enrichment_run(spark: SparkSession, folder: str, name: str, **how: bool) -> DataFrame:
     work = work_folder(spark, name)
     return run_enrichment(
         spark,
@@ -66,18 +71,23 @@ def _enrichment_run(spark: SparkSession, folder: str, name: str, latest: bool) -
         f"{work}/result/joined_data",
         f"{work}/databackup",
         f"{work}/backup",
-        latest_directory=latest,
+        **how,
     )
 
 
 def enrich_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the enrichment job on a table folder, writing into a fresh work folder."""
-    return _enrichment_run(spark, folder, "enrich_activity", latest=False)
+    return _enrichment_run(spark, folder, "enrich_activity")
 
 
 def enrich_activity_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment job against the latest directory row per school (no fan-out)."""
-    return _enrichment_run(spark, folder, "enrich_activity_latest", latest=True)
+    return _enrichment_run(spark, folder, "enrich_activity_latest", latest_directory=True)
+
+
+def enrich_activity_as_of_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment job with the address each school had when the quarter ended."""
+    return _enrichment_run(spark, folder, "enrich_activity_as_of_quarter", as_of_quarter=True)
 
 
 _STAMP_SQL = (
@@ -110,6 +120,27 @@ SELECT {_ACTIVITY_SELECT}, {_STAMP_SQL} AS Timestamp_unix,
 FROM loan_activity a LEFT JOIN d ON a.ope_id = d.SchoolCode
 """
 
+ENRICH_ACTIVITY_AS_OF_QUARTER_SQL = f"""
+WITH asked AS (
+  SELECT DISTINCT ope_id, quarter_end,
+         CASE WHEN regexp_full_match(quarter_end, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+              THEN epoch_us(try_strptime(quarter_end, '%m/%d/%Y')) + 86400000000 END AS day_end
+  FROM loan_activity
+), ranked AS (
+  SELECT a.ope_id, a.quarter_end, d.*, coalesce(epoch_us(d.event_time) < a.day_end, false) AS in_time,
+         row_number() OVER (PARTITION BY a.ope_id, a.quarter_end ORDER BY
+           coalesce(epoch_us(d.event_time) < a.day_end, false) DESC,
+           CASE WHEN epoch_us(d.event_time) < a.day_end THEN -epoch_us(d.event_time) ELSE epoch_us(d.event_time) END,
+           timestamp DESC NULLS LAST, Address ASC NULLS FIRST, City ASC NULLS FIRST, d.StateCode ASC NULLS FIRST,
+           ZipCode ASC NULLS FIRST, Country ASC NULLS FIRST, SchoolName ASC NULLS FIRST) AS rn
+  FROM asked a JOIN school_directory d ON a.ope_id = d.SchoolCode WHERE d.event_time IS NOT NULL
+)
+SELECT {_ACTIVITY_SELECT}, {_STAMP_SQL} AS Timestamp_unix, r.Address, r.City, r.StateCode, r.SchoolCode, r.event_time,
+       CASE WHEN r.SchoolCode IS NULL THEN NULL WHEN r.in_time THEN 'quarter' ELSE 'earliest' END AS as_of
+FROM loan_activity a
+LEFT JOIN ranked r ON a.ope_id = r.ope_id AND a.quarter_end IS NOT DISTINCT FROM r.quarter_end AND r.rn = 1
+"""
+
 
 # --- per-code summaries ------------------------------------------------------------------
 
@@ -395,3 +426,57 @@ def state_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
 def state_program_rollup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the table folder; originated amounts by state and program, with state subtotals and a grand total."""
     return state_program_rollup(*_both(spark, folder))
+
+
+# --- schools whose code is not in the directory ---------------------------------------------
+
+
+def link_unmatched_schools(activity: DataFrame, directory: DataFrame, percent: int = 80) -> DataFrame:
+    """The likely directory entry of each activity code that the directory lacks.
+
+    Schools are compared by name within a state (trimmed, in upper case).  One row per code with
+    a name similar enough: ``SchoolCode`` of the most similar one (of equally similar ones the
+    smallest), that ``similarity``, and how many ``activity_rows`` have the code.
+
+    Both sides are reduced to their distinct names before they meet, so that a school's number
+    of rows doesn't matter.
+    """
+    codes = directory.select(F.col("SchoolCode").alias("ope_id")).where("ope_id is not null").distinct()
+    state = lambda column: F.upper(blank_to_null(column))
+    lost = activity.where("ope_id is not null").groupBy("ope_id", blank_to_null(name_key("school_name")).alias("name"), state("state").alias("group")).agg(F.count(F.lit(1)).alias("rows"))
+    lost = lost.join(codes, "ope_id", "left_anti")
+    known = directory.where("SchoolCode is not null").groupBy(blank_to_null(name_key("SchoolName")).alias("name"), state("StateCode").alias("group")).agg(F.min("SchoolCode").alias("SchoolCode"))
+    pairs = similar_names(lost, known, percent)
+    pairs = pairs.join(known.withColumnRenamed("name", "right_name"), ["group", "right_name"]).withColumnRenamed("left_name", "name")
+    best = lost.join(pairs, ["group", "name"]).groupBy("ope_id").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "SchoolCode")).alias("best"))
+    rows = lost.groupBy("ope_id").agg(F.sum("rows").alias("activity_rows"))
+    return best.join(rows, "ope_id").select("ope_id", "best.SchoolCode", (-F.col("best.far")).alias("similarity"), "activity_rows")
+
+
+def link_unmatched_schools_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; the likely directory entry of each activity code that the directory lacks."""
+    return link_unmatched_schools(read_table(spark, folder, ACTIVITY), read_table(spark, folder, DIRECTORY))
+
+
+LINK_UNMATCHED_SCHOOLS_SQL = r"""
+WITH a AS (
+  SELECT ope_id, lower(trim(regexp_replace(school_name, '[\s\v\p{Z}]+', ' ', 'g'))) AS k, upper(trim(state)) AS st, count(*) AS n
+  FROM loan_activity WHERE ope_id IS NOT NULL AND ope_id NOT IN (SELECT SchoolCode FROM school_directory WHERE SchoolCode IS NOT NULL)
+  GROUP BY ALL
+), d AS (
+  SELECT lower(trim(regexp_replace(SchoolName, '[\s\v\p{Z}]+', ' ', 'g'))) AS k, upper(trim(StateCode)) AS st, min(SchoolCode) AS SchoolCode
+  FROM school_directory WHERE SchoolCode IS NOT NULL GROUP BY ALL
+), ag AS (
+  SELECT *, list_distinct(list_transform(range(1, greatest(length(k) - 2, 1) + 1), lambda i: substr(k, i, 3))) AS g FROM a WHERE k <> '' AND st <> ''
+), dg AS (
+  SELECT *, list_distinct(list_transform(range(1, greatest(length(k) - 2, 1) + 1), lambda i: substr(k, i, 3))) AS g FROM d WHERE k <> '' AND st <> ''
+), pairs AS (
+  SELECT ope_id, SchoolCode, len(list_intersect(ag.g, dg.g)) AS i, len(ag.g) + len(dg.g) AS s
+  FROM ag JOIN dg ON ag.st = dg.st
+), best AS (
+  SELECT ope_id, SchoolCode, i / (s - i) AS similarity, row_number() OVER (PARTITION BY ope_id ORDER BY i / (s - i) DESC, SchoolCode) AS rn
+  FROM pairs WHERE 100 * i >= 80 * (s - i)
+)
+SELECT b.ope_id, b.SchoolCode, b.similarity, CAST((SELECT sum(n) FROM a WHERE a.ope_id = b.ope_id) AS BIGINT) AS activity_rows
+FROM best b WHERE rn = 1
+"""

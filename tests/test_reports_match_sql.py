@@ -42,6 +42,8 @@ CASES = [
     (E.state_mismatch_report, E.STATE_MISMATCH_SQL),
     (E.enrich_activity_job, E.ENRICH_ACTIVITY_SQL),
     (E.enrich_activity_latest_job, E.ENRICH_ACTIVITY_LATEST_DIRECTORY_SQL),
+    (E.enrich_activity_as_of_quarter_job, E.ENRICH_ACTIVITY_AS_OF_QUARTER_SQL),
+    (E.link_unmatched_schools_report, E.LINK_UNMATCHED_SCHOOLS_SQL),
     (D.directory_latest_per_school_report, D.DIRECTORY_LATEST_PER_SCHOOL_SQL),
     (D.directory_field_profile_report, D.DIRECTORY_FIELD_PROFILE_SQL),
 ]
