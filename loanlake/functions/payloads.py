@@ -95,3 +95,15 @@ def message_columns(parsed: Column, fields=DIRECTORY_FIELDS) -> list[Column]:
     cols.append(parsed["timestamp"].try_cast("timestamp").alias("event_time"))
     return cols
 
+
+def unknown_fields(value: Column | str, known: tuple[str, ...] = tuple(MESSAGE_SCHEMA.fieldNames())) -> Column:
+    """The top-level fields of a JSON object that ``known`` doesn't name exactly, as a map of VARIANT values; NULL for other payloads."""
+    text = decode_payload(value)
+    fields = F.from_json(text, "map<string, variant>", _STRICT)
+    return F.when(is_json_object(text), F.map_filter(fields, lambda name, _: ~name.isin(*known)))
+
+
+def json_kind(value: Column | str) -> Column:
+    """Type of a VARIANT as JSON names it: string, number, boolean, null, object or array."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(_col(value)), "^[A-Za-z]+", 0))
+    return F.when(kind == "void", "null").when(kind.isin("string", "boolean", "object", "array"), kind).otherwise("number")

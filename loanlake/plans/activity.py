@@ -634,6 +634,21 @@ FROM p GROUP BY ope_id HAVING count(*) >= 2
 """
 
 
+def sample_per_group(rows: DataFrame, groups: list[str], n: int = 5) -> DataFrame:
+    """``n`` rows of each group, or all if it has fewer, every distinct row with the same chance; ``group_rows`` counts them.
+
+    A row's hash decides, so the same rows give the same sample whatever their order.  Every
+    task keeps its own first ``n`` of a group before the shuffle.  NULLs form a group.
+    """
+    distinct, columns = rows.distinct(), [F.col(c) for c in rows.columns]
+    # The hash passes over NULLs, so their places are hashed too.
+    by_chance = Window.partitionBy(*groups).orderBy(F.xxhash64(*columns, *[c.isNull() for c in columns]), *columns)
+    drawn = distinct.withColumn("_rank", F.row_number().over(by_chance)).where(F.col("_rank") <= n).drop("_rank")
+    sizes = distinct.groupBy(*[F.col(g).alias("_" + g) for g in groups]).agg(F.count(F.lit(1)).alias("group_rows"))
+    same = [F.col(g).eqNullSafe(F.col("_" + g)) for g in groups]
+    return drawn.join(sizes, same).drop(*["_" + g for g in groups])
+
+
 def preview(activity: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows ordered by every column ascending (NULL first).
 
@@ -846,3 +861,8 @@ SNAPSHOT_ACTIVITY_SQL = "SELECT * FROM loan_activity"
 PUBLISH_ACTIVITY_VERIFIED_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read FROM loan_activity"
 )
+
+
+def activity_sample_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the table folder; five rows of each quarter and state, for checking reports by hand."""
+    return sample_per_group(_activity(spark, folder), ["quarter_start", "state"])

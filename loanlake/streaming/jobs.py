@@ -20,7 +20,9 @@ from loanlake.sources.xlsx import decoded_cells, first_sheets, read_workbook_cel
 from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
 from loanlake.streaming.ingest import start_directory_ingest, start_quarantine
 from loanlake.streaming.publish import publish_directory
+from loanlake.streaming.sessions import start_bursts, start_silences
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
+from loanlake.streaming.unique import read_unique, start_unique_ingest
 
 MESSAGES = "directory_messages"
 # Send time of the registered publishing run, epoch seconds (2024-11-19 22:00:00 UTC).
@@ -88,6 +90,27 @@ def stream_enrich_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_enriched(spark, f"{work}/store")
 
 
+def ingest_directory_without_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every directory message once, however often it was delivered; returns the landed table."""
+    work = work_folder(spark, "ingest_directory_without_repeats")
+    start_unique_ingest(spark, table_topic(spark, folder), f"{work}/dataframes", f"{work}/checkpoint", trigger=None).awaitTermination()
+    return read_unique(spark, f"{work}/dataframes")
+
+
+def directory_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools sent several times within minutes, after the whole stream."""
+    work = work_folder(spark, "directory_bursts")
+    start_bursts(spark, table_topic(spark, folder), f"{work}/bursts", f"{work}/checkpoint", trigger=None).awaitTermination()
+    return read_current(spark, f"{work}/bursts")
+
+
+def silent_schools_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools not sent for over a week, and when they returned, after the whole stream."""
+    work = work_folder(spark, "silent_schools")
+    start_silences(spark, table_topic(spark, folder), f"{work}/silences", f"{work}/checkpoint", trigger=None).awaitTermination()
+    return read_current(spark, f"{work}/silences")
+
+
 def convert_directory_job(spark: SparkSession, folder: str) -> DataFrame:
     """Directory workbooks as a text table, published (staged and verified) as Parquet."""
     work = work_folder(spark, "convert_directory")

@@ -37,7 +37,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{names[-1]}")
 
 
-def _publish_versions(spark: SparkSession, root: str):
+def publish_versions(spark: SparkSession, root: str):
+    """A ``foreachBatch`` function that publishes each batch as a new version under ``root``."""
     own, last = OwnFolders(spark, KEEP_VERSIONS), []
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +79,7 @@ def start_latest_directory(
     state = latest_directory_state(read_topic_stream(spark, source))
     w = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.foreachBatch(_publish_versions(spark, root)).start()
+    return w.foreachBatch(publish_versions(spark, root)).start()
 
 
 def message_rate(envelopes: DataFrame) -> DataFrame:
@@ -100,5 +101,5 @@ def start_message_rate(
     rates = message_rate(read_topic_stream(spark, source))
     w = rates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.foreachBatch(_publish_versions(spark, root)).start()
+    return w.foreachBatch(publish_versions(spark, root)).start()
 
