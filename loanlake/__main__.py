@@ -14,6 +14,7 @@ spark-submit started) and runs one stage:
 from __future__ import annotations
 
 import argparse
+import datetime as _dt
 import sys
 
 from loanlake.session import build_session
@@ -26,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     j = jobs.add_parser("clean-reports", help="clean every report workbook of a raw folder")
     j.add_argument("--raw", required=True)
     j.add_argument("--cleaned", required=True)
+    j.add_argument("--rejects", help="new table of rejected workbooks; by default beside the cleaned folder, named by run time")
 
     j = jobs.add_parser("consolidate", help="publish the activity table from the raw workbooks")
     j.add_argument("--raw", required=True)
@@ -52,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("--output", required=True)
     j.add_argument("--input-backup", required=True)
     j.add_argument("--output-backup", required=True)
-    j.add_argument("--latest-directory", action="store_true", help="join only the latest directory row per school")
+    which = j.add_mutually_exclusive_group()
+    which.add_argument("--latest-directory", action="store_true", help="join only the latest directory row per school")
+    which.add_argument("--as-of-quarter", action="store_true", help="join the address a school had when the quarter ended")
 
     j = jobs.add_parser("metrics", help="compute and store the metrics of an enriched table")
     j.add_argument("--enriched", required=True)
@@ -65,11 +69,12 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"loanlake-{args.job}")
     if args.job == "clean-reports":
+        from loanlake.operators.storage import run_stamp, store_skipped
         from loanlake.plans.reports import run_clean_reports
 
         manifest, rejects = run_clean_reports(spark, args.raw, args.cleaned)
-        manifest.show(truncate=False)
-        rejects.show(truncate=False)
+        print(f"{manifest.count()} workbooks written to {args.cleaned}")
+        store_skipped(rejects, args.rejects or f"{args.cleaned.rstrip('/')}_rejects/{run_stamp(_dt.datetime.now(_dt.timezone.utc))}")
     elif args.job == "consolidate":
         from loanlake.plans.reports import run_consolidate_folder
 
@@ -91,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
         from loanlake.plans.enrichment import run_enrichment
 
         out = run_enrichment(spark, args.activity, args.directory, args.output, args.input_backup,
-                             args.output_backup, latest_directory=args.latest_directory)
+                             args.output_backup, latest_directory=args.latest_directory, as_of_quarter=args.as_of_quarter)
         print(f"enriched table {args.output}: {out.count()} rows")
     elif args.job == "metrics":
         from loanlake.plans.metrics import materialize_metrics

@@ -130,6 +130,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def store_skipped(skipped: DataFrame, path: str) -> int:
+    """Write the files that a job skipped, each with its cause, as a new table; says how many there are and where."""
+    skipped.write.parquet(path)
+    count = skipped.sparkSession.read.schema(skipped.schema).parquet(path).count()
+    print(f"{count} files skipped; each is listed with its cause in {path}")
+    return count
+
+
 def _staging_path(target: str) -> str:
     return f"{target.rstrip('/')}._staging_{uuid.uuid4().hex}"
 
@@ -250,6 +258,22 @@ def publish_verified(
     return written, read_back
 
 
+def roll_back(spark: SparkSession, target: str, backup_dir: str, run_time: _dt.datetime, backup: _dt.datetime | None = None) -> str:
+    """Put a backup back in place of the table at ``target``: the latest, or the one of run time ``backup``.
+
+    The replaced version becomes a backup of ``run_time``, so that a later rollback can undo
+    this one.  The backup is copied and verified first and stays where it is; without a
+    complete one the table is left alone.  Returns the path of the replaced version.
+    """
+    names = [name for name in folder_names(spark, backup_dir, BACKUP_PREFIX) if name[len(BACKUP_PREFIX) :].isdigit()]
+    complete = [name for name in names if path_exists(spark, f"{backup_dir.rstrip('/')}/{name}/_SUCCESS")]
+    wanted = [name for name in complete if backup is None or name == BACKUP_PREFIX + run_stamp(backup)]
+    if not wanted:
+        raise FileNotFoundError(f"no complete backup {'' if backup is None else run_stamp(backup) + ' '}in {backup_dir}")
+    version = spark.read.parquet(f"{backup_dir.rstrip('/')}/{wanted[-1]}")
+    return overwrite_with_backup(spark, version, target, backup_dir, run_time)
+
+
 def _replace(spark, df, target, backup_dir, run_time, partition_by):
     dest = backup_path(backup_dir, run_time)
     if path_exists(spark, dest):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.numbers import parse_count
 from loanlake.functions.text import strip_key_suffix
 from loanlake.layouts import ID_HEADER, amount_columns, measure_columns
-from loanlake.operators.storage import publish_verified, work_folder, written
+from loanlake.operators.storage import publish_verified, store_skipped, work_folder, written
 from loanlake.plans.reports import DEFAULT_RUN_TIME, LOAD_STAMP_FORMAT, PUBLISHED_NAMES
 from loanlake.sources.tables import read_parquet, read_table
 from loanlake.sources.workbooks import header_names
@@ -74,5 +74,5 @@ def consolidate_cleaned_workbooks_job(spark: SparkSession, folder: str) -> DataF
     """Publishes the activity table from the cleaned workbooks of a table folder and returns it."""
     work = work_folder(spark, "consolidate_cleaned")
     files = read_table(spark, folder, "cleaned_workbooks")
-    run_consolidate_cleaned(spark, files, f"{work}/dfparquet", f"{work}/backup", DEFAULT_RUN_TIME).show(truncate=False)
+    store_skipped(run_consolidate_cleaned(spark, files, f"{work}/dfparquet", f"{work}/backup", DEFAULT_RUN_TIME), f"{work}/skipped")
     return read_parquet(spark, f"{work}/dfparquet")

@@ -7,10 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.operators.storage import materialize, overwrite_with_backup, work_folder
+from loanlake.operators.storage import materialize, overwrite_with_backup, path_exists, work_folder
 from loanlake.plans.reports import _CLEAN_TEXT_SQL, _PUBLISHED_COLUMNS, _PUBLISHED_SQL, CELLS, DEFAULT_RUN_TIME, FILES, consolidate
 from loanlake.sources.tables import read_parquet, read_table
-from loanlake.sources.workbooks import ID_COLUMN, PERIOD_COLUMNS, clean_reports
+from loanlake.sources.workbooks import ID_COLUMN, PERIOD_COLUMNS, clean_reports, valid_facts, workbook_facts
 
 REPLACED_BY = "replaced_by"
 
@@ -36,10 +36,16 @@ def run_revisions(
     """Replace the activity table at ``target`` by the figures that count, and the table at ``replaced`` by the others.
 
     Replaced rows keep their workbook's path beside that of the one that replaced them.
-    Previous versions become backups.  Returns the activity table as read back.
+    Previous versions become backups.  With no valid workbook both tables are left alone.
+    Returns the activity table as read back, or an empty one where none was ever published.
     """
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
-    marked = materialize(mark_replaced(clean_reports(files, cells), files))
+    facts = materialize(workbook_facts(files, cells))
+    marked = mark_replaced(clean_reports(files, cells, facts), files)
+    if valid_facts(facts).limit(1).count() == 0:
+        print("no valid report workbook found; the activity table is left unchanged")
+        return read_parquet(spark, target) if path_exists(spark, target) else consolidate(marked.drop(REPLACED_BY), run_time)
+    marked = materialize(marked)
     overwrite_with_backup(spark, marked.where(F.col(REPLACED_BY).isNotNull()), replaced, f"{backup_dir}/replaced", run_time)
     counted = marked.where(F.col(REPLACED_BY).isNull()).drop(REPLACED_BY)
     overwrite_with_backup(spark, consolidate(counted, run_time), target, f"{backup_dir}/activity", run_time)

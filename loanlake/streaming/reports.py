@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.layouts import ACTIVITY_COLUMNS, RAW_FOLDER_PATTERN
-from loanlake.operators.storage import materialize, work_folder, written
+from loanlake.operators.storage import materialize, store_skipped, work_folder, written
 from loanlake.plans.cleaned import published_name
 from loanlake.plans.reports import DEFAULT_RUN_TIME, load_stamp, published_form
 from loanlake.sources.messages import TopicSource
@@ -101,5 +101,5 @@ def stream_report_workbooks_job(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.readStream.schema("path string, content binary")
     files = (reader.option("pathGlobFilter", source.file_glob) if source.file_glob else reader).parquet(source.folder)
     start_report_stream(files, f"{work}/table", f"{work}/checkpoint", None, DEFAULT_RUN_TIME, r"^raw/").awaitTermination()
-    read_skipped(spark, f"{work}/table").show(truncate=False)
+    store_skipped(read_skipped(spark, f"{work}/table"), f"{work}/skipped")
     return read_activity(spark, f"{work}/table")

@@ -29,3 +29,16 @@ def test_enrich_job_from_the_command_line(scratch):
     assert out.returncode == 0, out.stderr[-2000:]
     assert "enriched table" in out.stdout
     assert os.path.isdir(f"{scratch}/joined") and os.listdir(f"{scratch}/databackup")
+
+
+def test_every_rejected_workbook_is_stored(spark, scratch):
+    os.makedirs(f"{scratch}/raw")
+    for i in range(25):
+        with open(f"{scratch}/raw/broken{i:02d}.xlsx", "wb") as f:
+            f.write(b"no workbook; made up for this test")
+    env = dict(os.environ, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+    cmd = [sys.executable, "-m", "loanlake", "clean-reports", "--raw", f"{scratch}/raw", "--cleaned", f"{scratch}/cleaned", "--rejects", f"{scratch}/rejects"]
+    out = subprocess.run(cmd, cwd=REPO, capture_output=True, text=True, env=env, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert f"25 files skipped; each is listed with its cause in {scratch}/rejects" in out.stdout
+    assert {(r["path"], r["cause"]) for r in spark.read.parquet(f"{scratch}/rejects").collect()} == {(f"broken{i:02d}.xlsx", "unreadable") for i in range(25)}

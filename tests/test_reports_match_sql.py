@@ -11,6 +11,7 @@ from loanlake.plans import metrics as M
 from loanlake.plans import reports as R
 from loanlake.plans import revisions as V
 from loanlake.plans import steps as P
+from loanlake.plans import summaries as Y
 from loanlake.sources import directory as DS
 from loanlake.streaming import jobs as S
 from tests.expected_sql import assert_same
@@ -78,6 +79,7 @@ WORKBOOK_CASES = [
     (P.rounded_amounts, R.ROUNDED_AMOUNTS_SQL),
     (P.rows_with_load_time, R.ROWS_WITH_LOAD_TIME_SQL),
     (R.load_summary_report, R.LOAD_SUMMARY_SQL),
+    (Y.load_award_year_summaries_job, Y.LOAD_AWARD_YEAR_SUMMARIES_SQL),
     (R.campus_suffix_merges_report, R.CAMPUS_SUFFIX_MERGES_SQL),
     (R.conflicting_reports_report, R.CONFLICTING_REPORTS_SQL),
     (R.duplicate_rows_by_workbook_report, R.DUPLICATE_ROWS_BY_WORKBOOK_SQL),

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.operators.storage import overwrite_with_backup, publish_verified, snapshot_table
+from loanlake.operators.storage import overwrite_with_backup, publish_verified, roll_back, snapshot_table
 
 T1 = dt.datetime(2024, 11, 19, 22, 0, 0, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2024, 11, 20, 22, 0, 0, tzinfo=dt.timezone.utc)
@@ -74,3 +74,20 @@ def test_failed_verification_keeps_the_previous_table(spark, scratch, monkeypatc
         publish_verified(spark, _table(spark, 9, "v2"), target, backups, T2)
     assert sorted(r["tag"] for r in spark.read.parquet(target).collect()) == ["v1"] * 4
     assert not os.path.exists(f"{backups}/dfparquet_backup_20241120220000")
+
+
+def test_rollback_and_its_own_rollback(spark, scratch):
+    target, backups = f"{scratch}/t", f"{scratch}/b"
+    tags = lambda: {r["tag"] for r in spark.read.parquet(target).collect()}
+    for day, tag in enumerate(["v1", "v2", "v3"]):
+        overwrite_with_backup(spark, _table(spark, 3, tag), target, backups, T1 + dt.timedelta(days=day))
+    os.makedirs(f"{backups}/dfparquet_backup_20991231000000")  # left by a copy that failed
+    replaced = roll_back(spark, target, backups, T1 + dt.timedelta(days=5))
+    assert tags() == {"v2"} and {r["tag"] for r in spark.read.parquet(replaced).collect()} == {"v3"}
+    roll_back(spark, target, backups, T1 + dt.timedelta(days=6))
+    assert tags() == {"v3"}
+    roll_back(spark, target, backups, T1 + dt.timedelta(days=7), backup=T2)
+    assert tags() == {"v1"}
+    with pytest.raises(FileNotFoundError):
+        roll_back(spark, target, backups, T1 + dt.timedelta(days=8), backup=T1)
+    assert tags() == {"v1"}
