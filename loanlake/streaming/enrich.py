@@ -1,177 +1,32 @@
 """Keeping the enriched activity table current while directory messages stream in.
 
-The activity table is large and the directory changes a few schools at a time, so a
-micro-batch must not join everything again.  The store splits three tables by school code
-into buckets, each a folder of its own:
-
-* ``activity``: a copy of the activity table, written once;
-* ``directory``: the latest directory row per school;
-* ``enriched``: activity left-joined to ``directory``, one row per activity row.
-
-A school with a large share of the activity has a bucket of its own, in as many files as it
-needs, and so have rows without a code, which never match.  Other buckets hold about a
-gigabyte.
-
-A streaming aggregation emits the schools whose latest row has changed.  For their buckets,
-the batch writes new ``directory`` and ``enriched`` folders.  A small commit file then names
-the folders that make up both tables, and readers follow the newest one: they see a whole
-table at any moment.  A batch that failed has no commit, and one that is repeated gives the
-same rows.
+The activity table is large and addresses change a few schools at a time, so no activity
+row is ever written again for a new address.  The stream keeps the latest directory row per
+school, and the enriched table is the activity joined to it when it is read: a small table
+that is broadcast, as long as its size allows.  Every read sees one complete version of the
+directory.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlake.layouts import DIRECTORY_FIELDS, ENRICH_COLUMNS
-from loanlake.operators.enrich import with_load_epoch
-from loanlake.operators.joins import left_lookup_join
-from loanlake.operators.storage import OwnFolders, estimated_bytes, folder_names, move_in, path_exists, read_text, write_text
-from loanlake.sources.messages import TopicSource, read_topic_stream
-from loanlake.streaming.state import latest_directory_state
-
-TARGET_BUCKET_BYTES = 1 << 30
-TARGET_FILE_BYTES = 256 << 20
-MIN_BUCKETS = 8
-# A school with at least this share of the activity rows gets a bucket of its own.
-OWN_BUCKET_SHARE = 0.01
-# Replaced bucket folders of this many batches stay for readers still using them.
-KEEP_BATCHES = 5
-BUCKET = "code_bucket"
-_LAYOUT, _COMMITS = "layout.json", "commits"
-
-
-def plan_layout(activity: DataFrame, buckets: int | None = None) -> dict:
-    """Number of shared buckets, files in each, and [code, files] for each code with a bucket of its own."""
-    size, rows = estimated_bytes(activity), activity.count()
-    buckets = buckets or max(MIN_BUCKETS, -(-size // TARGET_BUCKET_BYTES))
-    files = lambda share: max(1, math.ceil(size * share / TARGET_FILE_BYTES))
-    counts = activity.groupBy("ope_id").agg(F.count(F.lit(1)).alias("n"))
-    own = counts.where(F.col("ope_id").isNull() | (F.col("n") >= OWN_BUCKET_SHARE * rows)).collect()
-    return {"buckets": buckets, "files": files(1 / buckets), "own": [[r["ope_id"], files(r["n"] / rows)] for r in own]}
-
-
-def code_bucket(code: str, layout: dict) -> Column:
-    """Bucket of a school code: its own, or a hash of the code modulo the number of shared ones."""
-    own = [F.when(F.col(code).eqNullSafe(F.lit(c)), layout["buckets"] + i) for i, (c, _) in enumerate(layout["own"])]
-    return F.coalesce(*own, F.pmod(F.xxhash64(code), F.lit(layout["buckets"]))).cast("int")
-
-
-class EnrichmentStore:
-    """The tables of a continuously enriched activity table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.own = OwnFolders(spark, KEEP_BATCHES)
-
-    def prepare(self, activity: DataFrame, buckets: int | None = None) -> None:
-        """Copy the activity table into buckets, unless an earlier start has done so.
-
-        The layout file is written last: without it, a new start copies the table afresh.
-        """
-        layout_file = f"{self.root}/{_LAYOUT}"
-        if not path_exists(self.spark, layout_file):
-            activity = with_load_epoch(activity)
-            layout = plan_layout(activity, buckets)
-            layout["activity"] = self._write(activity, "ope_id", layout)
-            layout["schema"] = activity.schema.jsonValue()
-            self._put(json.dumps(layout), layout_file)
-        self.layout = json.loads(read_text(self.spark, layout_file))
-
-    def _put(self, text: str, target: str) -> None:
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        write_text(self.spark, staging, text)
-        move_in(self.spark, staging, target)
-
-    def _write(self, rows: DataFrame, code: str, layout: dict) -> dict[str, str]:
-        """Write rows by bucket; returns each bucket's folder below the root."""
-        own = [F.when(F.col(BUCKET) == layout["buckets"] + i, n) for i, (_, n) in enumerate(layout["own"])]
-        part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(*own, F.lit(layout["files"])))
-        folder = f"data/{uuid.uuid4().hex}"
-        bucketed = rows.withColumn(BUCKET, code_bucket(code, layout))
-        bucketed.repartition(F.col(BUCKET), part).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
-        names = folder_names(self.spark, f"{self.root}/{folder}", f"{BUCKET}=")
-        return {n.split("=")[1]: f"{folder}/{n}" for n in names}
-
-    def _read(self, folders: dict[str, str], schema: T.StructType, buckets: list[str] | None = None) -> DataFrame:
-        paths = [f"{self.root}/{f}" for b, f in folders.items() if buckets is None or b in buckets]
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _newest(self) -> tuple[int, dict]:
-        commits = folder_names(self.spark, f"{self.root}/{_COMMITS}", "0")
-        if not commits:  # no school is known yet: the copy itself, whose files lack the address columns
-            return 0, {"enriched": self.layout["activity"], "directory": {}}
-        return int(commits[-1]), json.loads(read_text(self.spark, f"{self.root}/{_COMMITS}/{commits[-1]}"))
-
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Take in changed latest-directory rows and enrich the buckets they touch again."""
-        changed = changed.select(*DIRECTORY_FIELDS, "timestamp", "event_time").persist()  # used three times below
-        try:
-            self._merge(changed)
-        finally:
-            changed.unpersist()
-
-    def _merge(self, changed: DataFrame) -> None:
-        buckets = [str(r[0]) for r in changed.select(code_bucket("SchoolCode", self.layout)).distinct().collect()]
-        if not buckets:
-            return
-        number, tables = self._newest()
-        known = self._read(tables["directory"], changed.schema, buckets)
-        merged = known.join(changed.select("SchoolCode"), "SchoolCode", "left_anti").unionByName(changed)
-        directory = self._write(merged, "SchoolCode", self.layout)
-        activity = self._read(self.layout["activity"], T.StructType.fromJson(self.layout["schema"]), buckets)
-        addresses = self._read(directory, changed.schema).select(*ENRICH_COLUMNS)
-        enriched = self._write(left_lookup_join(activity, addresses, "ope_id", "SchoolCode"), "ope_id", self.layout)
-
-        new = {"enriched": tables["enriched"] | enriched, "directory": tables["directory"] | directory}
-        commit = f"{_COMMITS}/{number + 1:012d}"
-        self._put(json.dumps(new), f"{self.root}/{commit}")
-        copy = set(self.layout["activity"].values())
-        old = [tables[t].get(b) for t, written in (("enriched", enriched), ("directory", directory)) for b in written]
-        old = [f for f in old if f and f not in copy] + [f"{_COMMITS}/{number:012d}"]
-        made = [*enriched.values(), *directory.values(), commit]
-        self.own.replace([f"{self.root}/{f}" for f in old], [f"{self.root}/{f}" for f in made])
-
-    def read_enriched(self) -> DataFrame:
-        """The enriched table as the newest commit has it."""
-        schema = T.StructType.fromJson(self.layout["schema"])
-        for column in ENRICH_COLUMNS:
-            schema = schema.add(column, T.StringType())
-        return self._read(self._newest()[1]["enriched"], schema)
-
-
-def read_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched table of a store, as it stands."""
-    store = EnrichmentStore(spark, root)
-    store.layout = json.loads(read_text(spark, f"{store.root}/{_LAYOUT}"))
-    return store.read_enriched()
+from loanlake.layouts import ENRICH_COLUMNS
+from loanlake.operators.enrich import enrich
+from loanlake.sources.messages import TopicSource
+from loanlake.streaming.state import has_version, read_current, start_latest_directory
 
 
 def start_stream_enrichment(
-    spark: SparkSession,
-    activity: DataFrame,
-    source: TopicSource,
-    root: str,
-    checkpoint: str,
-    trigger: str | None = "10 seconds",
-    buckets: int | None = None,
+    spark: SparkSession, source: TopicSource, root: str, checkpoint: str, trigger: str | None = "10 seconds"
 ) -> StreamingQuery:
-    """Start keeping the enriched table under ``root`` current with the directory stream.
+    """Start keeping the addresses under ``root`` current with the directory stream."""
+    return start_latest_directory(spark, source, root, checkpoint, trigger)
+
 
-    ``buckets`` defaults to one per gigabyte of activity (at least 8) and is fixed when the
-    store is created.
-    """
-    store = EnrichmentStore(spark, root)
-    store.prepare(activity, buckets)
-    changes = latest_directory_state(read_topic_stream(spark, source))
-    w = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.foreachBatch(store.apply).start()
+def read_enriched(activity: DataFrame, root: str) -> DataFrame:
+    """Each activity row once, with the address that its school has now (NULL while none is known)."""
+    spark = activity.sparkSession
+    known = read_current(spark, root) if has_version(spark, root) else spark.createDataFrame([], ", ".join(f"{c} string" for c in ENRICH_COLUMNS))
+    return enrich(activity, known)

@@ -110,6 +110,15 @@ def start_directory_ingest(
     return _writer(rows, checkpoint, trigger).format("parquet").option("path", sink).start()
 
 
+def batch_sizes(query: StreamingQuery) -> DataFrame:
+    """Messages in each micro-batch that a query has run since it started and that had any.
+
+    Spark remembers the last ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    """
+    sizes = {p["batchId"]: p["numInputRows"] for p in query.recentProgress if p["numInputRows"]}
+    return SparkSession.active().createDataFrame(sorted(sizes.items()), "batch_id long, messages long")
+
+
 def run_directory_ingest(spark: SparkSession, source: TopicSource, sink: str, checkpoint: str) -> None:
     """Entry point: land the topic every 10 seconds until the query is stopped."""
     query = start_directory_ingest(spark, source, sink, checkpoint, trigger=DEFAULT_TRIGGER)

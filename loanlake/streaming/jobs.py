@@ -82,12 +82,8 @@ def stream_latest_directory_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enrich_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """The activity table enriched with the directory as it stands after the whole stream."""
     work = work_folder(spark, "stream_enrich_activity")
-    activity = read_table(spark, folder, "loan_activity")
-    query = start_stream_enrichment(
-        spark, activity, table_topic(spark, folder), f"{work}/store", f"{work}/checkpoint", trigger=None
-    )
-    query.awaitTermination()
-    return read_enriched(spark, f"{work}/store")
+    start_stream_enrichment(spark, table_topic(spark, folder), f"{work}/addresses", f"{work}/checkpoint", trigger=None).awaitTermination()
+    return read_enriched(read_table(spark, folder, "loan_activity"), f"{work}/addresses")
 
 
 def ingest_directory_without_repeats_job(spark: SparkSession, folder: str) -> DataFrame:

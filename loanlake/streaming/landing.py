@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.operators.storage import estimated_bytes, folder_names, move_in, path_exists
@@ -21,7 +20,6 @@ from loanlake.sources.messages import TopicSource, parse_envelopes, read_topic_s
 from loanlake.streaming.ingest import SinkCheckpointMismatch, has_started
 
 TARGET_FILE_BYTES = 256 << 20
-BATCH = "_batch_id"
 _PREFIX = "batches="
 
 
@@ -45,7 +43,7 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if any(first <= batch_id <= last for first, last in current_folders(spark, root)):
         return
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(staging)
+    batch.write.parquet(staging)
     move_in(spark, staging, f"{root}/{_name(batch_id, batch_id)}")
 
 
@@ -57,13 +55,7 @@ def _read(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> Dat
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed rows."""
-    return _read(spark, root, current_folders(spark, root)).drop(BATCH)
-
-
-def batch_report(spark: SparkSession, root: str) -> DataFrame:
-    """Rows landed by each micro-batch that had any: batch_id, messages."""
-    rows = _read(spark, root, current_folders(spark, root))
-    return rows.groupBy(F.col(BATCH).alias("batch_id")).agg(F.count(F.lit(1)).alias("messages"))
+    return _read(spark, root, current_folders(spark, root))
 
 
 def compact(spark: SparkSession, root: str) -> int:

@@ -29,6 +29,11 @@ def _version_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{batch_id:012d}"
 
 
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether anything has been published under ``root``."""
+    return bool(folder_names(spark, root, _VERSION_PREFIX))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest published version under ``root``."""
     names = folder_names(spark, root, _VERSION_PREFIX)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from loanlake.operators.enrich import enrich
 from loanlake.operators.storage import OwnFolders
 from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport
-from loanlake.streaming.enrich import EnrichmentStore, read_enriched, start_stream_enrichment
-from loanlake.streaming.ingest import SinkCheckpointMismatch, start_directory_ingest
-from loanlake.streaming.landing import batch_report, compact, current_folders, read_landed, start_compactable_ingest
+from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
+from loanlake.streaming.ingest import SinkCheckpointMismatch, batch_sizes, start_directory_ingest
+from loanlake.streaming.landing import compact, current_folders, read_landed, start_compactable_ingest
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
 from tests.expected_sql import normalise
 
@@ -74,15 +74,17 @@ def test_bounded_batches(spark, scratch):
     )
     write_transport(env.repartition(1), f"{scratch}/topic", batch_size=100)
     source, sink, ckpt = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1), f"{scratch}/sink", f"{scratch}/ckpt"
-    start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
-    sizes = {r["batch_id"]: r["messages"] for r in batch_report(spark, sink).collect()}
+    query = start_directory_ingest(spark, source, f"{scratch}/plain", f"{scratch}/plain_ckpt", trigger=None)
+    query.awaitTermination()
+    sizes = {r["batch_id"]: r["messages"] for r in batch_sizes(query).collect()}
     assert sorted(sizes) == [0, 1, 2] and sorted(sizes.values()) == [50, 100, 100]
-    assert read_landed(spark, sink).count() == 250
+    assert spark.read.parquet(f"{scratch}/plain").count() == 250
 
-    # Merging changes the files, not the rows or the report, and a second merge does nothing.
+    # Merging changes the files, not the rows, and a second merge does nothing.
+    start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
     assert compact(spark, sink) == 3 and compact(spark, sink) == 0
     assert current_folders(spark, sink) == [(0, 2)]
-    assert {r["batch_id"]: r["messages"] for r in batch_report(spark, sink).collect()} == sizes
+    assert read_landed(spark, sink).count() == 250
     write_transport(env.limit(30), f"{scratch}/topic")
     start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
     assert read_landed(spark, sink).count() == 280
@@ -118,8 +120,9 @@ def test_stream_enrichment_equals_batch_join(spark, messages, scratch):
     activity = spark.read.parquet(os.path.join(folder, "loan_activity.parquet"))
     write_transport(messages, f"{scratch}/topic", batch_size=20)
     source = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1)
-    start_stream_enrichment(spark, activity, source, f"{scratch}/store", f"{scratch}/ckpt", trigger=None, buckets=8).awaitTermination()
-    got = read_enriched(spark, f"{scratch}/store")
+    assert read_enriched(activity, f"{scratch}/addresses").where("SchoolCode is null").count() == activity.count()  # before the first message
+    start_stream_enrichment(spark, source, f"{scratch}/addresses", f"{scratch}/ckpt", trigger=None).awaitTermination()
+    got = read_enriched(activity, f"{scratch}/addresses")
     start_latest_directory(spark, TopicSource(folder=f"{scratch}/topic"), f"{scratch}/latest", f"{scratch}/ckpt2", trigger=None).awaitTermination()
     latest = read_current(spark, f"{scratch}/latest")
     want = enrich(activity, latest)
@@ -127,24 +130,6 @@ def test_stream_enrichment_equals_batch_join(spark, messages, scratch):
     assert normalise(tuple(r) for r in got.select(*want.columns).collect()) == normalise(tuple(r) for r in want.collect())
 
 
-def test_stream_enrichment_starts_again_after_a_broken_first_copy(spark, messages, scratch, monkeypatch):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    activity = spark.read.parquet(os.path.join(folder, "loan_activity.parquet"))
-    write_transport(messages, f"{scratch}/topic")
-    args = (spark, activity, TopicSource(folder=f"{scratch}/topic"), f"{scratch}/store", f"{scratch}/ckpt", None)
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(EnrichmentStore, "_put", stop)  # the copy is written, but not yet made known
-        with pytest.raises(RuntimeError):
-            start_stream_enrichment(*args)
-    start_stream_enrichment(*args).awaitTermination()
-    assert read_enriched(spark, f"{scratch}/store").count() == activity.count()
-    assert read_enriched(spark, f"{scratch}/store").where("SchoolCode is not null").count() > 0
-
-
 def test_only_the_last_versions_of_a_run_stay(spark, scratch):
     # Made-up folders for the test; the first is there before the run.
     paths = [f"{scratch}/{name}" for name in "abcd"]
