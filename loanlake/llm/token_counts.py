@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.arrays import slices
 from loanlake.llm.expressions import text_of
-from loanlake.operators.storage import path_exists, work_folder
+from loanlake.operators.storage import ensure_checkpoint_dir, path_exists, work_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -109,8 +109,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
 def token_counts_report(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 2048) -> DataFrame:
     """Per document: bytes, tokens, and whether it exceeds a context of ``limit`` tokens.
 
-    Without a file, the lower-casing word tokenizer in the folder TOKENIZER_DIR is used.
+    Without a file, the lower-casing word tokenizer in the folder TOKENIZER_DIR is used, whose counts add up over
+    words.  Counts are kept under the session's checkpoint folder, so that a later run encodes only new texts.
     """
+    words = tokenizer_file is None
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file, by_word=True)
+    cache = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-counts"
+    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file, cache, by_word=words)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
