@@ -17,7 +17,7 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Links that a task gathers before it writes their bitmaps, and the most documents of such a block.
 BLOCK_LINKS, BLOCK_DOCS = 1 << 20, 1 << 16
 # Characters of pieces that a worker remembers, and bytes of text that it cuts at once.
-KNOWN_CHARS, SLICE_BYTES = 3 << 20, 1 << 20
+KNOWN_CHARS, SLICE_BYTES = 2 << 20, 1 << 19
+ENCODE_PIECES = 1024
 
 # A piece: spaces, then all up to the next space that follows another character; spaces at a text's end stay with the last.
 PIECE = re.compile(r" +[^ ]+(?:(?<!\S) +[^ ]+)*(?: +\Z)?| +\Z")
@@ -82,7 +83,8 @@ class Pieces:
         self.pairs = np.zeros(0, np.int64)  # of all pieces, one after the other
 
     def learn(self, fresh: list[str]) -> None:
-        ids_a = [e.ids for e in self.a.encode_batch(fresh, add_special_tokens=False)]
+        # An encoding holds far more than its ids, so only a few are kept at a time.
+        ids_a = [e.ids for part in batched(fresh, ENCODE_PIECES) for e in self.a.encode_batch(list(part), add_special_tokens=False)]
         ids_b = self.b.encode([p[1:] for p in fresh], num_threads=1)  # it puts the first space back
         bad = np.zeros(len(fresh), bool)
         if not self.bytes_a.joined(chain.from_iterable(ids_a)) == self.bytes_b.joined(chain.from_iterable(ids_b)) == "".join(fresh).encode():
