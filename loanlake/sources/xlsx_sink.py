@@ -3,9 +3,8 @@
 ``write_workbooks`` groups a DataFrame by its file name and writes each group as one
 sheet with a header row (``applyInPandas``: one group per task call, written straight
 to the shared destination through ``pyarrow.fs``).  A file is written under a
-temporary name and moved into place only when its name is free: a retried task never
-leaves a partial workbook, and an existing file is never replaced (write each run
-into a fresh folder).  The job returns a manifest: one row per file with its rows
+temporary name and then renamed, which replaces a workbook of that name: a task that
+stops midway leaves the earlier workbook whole.  The job returns a manifest: one row per file with its rows
 and bytes.
 A group must fit in one task and one sheet (1,048,576 rows).
 """
@@ -128,8 +127,7 @@ def _writer(dest_root: str, columns: list[str], integral: set[str]):
         tmp = f"{target_dir}/.{name}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(tmp) as out:
             out.write(data)
-        fs.copy_file(tmp, final)  # replaces an earlier run's workbook
-        fs.delete_file(tmp)
+        fs.move(tmp, final)  # replaces an earlier run's workbook at once
         return pd.DataFrame([(folder, name, len(pdf), len(data))], columns=["folder", "output_name", "rows", "bytes"])
 
     return write

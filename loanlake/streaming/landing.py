@@ -1,73 +1,79 @@
-"""A landing table that can be compacted while its stream goes on.
+"""A landing table whose files can be merged while its stream goes on.
 
-Every micro-batch lands as one folder ``<root>/batches=<first>-<last>``, moved in once it
-is complete.  Compaction writes the rows of all folders so far into one wider folder and
-moves that in.  Readers take the folders that no wider one covers, so they see either the
-old files or the new ones, and a replayed batch that is already covered lands nothing.
-Covered folders stay until their owner clears them.
+The table has two parts, both plain partitioned Parquet tables.  Each micro-batch is a
+partition ``batch`` of ``<root>/arrived``, and one that runs again overwrites its own.
+Merging copies what has arrived since the last time into one partition ``upto`` of
+``<root>/merged``, named for the last batch in it.  Readers take the merged rows and the
+batches after them, so they see either the small files or the merged ones.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlake.operators.storage import estimated_bytes, folder_names, move_in, path_exists
+from loanlake.operators.storage import estimated_bytes, folder_names, path_exists
 from loanlake.sources.messages import TopicSource, parse_envelopes, read_topic_stream
 from loanlake.streaming.ingest import SinkCheckpointMismatch, has_started
 
 TARGET_FILE_BYTES = 256 << 20
-_PREFIX = "batches="
+# An empty partition that gives the merged table its columns from the first batch on.
+NOTHING_MERGED = -1
 
 
-def _name(first: int, last: int) -> str:
-    return f"{_PREFIX}{first:012d}-{last:012d}"
+def _add_partition(rows: DataFrame, table: str, partition: str) -> None:
+    """Add the rows to a table as one partition, in place of an earlier one with that value."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
 
 
-def current_folders(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """(first, last) batch of the folders that make up the table, in order."""
-    ranges = [tuple(map(int, n.removeprefix(_PREFIX).split("-"))) for n in folder_names(spark, root, _PREFIX)]
-    out: list[tuple[int, int]] = []
-    for first, last in sorted(ranges, key=lambda r: (r[0], -r[1])):
-        if not out or last > out[-1][1]:
-            out.append((first, last))
-    return out
+def _partitions(spark: SparkSession, table: str, partition: str) -> list[int]:
+    return [int(name.split("=")[1]) for name in folder_names(spark, table, f"{partition}=")]
 
 
 def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Land one micro-batch; one that has landed before changes nothing."""
-    spark = batch.sparkSession
-    if any(first <= batch_id <= last for first, last in current_folders(spark, root)):
-        return
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    batch.write.parquet(staging)
-    move_in(spark, staging, f"{root}/{_name(batch_id, batch_id)}")
+    spark, columns = batch.sparkSession, f"{root}/merged/upto={NOTHING_MERGED}"
+    rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+    if not path_exists(spark, f"{columns}/_SUCCESS"):
+        rows.limit(0).write.mode("overwrite").parquet(columns)
+    _add_partition(rows, f"{root}/arrived", "batch")
 
 
-def _read(spark: SparkSession, root: str, folders: list[tuple[int, int]]) -> DataFrame:
-    if not folders:
+def _arrived_since(spark: SparkSession, root: str, last: int) -> DataFrame | None:
+    if max(_partitions(spark, f"{root}/arrived", "batch"), default=NOTHING_MERGED) <= last:
+        return None
+    rows = spark.read.option("mergeSchema", "true").parquet(f"{root}/arrived")
+    return rows.withColumn("batch", F.col("batch").cast("long")).where(F.col("batch") > last)
+
+
+def landed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows, each with the ``batch`` that brought it."""
+    upto = _partitions(spark, f"{root}/merged", "upto")
+    if not upto:
         raise FileNotFoundError(f"nothing has landed under {root}")
-    return spark.read.option("mergeSchema", "true").parquet(*[f"{root}/{_name(*f)}" for f in folders])
+    merged = spark.read.option("mergeSchema", "true").parquet(f"{root}/merged").where(F.col("upto") <= max(upto)).drop("upto")
+    later = _arrived_since(spark, root, max(upto))
+    return merged if later is None else merged.unionByName(later, allowMissingColumns=True)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed rows."""
-    return _read(spark, root, current_folders(spark, root))
+    return landed_batches(spark, root).drop("batch")
 
 
 def compact(spark: SparkSession, root: str) -> int:
-    """Merge what has landed so far into few files; returns the number of folders merged (0: nothing to do)."""
-    folders = current_folders(spark, root)
-    if len(folders) < 2:
+    """Merge the batches that arrived since the last time into few files; returns their number."""
+    last = max(_partitions(spark, f"{root}/merged", "upto"), default=NOTHING_MERGED)
+    new = [batch for batch in _partitions(spark, f"{root}/arrived", "batch") if batch > last]
+    if not new:
         return 0
-    rows = _read(spark, root, folders)
-    staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    rows.repartition(max(1, -(-estimated_bytes(rows) // TARGET_FILE_BYTES))).write.parquet(staging)
-    move_in(spark, staging, f"{root}/{_name(folders[0][0], folders[-1][1])}")
-    return len(folders)
+    rows = _arrived_since(spark, root, last).where(F.col("batch") <= max(new))
+    files = max(1, -(-estimated_bytes(rows) // TARGET_FILE_BYTES))
+    _add_partition(rows.repartition(files).withColumn("upto", F.lit(max(new))), f"{root}/merged", "upto")
+    return len(new)
 
 
 def start_landing(

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.layouts import ACTIVITY_COLUMNS, RAW_FOLDER_PATTERN
-from loanlake.operators.storage import materialize, store_skipped, work_folder, written
+from loanlake.operators.storage import materialize, path_exists, store_skipped, work_folder, written
 from loanlake.plans.cleaned import published_name
 from loanlake.plans.reports import DEFAULT_RUN_TIME, load_stamp, published_form
 from loanlake.sources.messages import TopicSource
 from loanlake.sources.workbooks import accepted_workbooks, clean_reports, workbook_facts
 from loanlake.sources.xlsx import decode_failures, decode_files, decoded_cells, relative_path
 from loanlake.streaming.jobs import table_topic
-from loanlake.streaming.landing import current_folders, land_batch, read_landed, start_landing
+from loanlake.streaming.landing import land_batch, landed_batches, read_landed, start_landing
 
 _KEY = ["_h1", "_h2"]
 
@@ -72,12 +72,18 @@ def start_report_stream(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows, skipped = activity_rows(batch, pattern)
-        rows = _with_key(rows)
-        if current_folders(batch.sparkSession, f"{root}/activity"):
-            rows = rows.join(read_landed(batch.sparkSession, f"{root}/activity").select(*_KEY), _KEY, "left_anti")
+        rows = materialize(_with_key(rows))
+        new = rows
+        if path_exists(batch.sparkSession, f"{root}/activity/arrived"):
+            # Equal rows have one quarter, and files hold their rows in its order: other quarters are skipped when reading.
+            quarters = [quarter for quarter, in rows.select("quarter_start").distinct().collect()]
+            near = F.col("quarter_start").isin([q for q in quarters if q is not None]) | F.col("quarter_start").isNull()
+            landed = landed_batches(batch.sparkSession, f"{root}/activity").where((F.col("batch") < batch_id) & near)
+            new = rows.join(landed.select(*_KEY), _KEY, "left_anti")
         stamp = load_stamp(run_time or _dt.datetime.now(_dt.timezone.utc))
         land_batch(skipped, batch_id, f"{root}/skipped")
-        land_batch(rows.withColumn("load_stamp", F.lit(stamp)), batch_id, f"{root}/activity")
+        new = new.withColumn("load_stamp", F.lit(stamp)).sortWithinPartitions("quarter_start")
+        land_batch(new, batch_id, f"{root}/activity")
 
     return start_landing(files, land, root, checkpoint, trigger)
 

@@ -13,7 +13,7 @@ from loanlake.operators.storage import OwnFolders
 from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport
 from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
 from loanlake.streaming.ingest import SinkCheckpointMismatch, batch_sizes, start_directory_ingest
-from loanlake.streaming.landing import compact, current_folders, read_landed, start_compactable_ingest
+from loanlake.streaming.landing import compact, land_batch, read_landed, start_compactable_ingest
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
 from tests.expected_sql import normalise
 
@@ -83,7 +83,10 @@ def test_bounded_batches(spark, scratch):
     # Merging changes the files, not the rows, and a second merge does nothing.
     start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
     assert compact(spark, sink) == 3 and compact(spark, sink) == 0
-    assert current_folders(spark, sink) == [(0, 2)]
+    merged = read_landed(spark, sink)
+    assert merged.count() == 250 and all("/merged/" in path for path in merged.inputFiles())
+    land_batch(merged.limit(0), 3, sink)
+    land_batch(merged.limit(40), 2, sink)  # a merged batch that runs again stays unread
     assert read_landed(spark, sink).count() == 250
     write_transport(env.limit(30), f"{scratch}/topic")
     start_compactable_ingest(spark, source, sink, ckpt, trigger=None).awaitTermination()
