@@ -98,6 +98,32 @@ def test_a_string_on_both_sides_of_a_shard_border_is_compared_with_its_first_doc
     assert found == [(2, 0, 1), (2, 100, 1), (3, 1, 1)]
 
 
+def test_bytes_around_a_phrase_that_very_many_documents_have(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 3000)
+    rnd = random.Random(3)
+    noise = lambda n: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    short, long = "<a common phrase>", "<a longer passage that stands in many documents, word for word>"
+    tails = [noise(45) for _ in range(9)]
+    texts = [noise(60) + (short, long)[i % 2] + (tails[i % 9] if i % 5 == 0 else noise(60)) for i in range(300)]
+    parts = {i: t.encode() for i, t in enumerate(texts)}
+    gone = _repeated(parts, 50, False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = _by_id(suffix_dedup.drop_repeated_bytes(docs), "kept")
+    assert {i: bytes(k) for i, (k,) in got.items()} == {i: bytes(b for j, b in enumerate(p) if j not in gone[i]) for i, p in parts.items()}
+
+
+def test_what_a_task_remembers_of_a_phrase_does_not_grow():
+    string = bytes(range(60, 110))
+    batches = [pa.record_batch({"anchor": pa.array([7] * 40), "doc_id": pa.array(range(40 * k, 40 * k + 40)), "at": pa.array([0] * 40),
+                                "text": pa.array([string] * 40, pa.binary())}) for k in range(5)]
+    run = suffix_dedup._shards(50)(batches)
+    held = []
+    for _ in batches:
+        next(run)
+        held.append(len(run.gi_frame.f_locals["known"]))
+    assert held == [1] * 5
+
+
 def test_suffix_array_and_common_prefixes():
     for text in (b"abcabcabcxabcabc" * 20, b"a" * 300, bytes(np.random.default_rng(0).integers(97, 99, 900, np.uint8))):
         flat = np.frombuffer(text + bytes(8), np.uint8).copy()
