@@ -1,15 +1,22 @@
 """Near-duplicate groups by the Jaccard similarity of word shingles.
 
-Every document's set of shingle hashes gets a bitmap signature: bit h mod m is the parity
-of the set's hashes that fall on it.  Two sets differ in at least as many shingles as
-their bitmaps differ in bits, so bit counts bound the overlap from above.  Sets are dealt
-to tiles of similar size, and only tiles whose sizes allow the similarity meet.  A pair of
-tiles first compares bitmaps alone; only documents with a possible partner are then sent
-there with their text, for exact intersections of the sorted shingle arrays.  A pair of tiles
-returns a forest that connects what it has found linked, never all links of a group.
-
-Equal sets are compared once.  Work grows with the square of the number of different
-sets of a size, memory of a task doesn't grow: a tile has a fixed number of shingles.
+All shingles have one order, rare ones first.  Two sets that are similar enough share a
+shingle among the first few of both, their heads; sets meet by the rare shingles of their
+heads, and the number that they share there bounds the overlap from above.
+
+Sets that consist of common shingles alone, but for a few, have common ones in their heads,
+where too many would meet.  These sets are compared with each other by bitmaps: bit h mod m is
+the parity of the set's hashes that fall on it.  Two sets differ in at least as many shingles
+as their bitmaps differ in bits.  They are dealt to tiles of similar size, and only tiles whose
+sizes allow the similarity meet.
+
+Only documents with a possible partner are then brought together with their text, for exact
+intersections of the sorted shingle arrays.  Each group of them returns a forest that connects
+what it has found linked, never all links of a group.
+
+Equal sets are compared once.  Work grows with the shingles, and with the square of the number of
+different sets of common shingles of a size.  Memory of a task doesn't grow: a tile has a fixed
+number of shingles.
 """
 
 from __future__ import annotations
@@ -32,6 +39,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A tile's most documents and most shingles; documents of more shingles than that have tiles of their own.
 TILE_ROWS, TILE_SHINGLES = 8192, 4 << 20
+# A shingle of more different texts than this is common.  Every eighth text is counted, which decides
+# the order of the shingles and so the time, not what is linked; the list of common ones has an end, too.
+COMMON_TEXTS, COUNTED, COMMON_SHINGLES = 32, 8, 1 << 21
+# Shingles of heads that meet in one task at a time, and shingles of the texts compared at a time.
+HEAD_SHINGLES, GROUP_SHINGLES = 1 << 18, 1 << 19
 # Bitmap words compared at a time: bounds the working memory of a comparison.
 BLOCK_WORDS = 2 << 20
 
@@ -140,22 +152,101 @@ def _links(shingle: int, percent: int):
     return run
 
 
-def _signatures(shingle: int):
+def _hashes(shingle: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in A.slices(batches):
+            yield pa.record_batch({"hash": A.signed(np.concatenate([*shingle_sets(batch.column("text"), shingle), np.zeros(0, np.uint64)]))})
+
+    return run
+
+
+def common_shingles(texts: DataFrame, shingle: int) -> np.ndarray:
+    """Sorted hashes of the shingles that many different texts have."""
+    counted = texts.where(F.pmod("tag", F.lit(COUNTED)) == 0).dropDuplicates(["tag"]).select("text")
+    counts = counted.mapInArrow(_hashes(shingle), "hash long").groupBy("hash").agg(F.count(F.lit(1)).alias("texts"))
+    most = counts.where(F.col("texts") >= max(2, COMMON_TEXTS // COUNTED)).orderBy(F.desc("texts"), "hash").limit(COMMON_SHINGLES)
+    return np.sort(most.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+
+
+def least_shared(n: int, percent: int) -> int:
+    """Shingles that a set of ``n`` shares with every set similar to it."""
+    return max(1, -(-percent * n // 100))
+
+
+def head(hashes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
+    """The rare shingles of the set's head, and whether common ones belong to it as well."""
+    size = len(hashes) - least_shared(len(hashes), percent) + 1 if len(hashes) else 0
+    rare = hashes[~common]
+    return rare[:size], len(rare) < size
+
+
+def _signatures(shingle: int, percent: int, common: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in A.slices(batches):
             sets = shingle_sets(batch.column("text"), shingle)
             flat, first = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
             keys = [np.array([np.add.reduce(A.mix(x, np.uint64(salt))) for x in sets], np.uint64) for salt in (1, 2)]
-            assert len(flat) == first[-1]
+            known = common[np.minimum(np.searchsorted(common, flat), len(common) - 1)] == flat if len(common) else np.zeros(len(flat), bool)
+            heads = [head(x, known[a:z], percent) for x, a, z in zip(sets, first[:-1], first[1:])]
+            # 32 bits of a hash are enough to meet by
+            met = np.concatenate([*(x for x, _ in heads), np.zeros(0, np.uint64)]).astype(np.uint32).view(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "n": pa.array(np.diff(first)),
                 "key": A.signed(keys[0]), "key2": A.signed(keys[1]),
-                "bits": pa.array([bitmap(x).tobytes() if len(x) else None for x in sets], pa.binary()),
+                "head": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x) for x, _ in heads)]), pa.int32()), pa.array(met)),
+                "bits": pa.array([bitmap(x).tobytes() if mixed else None for x, (_, mixed) in zip(sets, heads)], pa.binary()),
             })
 
     return run
 
 
+def _meetings(percent: int):
+    """Pairs of sets that have a shingle in both heads and sizes that allow the similarity, once for each such shingle."""
+
+    def run(heads: pa.Table) -> pa.Table:
+        order = np.argsort(heads["hash"].to_numpy(), kind="stable")
+        hashes, ids, n = (heads[c].to_numpy()[order] for c in ("hash", "id", "n"))
+        at, step, found = np.arange(len(ids)), 1, [np.zeros((2, 0), np.int64)]
+        while len(at):
+            at = at[at + step < len(ids)]
+            at = at[hashes[at] == hashes[at + step]]
+            a, b = n[at], n[at + step]
+            near = at[(100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (ids[at] != ids[at + step])]
+            found.append(np.stack([near, near + step]))
+            step += 1
+        one, two = np.concatenate(found, axis=1)
+        one, two = np.where(ids[one] < ids[two], one, two), np.where(ids[one] < ids[two], two, one)
+        return pa.table({"a": ids[one], "b": ids[two], "na": n[one], "nb": n[two]})
+
+    return run
+
+
+def possible_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` that share enough of the rare shingles in their heads to be similar."""
+    total = sets.agg(F.sum(F.size("head"))).first()[0] or 0
+    heads = sets.select("id", "n", F.explode("head").alias("hash"))
+    part = F.pmod(F.xxhash64("hash"), F.lit(max(1, -(-total // HEAD_SHINGLES)))).alias("part")
+    met = heads.groupBy(part).applyInArrow(_meetings(percent), "a long, b long, na long, nb long")
+    shared = met.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"))
+    # Outside the head that ends first, at most the rest of its set is shared.
+    rest = F.ceil(F.greatest("na", "nb") * percent / F.lit(100))
+    return shared.where((100 + percent) * (F.col("shared") + rest) >= percent * (F.col("na") + F.col("nb")))
+
+
+def _gathered(partners: DataFrame, first: int) -> DataFrame:
+    """The sets of possible partners in groups that are numbered from ``first``; both of a pair share a group.
+
+    A set's partners go where its own least partner goes, so that most sets are in one group only.
+    """
+    partners = materialize(partners)
+    total = partners.agg(F.sum(F.col("na") + F.col("nb"))).first()[0] or 0
+    leads = partners.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("lead"))
+    led = partners.join(leads, "a", "left").withColumn("lead", F.coalesce("lead", "a"))
+    pair = (first + F.pmod(F.xxhash64("lead"), F.lit(max(1, -(-total // GROUP_SHINGLES))))).cast("int").alias("pair")
+    both = led.select(pair, F.explode(F.array("a", "b")).alias("id"))
+    return both.distinct().withColumn("tile", F.lit(0))
+
+
 def _tiles(sets: DataFrame, percent: int) -> tuple[DataFrame, list[tuple[int, int]]]:
     """``sets`` with their ``tile``, and the pairs of tiles that are to meet.
 
@@ -193,20 +284,23 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     """
     spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("tag"))
-    rows = stored(texts.mapInArrow(_signatures(shingle), f"doc_id {id_type}, tag long, n long, key long, key2 long, bits binary"), "signatures")
+    signatures = _signatures(shingle, percent, common_shingles(texts, shingle))
+    rows = stored(texts.mapInArrow(signatures, f"doc_id {id_type}, tag long, n long, key long, key2 long, head array<int>, bits binary"), "signatures")
     filled = rows.where("n > 0")
-    sets = filled.groupBy("n", "key", "key2").agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "tag")).alias("of"), F.first("bits").alias("bits"))
+    sets = filled.groupBy("n", "key", "key2").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "tag")).alias("of"), F.first("head").alias("head"), F.first("bits").alias("bits")
+    )
     sets = stored(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-    dealt, meet = _tiles(sets.select("id", "n", "bits"), percent)
-    groups = sets.select("id", "least", F.col("id").alias("group"))
+    dealt, meet = _tiles(sets.where("bits is not null").select("id", "n", "bits"), percent)
+    near = _gathered(possible_partners(sets, percent), len(meet))
     if meet:
         pairs = spark.createDataFrame([(t, k) for k, pair in enumerate(meet) for t in sorted(set(pair))], "tile int, pair int")
-        near = dealt.join(F.broadcast(pairs), "tile").groupBy("pair").applyInArrow(_with_partners(percent), "pair int, id long, tile int")
-        near = materialize(near).join(sets.select("id", "of"), "id")
-        found = texts.withColumnRenamed("doc_id", "own").join(near, F.col("own").eqNullSafe(F.col("of.doc_id")) & (F.col("tag") == F.col("of.tag")))
-        links = found.select("pair", "id", "tile", "text").groupBy("pair").applyInArrow(_links(shingle, percent), "a long, b long")
-        joined = materialize(connected_components(links))
-        groups = sets.join(joined, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("component", "id").alias("group"))
+        near = near.union(dealt.join(F.broadcast(pairs), "tile").groupBy("pair").applyInArrow(_with_partners(percent), "pair int, id long, tile int"))
+    near = materialize(near).join(sets.select("id", "of"), "id")
+    found = texts.withColumnRenamed("doc_id", "own").join(near, F.col("own").eqNullSafe(F.col("of.doc_id")) & (F.col("tag") == F.col("of.tag")))
+    links = found.select("pair", "id", "tile", "text").groupBy("pair").applyInArrow(_links(shingle, percent), "a long, b long")
+    joined = materialize(connected_components(links))
+    groups = sets.join(joined, F.col("id") == F.col("node"), "left").select("id", "least", F.coalesce("component", "id").alias("group"))
     least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
     known = sets.select("id", "n", "key", "key2").join(groups.select("id", "group"), "id").join(least, "group").select("n", "key", "key2", "component_id")
     linked = filled.join(known, ["n", "key", "key2"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")

@@ -50,6 +50,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, tile_rows):
     assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == _expected(rows)
 
 
+@pytest.mark.parametrize("common_texts", [2, 10**9])
+def test_groups_do_not_depend_on_which_shingles_are_common(spark, monkeypatch, common_texts):
+    monkeypatch.setattr(ngram_join, "COMMON_TEXTS", common_texts)
+    monkeypatch.setattr(ngram_join, "COUNTED", 1)
+    monkeypatch.setattr(ngram_join, "HEAD_SHINGLES", 500)
+    monkeypatch.setattr(ngram_join, "GROUP_SHINGLES", 2000)
+    rows = list(enumerate(_texts()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == _expected(rows)
+
+
+def test_texts_that_share_no_rare_shingle_are_never_compared(spark, monkeypatch):
+    tiles, compared = ngram_join._tiles, []
+    monkeypatch.setattr(ngram_join, "_tiles", lambda sets, percent: (compared.append(sets.count()), tiles(sets, percent))[1])
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == [(i, 36, i) for i, _ in rows]
+    assert compared == [0]
+
+
 def test_rows_without_an_id_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (None, "other"), (None, None)], "doc_id long, text string")
     found = ngram_join.similar_groups(docs).collect()
