@@ -242,7 +242,9 @@ def _gathered(partners: DataFrame, first: int) -> DataFrame:
     total = partners.agg(F.sum(F.col("na") + F.col("nb"))).first()[0] or 0
     leads = partners.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("lead"))
     led = partners.join(leads, "a", "left").withColumn("lead", F.coalesce("lead", "a"))
-    pair = (first + F.pmod(F.xxhash64("lead"), F.lit(max(1, -(-total // GROUP_SHINGLES))))).cast("int").alias("pair")
+    part = F.pmod(F.xxhash64("lead"), F.lit(max(1, -(-total // GROUP_SHINGLES))))
+    # Sets of one order of magnitude, since the smallest one decides how much the group's bitmaps tell.
+    pair = (first + part * 64 + F.floor(F.log2("na"))).cast("int").alias("pair")
     both = led.select(pair, F.explode(F.array("a", "b")).alias("id"))
     return both.distinct().withColumn("tile", F.lit(0))
 
