@@ -57,13 +57,12 @@ def _cell(ref: str, value) -> str:
 
 
 def workbook_bytes(columns: list[str], rows, sheet: str = "Sheet1") -> bytes:
-    """An .xlsx file with one sheet: a header row, then ``rows`` (sequences of values)."""
+    """An .xlsx file with one sheet: a header row, then ``rows`` (sequences of values, or a row's finished cells as text)."""
     letters = [_col_letters(i) for i in range(len(columns))]
     parts = ['<row r="1">', *(_cell(f"{c}1", v) for c, v in zip(letters, columns)), "</row>"]
     for n, row in enumerate(rows, start=2):
-        parts.append(f'<row r="{n}">')
-        parts.extend(_cell(f"{c}{n}", v) for c, v in zip(letters, row))
-        parts.append("</row>")
+        cells = row if type(row) is str else "".join(_cell(f"{c}{n}", v) for c, v in zip(letters, row))
+        parts.append(f'<row r="{n}">{cells}</row>')
     body = "".join(parts)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
@@ -105,6 +104,20 @@ def _python_value(v):
     return v
 
 
+def _column_cells(letter: str, values: pd.Series, whole: bool) -> list[str]:
+    """A column's cells from row 2 on, its type looked at once for numbers and each different text escaped once."""
+    kind, items = values.dtype.kind, values.tolist()
+    if kind in "iu" or kind == "f" and not whole:
+        return [f'<c r="{letter}{n}"><v>{v!r}</v></c>' if v == v else "" for n, v in enumerate(items, 2)]
+    if kind == "f":  # whole numbers with NULLs arrive as floats
+        return [f'<c r="{letter}{n}"><v>{int(v)}</v></c>' if v == v else "" for n, v in enumerate(items, 2)]
+    if all(v is None or type(v) is str for v in items):
+        tails = {v: _cell("", v)[len('<c r="') :] for v in set(items)}
+        return [f'<c r="{letter}{n}{tails[v]}' if v is not None else "" for n, v in enumerate(items, 2)]
+    values = map(_python_value, items)
+    return [_cell(f"{letter}{n}", int(v) if whole and v is not None else v) for n, v in enumerate(values, 2)]
+
+
 def _writer(dest_root: str, columns: list[str], integral: set[str]):
     whole = [c in integral for c in columns]
 
@@ -114,11 +127,8 @@ def _writer(dest_root: str, columns: list[str], integral: set[str]):
         folder, name = pdf["_folder"].iloc[0], pdf["_output_name"].iloc[0]
         if len(pdf) >= MAX_SHEET_ROWS:
             raise ValueError(f"{folder}/{name} has {len(pdf)} rows, more than one sheet holds")
-        # Whole-number columns with NULLs arrive as floats; write them back as whole numbers.
-        rows = (
-            [None if v is None else int(v) if w else v for v, w in zip(map(_python_value, rec), whole)]
-            for rec in pdf[columns].itertuples(index=False, name=None)
-        )
+        cells = [_column_cells(_col_letters(i), pdf[c], w) for i, (c, w) in enumerate(zip(columns, whole))]
+        rows = map("".join, zip(*cells))
         data = workbook_bytes(columns, rows)
         fs, base = pafs.FileSystem.from_uri(dest_root)
         target_dir = f"{base.rstrip('/')}/{folder}" if folder else base.rstrip("/")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
+import pandas as pd
 import pytest
 
 from loanlake.layouts import CELLS_SCHEMA, ENVELOPE_SCHEMA
@@ -76,8 +79,6 @@ def test_message_rate_counts_malformed_messages(spark, tmp_path):
 
 
 def test_a_workbook_is_replaced_at_once_or_not_at_all(tmp_path, monkeypatch):
-    import pandas as pd
-
     write = xlsx_sink._writer(f"file://{tmp_path}", ["code"], set())
     group = lambda code: pd.DataFrame({"_folder": ["out"], "_output_name": ["a.xlsx"], "code": [code]})
     write(group("1"))
@@ -92,3 +93,15 @@ def test_a_workbook_is_replaced_at_once_or_not_at_all(tmp_path, monkeypatch):
     with pytest.raises(TypeError):
         write(group("3"))
     assert workbook.read_bytes() == second
+
+
+def test_a_workbook_column_is_written_as_a_whole(tmp_path, monkeypatch):
+    values = {"loans": [1.0, None, 3.0], "amount": [0.5, 1e15, None], "school": ["A & B", None, "A & B"]}
+    rows = pd.DataFrame({"_folder": "", "_output_name": "a.xlsx", **values})
+    cell, calls = xlsx_sink._cell, []
+    expected = xlsx_sink.workbook_bytes(list(values), [(1, 0.5, "A & B"), (None, 1e15, None), (3, None, "A & B")])
+    monkeypatch.setattr(xlsx_sink, "_cell", lambda ref, value: (calls.append(ref), cell(ref, value))[1])
+    xlsx_sink._writer(f"file://{tmp_path}", list(values), {"loans"})(rows)
+    sheets = [zipfile.ZipFile(f).read("xl/worksheets/sheet1.xml") for f in (tmp_path / "a.xlsx", io.BytesIO(expected))]
+    assert sheets[0] == sheets[1]
+    assert len(calls) <= 5  # the header's three, and one for each different text
