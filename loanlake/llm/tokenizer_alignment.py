@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_LINKS, BLOCK_DOCS = 1 << 20, 1 << 16
 # Characters of pieces that a worker remembers, and bytes of text that it cuts at once.
 KNOWN_CHARS, SLICE_BYTES = 2 << 20, 1 << 19
-ENCODE_PIECES = 1024
+# Pieces that are encoded as one text.
+RUN_PIECES = 64
 
 # A piece: spaces, then all up to the next space that follows another character; spaces at a text's end stay with the last.
 PIECE = re.compile(r" +[^ ]+(?:(?<!\S) +[^ ]+)*(?: +\Z)?| +\Z")
@@ -73,45 +75,70 @@ class Pieces:
         self.bytes_a = Vocabulary([bytes(to_byte[c] for c in t) if all(c in to_byte for c in t) else t.encode() for t in names])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        ids = np.arange(max(len(names), len(pieces)))
+        self.digits = ids.astype(f"S{len(str(len(ids)))}").view(np.uint8).reshape(len(ids), -1)  # followed by zeros
         self.forget()
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups = pa.array([], pa.string())
         self.chars = 0
         self.counts = np.zeros((0, 5), np.int64)  # A tokens, B tokens, groups, links, whether the bytes differ
         self.pairs = np.zeros(0, np.int64)  # of all pieces, one after the other
 
+    def encode(self, runs: list[tuple[str, ...]]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+        """A and B ids of runs of pieces, and whether each run's bytes differ; such a run has no ids."""
+        all_a, all_b, bad = [], [], []
+        for text in map("".join, runs):  # one by one: encoding in batches starts threads, whose memory isn't given back
+            ids_a = self.a.encode(text, add_special_tokens=False).ids
+            ids_b = self.b.encode(text[1:])  # it puts the first space back
+            bad.append(not self.bytes_a.joined(ids_a) == self.bytes_b.joined(ids_b) == text.encode())
+            if not bad[-1]:
+                all_a.append(np.array(ids_a, np.int64))
+                all_b.append(np.array(ids_b, np.int64))
+        none = np.zeros(0, np.int64)
+        return np.concatenate([none, *all_a]), np.concatenate([none, *all_b]), bad
+
     def learn(self, fresh: list[str]) -> None:
-        # An encoding holds far more than its ids, so only a few are kept at a time.
-        ids_a = [e.ids for part in batched(fresh, ENCODE_PIECES) for e in self.a.encode_batch(list(part), add_special_tokens=False)]
-        ids_b = self.b.encode([p[1:] for p in fresh], num_threads=1)  # it puts the first space back
-        bad = np.zeros(len(fresh), bool)
-        if not self.bytes_a.joined(chain.from_iterable(ids_a)) == self.bytes_b.joined(chain.from_iterable(ids_b)) == "".join(fresh).encode():
-            bad[:] = [not self.bytes_a.joined(a) == self.bytes_b.joined(b) == p.encode() for p, a, b in zip(fresh, ids_a, ids_b)]
-        ids_a, ids_b = ([() if no else x for x, no in zip(ids, bad)] for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        # Pieces are encoded as one text where they may follow each other, and again alone if that changes any of them.
+        inner, last = ([p for p in fresh if p[-1].isspace() == ends] for ends in (False, True))
+        runs = list(batched(inner, RUN_PIECES))
+        flat_a, flat_b, differ = self.encode(runs)
+        alone = [*chain.from_iterable(run for run, no in zip(runs, differ) if no), *last]
+        more_a, more_b, bad = self.encode([(p,) for p in alone])
+        flat_a, flat_b = np.append(flat_a, more_a), np.append(flat_b, more_b)
+        fresh = [*chain.from_iterable(run for run, no in zip(runs, differ) if not no), *alone]
+        bad = np.append(np.zeros(len(fresh) - len(alone), bool), np.array(bad, bool))
+        stop = np.cumsum(np.where(bad, 0, pc.binary_length(pa.array(fresh, pa.string())).to_numpy()))  # where each piece's bytes end
         # Both lists of tokens cover the same bytes: between two ends of either, one A and one B token overlap.
         end_a, end_b = np.cumsum(self.bytes_a.lengths[flat_a]), np.cumsum(self.bytes_b.lengths[flat_b])
         is_end = np.zeros((2, 1 + end_a.max(initial=0)), bool)
         is_end[0, end_a] = is_end[1, end_b] = True
         ends, cuts = np.flatnonzero(is_end[0] | is_end[1]), np.flatnonzero(is_end[0] & is_end[1])
         link_a, link_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-        cut_a, cut_b = np.searchsorted(end_a, cuts) + 1, np.searchsorted(end_b, cuts) + 1
-        owner = np.repeat(np.arange(len(fresh)), n_a)
-        links = np.bincount(owner[link_a], minlength=len(fresh))
-        groups = np.bincount(owner[cut_a - 1], minlength=len(fresh))
-        text_a, text_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-        parts = [",".join(text_a[a:c]) + "|" + ",".join(text_b[b:d]) for a, c, b, d in zip([0, *cut_a.tolist()], cut_a.tolist(), [0, *cut_b.tolist()], cut_b.tolist())]
-        last = np.cumsum(groups).tolist()
-        self.groups += [";".join(parts[a:z]) for a, z in zip([0, *last], last)]
+        upto = [np.searchsorted(places, stop, "right") for places in (end_a, end_b, cuts, ends)]
+        self.groups = pa.concat_arrays([self.groups, self.written(flat_a, flat_b, *(np.searchsorted(e, cuts, "right") for e in (end_a, end_b)), *upto[:2])])
         self.index.update(zip(fresh, range(len(self.index), len(self.index) + len(fresh))))
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, groups, links, bad], 1)])
+        self.counts = np.concatenate([self.counts, np.stack([*(np.diff(n, prepend=0) for n in upto), bad], 1)])
         self.pairs = np.concatenate([self.pairs, flat_a[link_a] * len(self.bytes_b.tokens) + flat_b[link_b]])
         self.chars += sum(map(len, fresh))
 
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    def written(self, flat_a: np.ndarray, flat_b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> pa.Array:
+        """Each piece's groups as text; ``cut`` and ``upto`` count the tokens up to the end of each group and of each piece."""
+        # A group's A tokens stand before its B tokens; each token brings its digits and the sign after it, zeros are left out.
+        at_a = np.arange(len(flat_a)) + np.repeat(np.append(0, cut_b)[:-1], np.diff(cut_a, prepend=0))
+        at_b = np.arange(len(flat_b)) + np.repeat(cut_a, np.diff(cut_b, prepend=0))
+        signs = np.zeros((len(flat_a) + len(flat_b), self.digits.shape[1] + 1), np.uint8)
+        signs[at_a, :-1], signs[at_b, :-1] = self.digits[flat_a], self.digits[flat_b]
+        signs[:, -1] = ord(",")
+        signs[at_a[cut_a - 1], -1], signs[at_b[cut_b - 1], -1] = ord("|"), ord(";")
+        upto = upto_a + upto_b
+        signs[upto[upto > 0] - 1, -1] = 0
+        used = signs != 0
+        bounds = np.append(0, np.cumsum(used.sum(1)))[np.append(0, upto)].astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(upto), [None, pa.py_buffer(bounds), pa.py_buffer(signs[used])])
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """Each text's counts and groups, and its links (see :func:`summed`)."""
         if self.chars > KNOWN_CHARS:
             self.forget()
@@ -124,8 +151,8 @@ class Pieces:
         counts = np.stack([A.row_sums(self.counts[at, i], bounds) for i in range(5)], 1)
         bad = counts[:, 4] > 0
         counts[bad] = 0
-        names, ends = at.tolist(), bounds.tolist()
-        groups = ["" if no else ";".join(map(self.groups.__getitem__, names[a:z])) for a, z, no in zip(ends, ends[1:], bad.tolist())]
+        groups = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), self.groups.take(pa.array(at))), ";")
+        groups = pc.if_else(pa.array(bad), "", groups)
         row = np.repeat(np.arange(len(cut)), sizes)
         held, times = np.unique((row * len(self.groups) + at)[~bad[row]], return_counts=True)
         row, piece = held // len(self.groups), held % len(self.groups)
@@ -205,7 +232,7 @@ def _index(files):
                     held, docs, links, block = [], 0, 0, block + 1
                 counts, groups, found = pieces.read(own.column("text").to_pylist())
                 columns = dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts.T)))
-                yield _rows(block, id_type, columns | {"place": pa.array(np.arange(docs, docs + own.num_rows)), "doc_id": own.column("doc_id"), "groups": pa.array(groups)})
+                yield _rows(block, id_type, columns | {"place": pa.array(np.arange(docs, docs + own.num_rows)), "doc_id": own.column("doc_id"), "groups": groups})
                 found[0] += docs
                 held.append(found)
                 docs, links = docs + own.num_rows, links + found.shape[1]

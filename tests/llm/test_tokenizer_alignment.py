@@ -71,3 +71,23 @@ def test_empty_table_and_missing_ids(spark, files):
     found = alignment.align_tokenizers(docs, *files)[0].collect()
     assert sorted((r["doc_id"], r["n_a"] > 0) for r in found) == [(None, False), (None, True)]
     assert alignment.align_tokenizers(docs.limit(0), *files)[0].count() == 0
+
+
+def test_pieces_are_encoded_together(files):
+    """Words that may follow each other go to the tokenizer as one text; one that it changes spoils only its own document."""
+    pieces, seen = alignment.Pieces(*files), []
+
+    class Counting:
+        def __getattr__(self, name, whole=pieces.a):
+            def call(text, **options):
+                seen.append(text)
+                return getattr(whole, name)(text, **options)
+
+            return call
+
+    pieces.a = Counting()
+    texts = [" ".join(f"word{i}x{k}" for k in range(40)) for i in range(50)]
+    counts, groups, _ = pieces.read(texts)
+    assert len(seen) < 50 and counts.all() and groups[0].as_py() == alignment.Pieces(*files).read(texts[:1])[1][0].as_py()
+    counts, _, _ = pieces.read(["plain new words", "a piece▁mark changes", "more of them\n"])
+    assert (counts[:, 0] > 0).tolist() == [True, False, True]
