@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from loanlake.operators.enrich import enrich
 from loanlake.operators.storage import OwnFolders
-from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport
+from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport, write_transport_parts
 from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
-from loanlake.streaming.ingest import SinkCheckpointMismatch, batch_sizes, start_directory_ingest
+from loanlake.streaming.ingest import (
+    SinkCheckpointMismatch,
+    batch_sizes,
+    batch_sizes_in_run_order,
+    read_parallel_landing,
+    start_directory_ingest,
+    start_parallel_ingest,
+)
 from loanlake.streaming.landing import compact, land_batch, read_landed, start_compactable_ingest
 from loanlake.streaming.state import read_current, start_latest_directory, start_message_rate
 from tests.expected_sql import normalise
@@ -95,6 +102,25 @@ def test_bounded_batches(spark, scratch):
         start_compactable_ingest(spark, source, sink, f"{scratch}/other", trigger=None)
 
 
+def test_bounded_batches_of_streams_side_by_side(spark, scratch):
+    # Made-up topic of 250 messages for the test.
+    rows = [(None, f'{{"SchoolCode": "{i:06d}"}}'.encode(), "t", i % 3, i, dt.datetime(2024, 12, 1), 0) for i in range(250)]
+    env = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    parts = write_transport_parts(env, f"{scratch}/topic", 3, batch_size=20)
+    assert len(parts) == 3
+    sources = [TopicSource(folder=part, max_per_trigger=1) for part in parts]
+    queries = start_parallel_ingest(spark, sources, f"{scratch}/sink", f"{scratch}/ckpt", trigger=None)
+    for query in queries:
+        query.awaitTermination()
+    sizes = [r["messages"] for r in batch_sizes_in_run_order(queries).orderBy("batch_id").collect()]
+    assert sum(sizes) == 250 and max(sizes) == 20 and len(sizes) <= 250 // 20 + 3
+    assert [r["batch_id"] for r in batch_sizes_in_run_order(queries).orderBy("batch_id").collect()] == list(range(len(sizes)))
+    landed = read_parallel_landing(spark, f"{scratch}/sink")
+    assert sorted(r["SchoolCode"] for r in landed.collect()) == [f"{i:06d}" for i in range(250)]
+
+
 def test_latest_directory_state_keeps_newest_arrival(spark, messages, scratch):
     write_transport(messages, f"{scratch}/topic", batch_size=20)
     source = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1)
