@@ -248,23 +248,30 @@ def output_columns(headers: DataFrame) -> list[str]:
 
 
 def text_table(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Data rows (from :func:`data_rows` with the same ``columns``) as text columns, plus path and period."""
-    cells = [
-        F.when(F.col("_pos")[i] > 0, F.try_element_at("cells", F.col("_pos")[i])).alias(c)
-        for i, c in enumerate(columns)
-    ]
-    return rows.select("path", *cells, *PERIOD_COLUMNS)
+    """Data rows (from :func:`data_rows` with the same ``columns``) as text columns, plus path and period.
+
+    A row's cells are picked in one expression over an array.  With an expression for each
+    column, the code that Spark generates is too long for the JVM to compile.
+    """
+    picked = F.transform("_pos", lambda pos: F.when(pos > 0, F.try_element_at("cells", pos)))
+    return rows.select("path", picked.alias("_text"), *PERIOD_COLUMNS).select(
+        "path", *[F.get("_text", F.lit(i)).alias(c) for i, c in enumerate(columns)], *PERIOD_COLUMNS
+    )
 
 
 def type_measures(text: DataFrame) -> DataFrame:
-    """Amounts become doubles, counts bigints; unparseable text becomes NULL."""
-    amounts = {m for m in measure_columns() if any(m.endswith(a) for a in AMOUNT_MEASURES)}
-    return text.select(
-        *[
-            (parse_amount(c) if c in amounts else parse_count(c)).alias(c) if c in set(measure_columns()) else F.col(c)
-            for c in text.columns
-        ]
+    """Amounts become doubles, counts bigints; unparseable text becomes NULL.
+
+    Both are parsed as arrays, for the reason given in :func:`text_table`.
+    """
+    amounts = [m for m in measure_columns() if any(m.endswith(a) for a in AMOUNT_MEASURES)]
+    counts = [m for m in measure_columns() if m not in amounts]
+    typed = {m: F.get(name, F.lit(i)).alias(m) for name, group in (("_amounts", amounts), ("_counts", counts)) for i, m in enumerate(group)}
+    others = [F.col(f"`{c}`") for c in text.columns if c not in typed]
+    parsed = text.select(
+        *others, F.transform(F.array(*amounts), parse_amount).alias("_amounts"), F.transform(F.array(*counts), parse_count).alias("_counts")
     )
+    return parsed.select(*[typed[c] if c in typed else F.col(f"`{c}`") for c in text.columns])
 
 
 def clean_text(files: DataFrame, cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:

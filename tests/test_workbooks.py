@@ -256,3 +256,16 @@ def test_load_summary_counts(workbook_case):
         "rows_cleaned": len(set(text_rows)),
         "rows_published": len(published),
     }
+
+
+def test_generated_code_of_consolidation_is_short_enough_to_compile(spark, sf_small, capsys):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    files, cells, *_ = _tables(spark, sf_small)
+    activity = R.consolidate_activity(files, cells, R.DEFAULT_RUN_TIME)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is only generated while the query runs
+    try:
+        activity.select("*").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:\s*(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
