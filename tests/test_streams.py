@@ -13,9 +13,12 @@ from loanlake.operators.storage import OwnFolders
 from loanlake.sources.messages import TopicSource, parse_envelopes, write_transport, write_transport_parts
 from loanlake.streaming.enrich import read_enriched, start_stream_enrichment
 from loanlake.streaming.ingest import (
+    LOG_WRITER,
+    PLAIN_LOG_WRITER,
     SinkCheckpointMismatch,
     batch_sizes,
     batch_sizes_in_run_order,
+    quick_local_logs,
     read_parallel_landing,
     start_directory_ingest,
     start_parallel_ingest,
@@ -121,6 +124,20 @@ def test_bounded_batches_of_streams_side_by_side(spark, scratch):
     assert sorted(r["SchoolCode"] for r in landed.collect()) == [f"{i:06d}" for i in range(250)]
 
 
+def test_quick_local_logs_land_and_resume(spark, messages, scratch):
+    topic, sink, ckpt = f"{scratch}/topic", f"{scratch}/sink", f"{scratch}/ckpt"
+    before = F.col("timestamp") < F.lit(CUT)
+    for part in (messages.where(before), messages.where(~before)):
+        write_transport(part, topic, batch_size=20)
+        with quick_local_logs(spark, scratch):
+            assert spark.conf.get(LOG_WRITER) == PLAIN_LOG_WRITER
+            start_directory_ingest(spark, TopicSource(folder=topic, max_per_trigger=1), sink, ckpt, trigger=None).awaitTermination()
+        assert spark.conf.get(LOG_WRITER, None) is None
+    # A stream with Spark's usual way to write logs goes on from there, and finds nothing left to land.
+    start_directory_ingest(spark, TopicSource(folder=topic), sink, ckpt, trigger=None).awaitTermination()
+    assert _landed(spark, sink).count() == messages.count()
+
+
 def test_latest_directory_state_keeps_newest_arrival(spark, messages, scratch):
     write_transport(messages, f"{scratch}/topic", batch_size=20)
     source = TopicSource(folder=f"{scratch}/topic", max_per_trigger=1)
